@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import whole_number
 from cinelake.operators.joins import bounded_broadcast
-from cinelake.plans.refine import normalize_reviews, parse_block_ratings, type_title_catalog
+from cinelake.plans.refine import (
+    SILVER_CTE_SQL,
+    normalize_reviews,
+    parse_block_ratings,
+    type_title_catalog,
+)
 from cinelake.schemas import RATINGS_COLUMNS
 
 
@@ -51,59 +56,20 @@ def movie_dimension(ratings: DataFrame) -> DataFrame:
     return ratings.select(F.col("movie_id").alias("id"), "title").distinct()
 
 
-# Reference SQL (DuckDB dialect) deriving gold ratings from the raw tables
-# rating_lines, title_lines and reviews; other reference queries append to it.
-RATINGS_CTE_SQL = r"""
-WITH block_lines AS (
-  SELECT file, line_no, value,
-         last_value(CASE WHEN suffix(value, ':') THEN value END IGNORE NULLS)
-           OVER (PARTITION BY file ORDER BY line_no
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header,
-         string_split(value, ',') AS f
-  FROM rating_lines
-),
-block_fields AS (
-  SELECT file, line_no, value, header,
-         replace(header, ':', '') AS movie_id,
-         f[1] AS customer_id,
-         TRY_CAST(NULLIF(regexp_extract(f[2], '^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$', 1), '') AS INTEGER) AS ranking,
-         CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN TRY_CAST(TRY_STRPTIME(f[3], '%Y-%m-%d') AS DATE) END AS date,
-         len(f) AS field_count
-  FROM block_lines
-),
-block_ratings AS (
-  SELECT movie_id, customer_id, ranking, date
-  FROM block_fields
-  WHERE movie_id IS NOT NULL AND customer_id IS NOT NULL AND ranking IS NOT NULL AND date IS NOT NULL
-),
-catalog AS (
-  SELECT TRY_CAST(NULLIF(regexp_extract(f[1], '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS movie_id,
-         TRY_CAST(NULLIF(regexp_extract(f[2], '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS year,
-         NULLIF(f[3], '') AS title
-  FROM (SELECT string_split(value, ',') AS f FROM title_lines WHERE value <> '')
-),
-netflix AS (
+# Reference SQL (DuckDB dialect) deriving gold ratings from the raw tables; other
+# reference queries append to it.
+RATINGS_CTE_SQL = SILVER_CTE_SQL + r"""
+, netflix AS (
   SELECT b.customer_id, b.movie_id, b.ranking, b.date, c.title, c.year, 'netflix' AS source
   FROM block_ratings b
   LEFT JOIN catalog c
     ON TRY_CAST(NULLIF(regexp_extract(b.movie_id, '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) = c.movie_id
 ),
-amazon AS (
-  SELECT CAST(TRY_CAST(NULLIF(regexp_extract(customer_id, '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS VARCHAR) AS customer_id,
-         product_id AS movie_id,
-         TRY_CAST(NULLIF(regexp_extract(star_rating, '^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$', 1), '') AS INTEGER) AS ranking,
-         CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN TRY_CAST(TRY_STRPTIME(review_date, '%Y-%m-%d') AS DATE) END AS date,
-         product_title AS title,
-         'amazon' AS source
-  FROM reviews
-  WHERE marketplace = 'US'
-),
 ratings AS (
   SELECT customer_id, movie_id, ranking, date, title, year, source FROM netflix
   UNION ALL
-  SELECT customer_id, movie_id, ranking, date, title, CAST(year(date) AS INTEGER) AS year, source FROM amazon
+  SELECT customer_id, movie_id, ranking, date, title, CAST(year(date) AS INTEGER) AS year, source
+  FROM amazon
 )
 """
 

@@ -103,10 +103,11 @@ def block_file_summary(lines: DataFrame) -> DataFrame:
     ``line_count = header_count + rating_count + rejected_count`` holds per file.
     """
     classified = classify_block_lines(lines)
+    header = is_header("value")
     return classified.groupBy("file").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("kind") == "header").alias("header_count"),
-        F.count_distinct(F.when(F.col("kind") == "header", movie_id_of_header("value"))).alias("movie_count"),
+        F.count_if(header).alias("header_count"),
+        F.count_distinct(F.when(header, movie_id_of_header("value"))).alias("movie_count"),
         F.count_if(F.col("kind") == "rating").alias("rating_count"),
         F.count_if(F.col("kind") == "rejected").alias("rejected_count"),
     )
@@ -156,6 +157,33 @@ def catalog_duplicate_ids(catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_unrated_titles(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogue movies without any parsed rating ('003' in a block counts as 3).
+
+    title is the smallest non-null title in binary order, year the largest year.
+    """
+    rated = (
+        block_ratings.select(whole_number("movie_id").alias("movie_id"))
+        .where(F.col("movie_id").isNotNull())
+        .distinct()
+    )
+    return (
+        catalog.where(F.col("movie_id").isNotNull())
+        .join(rated, "movie_id", "left_anti")
+        .groupBy("movie_id")
+        .agg(F.min("title").alias("title"), F.max("year").alias("year"))
+    )
+
+
+def unmatched_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Block movie ids whose ratings find no catalogue entry, with their rating count."""
+    per_movie = block_ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
+    ids = catalog.where(F.col("movie_id").isNotNull()).select(F.col("movie_id").alias("_catalog_id")).distinct()
+    return per_movie.join(
+        ids, whole_number(per_movie["movie_id"]) == F.col("_catalog_id"), "left_anti"
+    )
+
+
 # -- reviews -----------------------------------------------------------------------------
 
 
@@ -191,3 +219,141 @@ def flag_reviews(reviews: DataFrame, marketplace: str = "US") -> DataFrame:
         reviews.select("review_id", "product_id", "marketplace", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB dialect) typing the raw tables rating_lines, title_lines and
+# reviews into the relations block_fields (every line with its header and fields),
+# block_ratings (silver processed_netflix), catalog (silver netflix_movie_title) and
+# amazon (silver amazon_final without year); other reference queries append to it.
+SILVER_CTE_SQL = r"""
+WITH block_lines AS (
+  SELECT file, line_no, value,
+         last_value(CASE WHEN suffix(value, ':') THEN value END IGNORE NULLS)
+           OVER (PARTITION BY file ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header,
+         string_split(value, ',') AS f
+  FROM rating_lines
+),
+block_fields AS (
+  SELECT file, line_no, value, header,
+         replace(header, ':', '') AS movie_id,
+         f[1] AS customer_id,
+         TRY_CAST(NULLIF(regexp_extract(f[2], '^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$', 1), '') AS INTEGER) AS ranking,
+         CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(TRY_STRPTIME(f[3], '%Y-%m-%d') AS DATE) END AS date,
+         len(f) AS field_count
+  FROM block_lines
+),
+block_ratings AS (
+  SELECT movie_id, customer_id, ranking, date
+  FROM block_fields
+  WHERE movie_id IS NOT NULL AND customer_id IS NOT NULL AND ranking IS NOT NULL AND date IS NOT NULL
+),
+catalog AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(f[1], '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS movie_id,
+         TRY_CAST(NULLIF(regexp_extract(f[2], '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS year,
+         NULLIF(f[3], '') AS title
+  FROM (SELECT string_split(value, ',') AS f FROM title_lines WHERE value <> '')
+),
+amazon AS (
+  SELECT CAST(TRY_CAST(NULLIF(regexp_extract(customer_id, '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS INTEGER) AS VARCHAR) AS customer_id,
+         product_id AS movie_id,
+         TRY_CAST(NULLIF(regexp_extract(star_rating, '^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$', 1), '') AS INTEGER) AS ranking,
+         CASE WHEN regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(TRY_STRPTIME(review_date, '%Y-%m-%d') AS DATE) END AS date,
+         product_title AS title,
+         'amazon' AS source
+  FROM reviews
+  WHERE marketplace = 'US'
+)
+"""
+
+_WN = r"'^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$'"
+_RT = r"'^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$'"
+
+# Reference SQL: the block header of every rating line.
+MOVIE_ID_FILL_SQL = SILVER_CTE_SQL + "SELECT file, line_no, header FROM block_lines"
+
+# Reference SQL: typed block ratings (silver processed_netflix).
+PARSE_BLOCK_RATINGS_SQL = SILVER_CTE_SQL + "SELECT * FROM block_ratings"
+
+# Reference SQL: the typed catalogue (silver netflix_movie_title).
+TYPE_TITLE_CATALOG_SQL = SILVER_CTE_SQL + "SELECT * FROM catalog"
+
+# Reference SQL: the catalogue with titles kept whole after the second comma.
+CATALOG_FULL_TITLES_SQL = """
+SELECT TRY_CAST(NULLIF(regexp_extract(f[1], WN, 1), '') AS INTEGER) AS movie_id,
+       TRY_CAST(NULLIF(regexp_extract(f[2], WN, 1), '') AS INTEGER) AS year,
+       NULLIF(regexp_extract(value, '^[^,]*,[^,]*,(.*)$', 1), '') AS title
+FROM (SELECT value, string_split(value, ',') AS f FROM title_lines WHERE value <> '')
+""".replace("WN", _WN)
+
+# Reference SQL: normalised US reviews (silver amazon_final).
+NORMALIZE_REVIEWS_SQL = SILVER_CTE_SQL + """
+SELECT customer_id, movie_id, ranking, date, title, CAST(year(date) AS INTEGER) AS year, source
+FROM amazon
+"""
+
+# Reference SQL: rejected rating lines with the first reason that applies.
+VALIDATE_BLOCK_LINES_SQL = SILVER_CTE_SQL + """
+SELECT file, line_no, value,
+       CASE WHEN header IS NULL THEN 'no_header'
+            WHEN value = '' THEN 'blank'
+            WHEN field_count < 3 THEN 'missing_field'
+            WHEN ranking IS NULL THEN 'bad_rating'
+            WHEN date IS NULL THEN 'bad_date' END AS reason
+FROM block_fields
+WHERE NOT suffix(value, ':')
+  AND NOT (movie_id IS NOT NULL AND customer_id IS NOT NULL AND ranking IS NOT NULL AND date IS NOT NULL)
+"""
+
+# Reference SQL: load audit per rating file.
+BLOCK_FILE_SUMMARY_SQL = SILVER_CTE_SQL + """
+, k AS (SELECT file, value,
+               movie_id IS NOT NULL AND customer_id IS NOT NULL AND ranking IS NOT NULL
+                 AND date IS NOT NULL AS complete,
+               suffix(value, ':') AS is_header
+        FROM block_fields)
+SELECT file, COUNT(*) AS line_count,
+       COUNT(*) FILTER (WHERE is_header) AS header_count,
+       COUNT(DISTINCT replace(value, ':', '')) FILTER (WHERE is_header) AS movie_count,
+       COUNT(*) FILTER (WHERE complete) AS rating_count,
+       COUNT(*) FILTER (WHERE NOT complete AND NOT is_header) AS rejected_count
+FROM k GROUP BY file
+"""
+
+# Reference SQL: review rows flagged with the first problem that applies.
+VALIDATE_REVIEWS_SQL = """
+SELECT review_id, product_id, marketplace, reason FROM (
+  SELECT review_id, product_id, marketplace,
+         CASE WHEN marketplace IS NULL OR marketplace <> 'US' THEN 'not_us'
+              WHEN TRY_CAST(NULLIF(regexp_extract(customer_id, WN, 1), '') AS INTEGER) IS NULL THEN 'bad_customer'
+              WHEN TRY_CAST(NULLIF(regexp_extract(star_rating, RT, 1), '') AS INTEGER) IS NULL THEN 'bad_rating'
+              WHEN NOT coalesce(regexp_full_match(review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+                   OR TRY_STRPTIME(review_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+              WHEN product_title IS NULL THEN 'no_title' END AS reason
+  FROM reviews) WHERE reason IS NOT NULL
+""".replace("WN", _WN).replace("RT", _RT)
+
+# Reference SQL: catalogue ids listed on several lines.
+CATALOG_DUPLICATE_IDS_SQL = SILVER_CTE_SQL + """
+SELECT movie_id, COUNT(*) AS line_count, COUNT(DISTINCT title) AS title_count
+FROM catalog WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING COUNT(*) >= 2
+"""
+
+# Reference SQL: catalogue movies without parsed ratings.
+CATALOG_UNRATED_TITLES_SQL = SILVER_CTE_SQL + """
+, rated AS (SELECT DISTINCT TRY_CAST(NULLIF(regexp_extract(movie_id, WN, 1), '') AS INTEGER) AS id
+            FROM block_ratings)
+SELECT movie_id, MIN(title) AS title, MAX(year) AS year FROM catalog
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM rated WHERE id IS NOT NULL)
+GROUP BY movie_id
+""".replace("WN", _WN)
+
+# Reference SQL: block movie ids without a catalogue entry.
+UNMATCHED_RATINGS_SQL = SILVER_CTE_SQL + """
+SELECT movie_id, COUNT(*) AS rating_count FROM block_ratings b
+WHERE NOT EXISTS (SELECT 1 FROM catalog c
+                  WHERE c.movie_id = TRY_CAST(NULLIF(regexp_extract(b.movie_id, WN, 1), '') AS INTEGER))
+GROUP BY movie_id
+""".replace("WN", _WN)

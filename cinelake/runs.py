@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import gold, refine, reports
+from cinelake.plans import analysis, gold, refine, reports
 from cinelake.sources import tables
 
 
@@ -75,3 +75,137 @@ def latest_best_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.release_year_counts(ratings(spark, data_dir))
+
+
+# -- silver ----------------------------------------------------------------------------
+
+
+def block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.parse_block_ratings(tables.rating_lines(spark, data_dir))
+
+
+def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.type_title_catalog(tables.title_lines(spark, data_dir))
+
+
+def movie_id_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.fill_block_headers(tables.rating_lines(spark, data_dir)).select("file", "line_no", "header")
+
+
+def catalog_full_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.catalog_full_titles(tables.title_lines(spark, data_dir))
+
+
+def amazon_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.normalize_reviews(tables.reviews(spark, data_dir))
+
+
+def enriched_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.enrich_ratings(block_ratings(spark, data_dir), catalog(spark, data_dir))
+
+
+def block_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.block_file_summary(tables.rating_lines(spark, data_dir))
+
+
+def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.catalog_duplicate_ids(catalog(spark, data_dir))
+
+
+def catalog_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.catalog_unrated_titles(block_ratings(spark, data_dir), catalog(spark, data_dir))
+
+
+def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.unmatched_ratings(block_ratings(spark, data_dir), catalog(spark, data_dir))
+
+
+# -- analyses ----------------------------------------------------------------------------
+
+
+def title_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.title_rating_summary(ratings(spark, data_dir))
+
+
+def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.daily_rating_counts(ratings(spark, data_dir))
+
+
+def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.monthly_rating_trend(ratings(spark, data_dir))
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.rating_histogram(ratings(spark, data_dir))
+
+
+def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.shared_titles(ratings(spark, data_dir))
+
+
+def cross_platform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.cross_platform_customers(ratings(spark, data_dir))
+
+
+def top_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.top_titles_per_year(ratings(spark, data_dir))
+
+
+def best_titles_min_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.best_titles_min_votes(ratings(spark, data_dir))
+
+
+def weekly_title_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.weekly_title_trend(ratings(spark, data_dir))
+
+
+def daily_best_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.daily_best_titles(ratings(spark, data_dir))
+
+
+def missing_from_amazon_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.missing_known_titles(ratings(spark, data_dir), reports.AMAZON)
+
+
+def missing_from_netflix_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.missing_known_titles(ratings(spark, data_dir), reports.NETFLIX)
+
+
+def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.customer_dimension(ratings(spark, data_dir))
+
+
+def movie_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.movie_dimension(ratings(spark, data_dir))
+
+
+def customer_dimension_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.customer_dimension_by_source(ratings(spark, data_dir))
+
+
+def movie_dimension_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.movie_dimension_keyed(ratings(spark, data_dir))
+
+
+def normalized_catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.normalized_catalog_overlap(ratings(spark, data_dir))
+
+
+def latest_day_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.latest_day_per_source(ratings(spark, data_dir))
+
+
+def product_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.product_title_variants(tables.reviews(spark, data_dir))
+
+
+def dedupe_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.dedupe_review_rows(tables.reviews(spark, data_dir))
+
+
+def rejected_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.rejected_block_lines(tables.rating_lines(spark, data_dir))
+
+
+def flagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.flag_reviews(tables.reviews(spark, data_dir))
