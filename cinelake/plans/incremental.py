@@ -1,0 +1,129 @@
+"""Incremental refresh: load only newly arrived raw files into gold.
+
+Each run lists the raw rating files and review exports, loads the ones not yet
+recorded in the load manifest as one *load*, and appends that load's rows as the
+gold partition ``load_id=<id>``. The id is a digest of the load's file paths, so a
+run restarted after a stop recomputes the same id and overwrites the same
+partition instead of adding rows twice. The manifest entry of a load is written as
+one file only after its data, which makes it the commit record: readers take only
+committed loads, so a half-written load is never visible.
+
+The catalogue is reread whole on every run; when its fingerprint differs from the
+one a load was enriched with, that load's gold partition is rebuilt from its silver
+partitions, so after all files are loaded gold equals a full refresh.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinelake.plans import gold, refine
+from cinelake.plans.publish import GOLD, RATING_FILES, REVIEW_FOLDER, SILVER, TITLE_FILES
+from cinelake.schemas import BLOCK_RATING_SCHEMA, RATINGS_COLUMNS, RATINGS_SCHEMA
+from cinelake.sources import landing, zones
+
+META = "_meta"
+MANIFEST = "loaded_files"
+
+
+def _list_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
+    try:
+        files = spark.read.format("binaryFile").load(pattern).select("path")
+    except AnalysisException:
+        files = spark.createDataFrame([], "path string")
+    return files.withColumn("kind", F.lit(kind))
+
+
+def _manifest(spark: SparkSession, lake: str) -> DataFrame:
+    try:
+        return zones.load_table(spark, lake, META, MANIFEST)
+    except AnalysisException:
+        return spark.createDataFrame([], "path string, kind string, catalog_fp string, load_id string")
+
+
+def _catalog(spark: SparkSession, raw: str) -> tuple[DataFrame, str]:
+    titles = landing.read_title_csv(spark, f"{raw}/{TITLE_FILES}")
+    catalog = refine.type_title_columns(titles, "c0", "c1", "c2")
+    digest = catalog.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("movie_id", "year", "title").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return catalog, f"{digest['n']}:{digest['h']}"
+
+
+def _build_load(spark: SparkSession, lake: str, load_id: str, catalog: DataFrame) -> None:
+    block = zones.load_table(spark, lake, SILVER, f"processed_netflix/load_id={load_id}")
+    amazon = zones.load_table(spark, lake, SILVER, f"amazon_final/load_id={load_id}")
+    ratings = gold.unify_ratings(gold.enrich_ratings(block, catalog), amazon)
+    zones.save_table(ratings, lake, GOLD, f"ratings/load_id={load_id}")
+
+
+def _write_manifest(spark: SparkSession, lake: str, load_id: str, rows: list[tuple[str, str]],
+                    fingerprint: str) -> None:
+    entry = spark.createDataFrame(
+        [(path, kind, fingerprint) for path, kind in rows], "path string, kind string, catalog_fp string"
+    )
+    zones.save_table(entry.coalesce(1), lake, META, f"{MANIFEST}/load_id={load_id}")
+
+
+def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+    """Load new raw files into gold and return the committed gold ratings.
+
+    Also rebuilds the gold ``customer`` and ``movies`` dimensions over all loads.
+    """
+    raw = raw_root.rstrip("/")
+    manifest = _manifest(spark, lake_root)
+    listed = _list_files(spark, f"{raw}/{RATING_FILES}", "rating").unionByName(
+        _list_files(spark, f"{raw}/{REVIEW_FOLDER}/*", "review")
+    )
+    # File names only, one row per new file.
+    new_files = sorted(
+        (r["path"], r["kind"]) for r in listed.join(manifest.select("path"), "path", "left_anti").collect()
+    )
+    catalog, fingerprint = _catalog(spark, raw)
+
+    if new_files:
+        load_id = "L" + hashlib.sha1("\n".join(p for p, _ in new_files).encode()).hexdigest()[:16]
+        rating_paths = [p for p, k in new_files if k == "rating"]
+        review_paths = [p for p, k in new_files if k == "review"]
+        if rating_paths:
+            lines = landing.read_block_lines(spark, rating_paths)
+            block = refine.parse_block_ratings(lines, chunk=landing.SPLIT_COLUMN, by="_path")
+        else:
+            block = spark.createDataFrame([], BLOCK_RATING_SCHEMA)
+        if review_paths:
+            amazon = refine.normalize_reviews(landing.read_review_tsv(spark, review_paths))
+        else:
+            amazon = spark.createDataFrame([], RATINGS_SCHEMA)
+        zones.save_table(block, lake_root, SILVER, f"processed_netflix/load_id={load_id}")
+        zones.save_table(amazon, lake_root, SILVER, f"amazon_final/load_id={load_id}")
+        _build_load(spark, lake_root, load_id, catalog)
+        _write_manifest(spark, lake_root, load_id, new_files, fingerprint)
+        manifest = _manifest(spark, lake_root)
+
+    # Loads enriched with an older catalogue are rebuilt, then re-committed.
+    loads = manifest.groupBy("load_id").agg(F.first("catalog_fp").alias("catalog_fp")).collect()
+    for load in loads:
+        if load["catalog_fp"] != fingerprint:
+            _build_load(spark, lake_root, load["load_id"], catalog)
+            files = manifest.where(F.col("load_id") == load["load_id"]).select("path", "kind").collect()
+            _write_manifest(spark, lake_root, load["load_id"], [(r["path"], r["kind"]) for r in files],
+                            fingerprint)
+
+    committed = [load["load_id"] for load in loads]
+    ratings = committed_ratings(spark, lake_root, committed)
+    zones.save_table(gold.customer_dimension(ratings), lake_root, GOLD, "customer")
+    zones.save_table(gold.movie_dimension(ratings), lake_root, GOLD, "movies")
+    return ratings
+
+
+def committed_ratings(spark: SparkSession, lake_root: str, load_ids: list[str]) -> DataFrame:
+    """Gold ratings of the committed loads only (partition-pruned on load_id)."""
+    if not load_ids:
+        return spark.createDataFrame([], RATINGS_SCHEMA)
+    ratings = zones.load_table(spark, lake_root, GOLD, "ratings")
+    return ratings.where(F.col("load_id").isin(load_ids)).select(*RATINGS_COLUMNS)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import analysis, gold, refine, reports
-from cinelake.sources import tables
+from cinelake.plans import analysis, gold, publish, refine, reports
+from cinelake.session import scratch_path
+from cinelake.sources import tables, zones
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +210,90 @@ def rejected_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.flag_reviews(tables.reviews(spark, data_dir))
+
+
+# -- published tables ---------------------------------------------------------------------
+
+
+def _lake(spark: SparkSession) -> str:
+    return scratch_path(spark, "lake")
+
+
+def _published(df: DataFrame, zone: str, name: str) -> DataFrame:
+    return zones.write_and_read(df, _lake(df.sparkSession), zone, name)
+
+
+def published_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver processed_netflix, written and read back."""
+    return _published(block_ratings(spark, data_dir), publish.SILVER, "processed_netflix")
+
+
+def published_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver netflix_movie_title, written and read back."""
+    return _published(catalog(spark, data_dir), publish.SILVER, "netflix_movie_title")
+
+
+def published_amazon_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver amazon_final, written and read back."""
+    return _published(amazon_reviews(spark, data_dir), publish.SILVER, "amazon_final")
+
+
+def published_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold ratings, written and read back."""
+    return _published(ratings(spark, data_dir), publish.GOLD, "ratings")
+
+
+def published_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold customer dimension, written and read back."""
+    return _published(customer_dimension(spark, data_dir), publish.GOLD, "customer")
+
+
+def published_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold movie dimension, written and read back."""
+    return _published(movie_dimension(spark, data_dir), publish.GOLD, "movies")
+
+
+def quarantined_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine table of rejected rating lines, written and read back."""
+    return _published(rejected_block_lines(spark, data_dir), "quarantine", "block_lines")
+
+
+def quarantined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine table of flagged reviews, written and read back."""
+    return _published(flagged_reviews(spark, data_dir), "quarantine", "reviews")
+
+
+def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three silver tables; one row per table with its row count."""
+    return publish.publish_silver(
+        tables.rating_lines(spark, data_dir), tables.title_lines(spark, data_dir),
+        tables.reviews(spark, data_dir), _lake(spark),
+    )
+
+
+def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write gold ratings, customer and movies; one row per table with its row count."""
+    return publish.publish_gold_tables(ratings(spark, data_dir), _lake(spark))
+
+
+def write_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised reviews written twice to one zone table (one copy remains), read back."""
+    root = _lake(spark)
+    rows = amazon_reviews(spark, data_dir)
+    zones.save_table(rows, root, publish.SILVER, "amazon_final")
+    return zones.write_and_read(rows, root, publish.SILVER, "amazon_final")
+
+
+def write_partitioned_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold ratings stored partitioned by source and read back."""
+    return publish.write_partitioned_ratings(ratings(spark, data_dir), _lake(spark))
+
+
+def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold, register it by name (twice, to show it is idempotent), query by name."""
+    root = _lake(spark)
+    publish.publish_gold_tables(ratings(spark, data_dir), root)
+    database = "ratings_lake_" + root.rstrip("/").rsplit("-", 1)[-1][:12]
+    location = f"{root}/_databases/{database}"
+    publish.register_gold_tables(spark, database, root, location)
+    return publish.register_gold_tables(spark, database, root, location)
