@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import analysis, gold, publish, refine, reports
+from cinelake.plans import analysis, estimates, gold, identity, model, publish, refine, reports
 from cinelake.session import scratch_path
 from cinelake.sources import tables, zones
 
@@ -297,3 +297,34 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{root}/_databases/{database}"
     publish.register_gold_tables(spark, database, root, location)
     return publish.register_gold_tables(spark, database, root, location)
+
+
+# -- estimates, identity and model -------------------------------------------------------
+
+
+def approx_distinct_customers_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_per_title(ratings(spark, data_dir))
+
+
+def approx_distinct_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_per_source(ratings(spark, data_dir))
+
+
+def approx_title_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_title_count_quantiles(ratings(spark, data_dir))
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_titles(ratings(spark, data_dir))
+
+
+def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sample_ratings(ratings(spark, data_dir))
+
+
+def title_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.title_identity_clusters(ratings(spark, data_dir))
+
+
+def rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.rating_model_rmse(ratings(spark, data_dir))
