@@ -47,7 +47,8 @@ def rating_value(c: Column | str) -> Column:
 def strict_date(c: Column | str) -> Column:
     """A valid calendar date written yyyy-MM-dd, else null ('2005-02-30' -> null)."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast then rejects impossible calendar dates.
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def is_header(value: Column | str) -> Column:

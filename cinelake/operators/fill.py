@@ -9,7 +9,7 @@ scan instead:
    Within each (group, chunk) a window fills locally. A chunk holds at most
    ``chunk_rows`` rows, so no task grows with a hot group.
 2. Each chunk is reduced to its last non-null value (partial aggregation, one row per
-   chunk). On that small table a second window carries the last value of the
+   chunk; only rows holding a value feed the value aggregation). On that small table a second window carries the last value of the
    *earlier* chunks of the same group.
 3. The carry joins back on (group, chunk) and fills what the local pass left null.
 
@@ -56,11 +56,16 @@ def fill_down(
     )
     local = df.withColumn("_fill_local", F.last(value, ignorenulls=True).over(local_window))
 
-    # One row per chunk: its last non-null value (rows with a null value get a null
-    # ordering, which max_by skips).
-    tails = df.groupBy(*keys).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_fill_tail")
+    # One row per chunk with its last non-null value, or null. The chunk list is a
+    # hash aggregation over all rows; the last value comes from the non-null rows
+    # only, so the string-valued aggregation never sorts the bulk of the input.
+    chunks = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_fill_rows"))
+    last_values = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys)
+        .agg(F.max_by(F.col(value), F.col(order)).alias("_fill_tail"))
     )
+    tails = chunks.join(last_values, keys, "left")
     carry_window = Window.partitionBy(*by).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*keys, F.last("_fill_tail", ignorenulls=True).over(carry_window).alias("_fill_carry"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import fold_title
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
-from cinelake.plans.reports import AMAZON, NETFLIX, WELL_RATED, _percent, best_titles_by_sum
+from cinelake.plans.reports import AMAZON, NETFLIX, WELL_RATED, _percent, best_titles_by_sum, title_sums
 
 
 def title_rating_summary(ratings: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def weekly_title_trend(ratings: DataFrame, weeks: int = 4) -> DataFrame:
 
 def daily_best_titles(ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every source and day, the k best titles by rating sum (mean >= 4.50)."""
-    best = best_titles_by_sum(ratings.where(F.col("date").isNotNull()), ["source", "date"], k)
+    sums = title_sums(ratings.where(F.col("date").isNotNull()), ["source", "date"])
+    best = best_titles_by_sum(sums, ["source", "date"], k)
     return best.select(
         "source", "date", "rank", "title", "total_weighted_ranking", "total_count", "weighted_average"
     )
@@ -181,20 +182,20 @@ def normalized_catalog_overlap(ratings: DataFrame) -> DataFrame:
 
 
 def latest_day_per_source(ratings: DataFrame) -> DataFrame:
-    """Each source's latest rating day, its rows and distinct titles."""
-    latest = (
+    """Each source's latest rating day, its rows and distinct titles, in one pass."""
+    per_day = (
         ratings.where(F.col("date").isNotNull())
-        .groupBy("source")
-        .agg(F.max("date").alias("latest_date"))
-        .withColumnRenamed("source", "latest_source")
+        .groupBy("source", "date")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.count_distinct("title").alias("title_count"))
     )
-    # One row per source: a bounded broadcast.
-    day_rows = ratings.join(
-        F.broadcast(latest),
-        (F.col("source") == F.col("latest_source")) & (F.col("date") == F.col("latest_date")),
-    ).select("source", "latest_date", "title")
-    return day_rows.groupBy("source", "latest_date").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.count_distinct("title").alias("title_count")
+    latest = per_day.groupBy("source").agg(
+        F.max_by(F.struct("date", "rating_count", "title_count"), "date").alias("d")
+    )
+    return latest.select(
+        "source",
+        F.col("d.date").alias("latest_date"),
+        F.col("d.rating_count").alias("rating_count"),
+        F.col("d.title_count").alias("title_count"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.materialize import checkpointed
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
 
@@ -93,18 +94,20 @@ def missing_from(ratings: DataFrame, source: str) -> DataFrame:
 
     If ``source`` has a row with a null title the answer is empty; if it has no
     rows at all, every well-rated title is returned, a null title included. The
-    plan is one aggregation by title plus two scalar counts, never a broadcast of
-    the excluded titles.
+    plan is one aggregation by title, stored once; the two ``NOT IN`` conditions are
+    scalar aggregates over that stored per-title table, never a broadcast of the
+    excluded titles.
     """
-    excluded = ratings.where(F.col("source") == source)
-    excluded_rows = excluded.agg(F.count(F.lit(1))).scalar()
-    excluded_null_titles = excluded.agg(F.count_if(F.col("title").isNull())).scalar()
-    per_title = ratings.groupBy("title").agg(
+    per_title = checkpointed(ratings.groupBy("title").agg(
         F.bool_or(F.col("ranking").isin(*WELL_RATED)).alias("well_rated"),
         F.bool_or(F.col("source") == source).alias("in_source"),
-    )
-    keep = (excluded_rows == 0) | (
-        (excluded_null_titles == 0) & F.col("title").isNotNull() & ~F.col("in_source")
+    ))
+    source_has_rows = per_title.agg(F.coalesce(F.bool_or("in_source"), F.lit(False))).scalar()
+    source_has_null_title = per_title.agg(
+        F.coalesce(F.bool_or(F.col("in_source") & F.col("title").isNull()), F.lit(False))
+    ).scalar()
+    keep = ~source_has_rows | (
+        ~source_has_null_title & F.col("title").isNotNull() & ~F.col("in_source")
     )
     return per_title.where(F.col("well_rated") & keep).select("title")
 
@@ -143,25 +146,52 @@ def top_customers(ratings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _latest_day_rows(ratings: DataFrame, source: str) -> DataFrame:
-    rows = ratings.where(F.col("source") == source)
-    latest = rows.agg(F.max("date")).scalar()
-    return rows.where(F.col("date") == latest)
+def _per_day_titles(ratings: DataFrame, source: str) -> DataFrame:
+    """Per (date, title) of one source: rating sum and rows."""
+    return (
+        ratings.where(F.col("source") == source)
+        .groupBy("date", "title")
+        .agg(
+            F.sum("ranking").cast("long").alias("total_weighted_ranking"),
+            F.count(F.lit(1)).alias("total_count"),
+        )
+    )
+
+
+def _latest_day(per_day: DataFrame) -> DataFrame:
+    """Rows of the latest date of a stored per-day aggregate."""
+    stored = checkpointed(per_day)
+    return stored.where(F.col("date") == stored.agg(F.max("date")).scalar())
 
 
 def latest_day_title_count(ratings: DataFrame, source: str) -> DataFrame:
-    """Distinct titles rated on ``source``'s latest day (0 without rows)."""
-    return _latest_day_rows(ratings, source).agg(F.count_distinct("title").alias("recent_film_count"))
+    """Distinct titles rated on ``source``'s latest day (0 without rows).
 
+    One pass: distinct titles per day, then the count of the latest day.
+    """
+    per_day = (
+        ratings.where((F.col("source") == source) & F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.count_distinct("title").alias("n"))
+    )
+    return per_day.agg(F.coalesce(F.max_by("n", "date"), F.lit(0)).alias("recent_film_count"))
 
-def best_titles_by_sum(day_rows: DataFrame, by: list[str], k: int = 10,
-                       min_average: float = 4.50) -> DataFrame:
-    """Per ``by`` group, the k titles with the largest rating sum among titles whose
-    mean, sum / rows rounded half up to two decimals, reaches ``min_average``."""
-    sums = day_rows.groupBy(*by, "title").agg(
+
+def title_sums(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group and title: rating sum (null if no rating) and rows."""
+    return rows.groupBy(*by, "title").agg(
         F.sum("ranking").cast("long").alias("total_weighted_ranking"),
         F.count(F.lit(1)).alias("total_count"),
     )
+
+
+def best_titles_by_sum(sums: DataFrame, by: list[str], k: int = 10,
+                       min_average: float = 4.50) -> DataFrame:
+    """Per ``by`` group, the k titles with the largest rating sum among titles whose
+    mean, sum / rows rounded half up to two decimals, reaches ``min_average``.
+
+    ``sums`` holds ``total_weighted_ranking`` and ``total_count`` per group and title.
+    """
     scored = sums.withColumn(
         "weighted_average", hundredths_half_up(F.col("total_weighted_ranking"), F.col("total_count"))
     ).where(F.col("weighted_average") >= F.lit(min_average).cast("decimal(20,2)"))
@@ -173,7 +203,8 @@ def best_titles_by_sum(day_rows: DataFrame, by: list[str], k: int = 10,
 
 def latest_day_best_titles(ratings: DataFrame, source: str, k: int = 10) -> DataFrame:
     """The k best titles by rating sum on ``source``'s latest day."""
-    return best_titles_by_sum(_latest_day_rows(ratings, source), [], k).select(
+    latest = _latest_day(_per_day_titles(ratings, source)).drop("date")
+    return best_titles_by_sum(latest, [], k).select(
         "title", "total_weighted_ranking", "total_count", "weighted_average"
     )
 
