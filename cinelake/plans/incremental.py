@@ -92,7 +92,7 @@ def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> D
         review_paths = [p for p, k in new_files if k == "review"]
         if rating_paths:
             lines = landing.read_block_lines(spark, rating_paths)
-            block = refine.parse_block_ratings(lines, chunk=landing.SPLIT_COLUMN, by="_path")
+            block = landing.parse_raw_block_lines(lines)
         else:
             block = spark.createDataFrame([], BLOCK_RATING_SCHEMA)
         if review_paths:

@@ -75,7 +75,7 @@ def read_raw(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame,
     """Typed silver inputs from the raw folders: block ratings, catalogue, reviews."""
     raw = raw_root.rstrip("/")
     lines = landing.read_block_lines(spark, f"{raw}/{RATING_FILES}")
-    block_ratings = refine.parse_block_ratings(lines, chunk=landing.SPLIT_COLUMN, by="_path")
+    block_ratings = landing.parse_raw_block_lines(lines)
     titles = landing.read_title_csv(spark, f"{raw}/{TITLE_FILES}")
     catalog = refine.type_title_columns(titles, "c0", "c1", "c2")
     reviews = landing.read_review_tsv(spark, f"{raw}/{REVIEW_FOLDER}")

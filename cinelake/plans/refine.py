@@ -22,30 +22,33 @@ from cinelake.operators.fill import DEFAULT_CHUNK_ROWS, fill_down
 
 
 def fill_block_headers(lines: DataFrame, chunk: str | None = None,
-                       chunk_rows: int = DEFAULT_CHUNK_ROWS, by: str = "file") -> DataFrame:
+                       chunk_rows: int = DEFAULT_CHUNK_ROWS, by: str = "file",
+                       order: str = "line_no") -> DataFrame:
     """Add ``header``: the nearest header line at or above each line of its file.
 
     ``lines`` has ``file``, ``line_no`` and ``value``. A header is a value ending
     with a colon; header lines get their own value, lines before a file's first
     header get null, and no file inherits another file's header. ``by`` names the
     column that identifies a file; ``chunk`` optionally names a column that splits a
-    file into contiguous runs of lines (see :func:`cinelake.operators.fill_down`).
+    file into contiguous runs of lines (see :func:`cinelake.operators.fill_down`) and
+    ``order`` a column that orders lines at least within each chunk.
     """
     own = lines.withColumn("_own_header", F.when(is_header("value"), F.col("value")))
-    filled = fill_down(own, "_own_header", by=[by], order="line_no", output="header",
+    filled = fill_down(own, "_own_header", by=[by], order=order, output="header",
                        chunk=chunk, chunk_rows=chunk_rows)
     return filled.drop("_own_header")
 
 
 def classify_block_lines(lines: DataFrame, chunk: str | None = None,
-                         chunk_rows: int = DEFAULT_CHUNK_ROWS, by: str = "file") -> DataFrame:
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS, by: str = "file",
+                         order: str = "line_no") -> DataFrame:
     """Every rating line with its parsed fields and its fate.
 
     ``kind`` is 'header', 'rating' (all four rating fields parse) or 'rejected';
     rejected lines carry the first ``reason`` that applies: 'no_header', 'blank',
     'missing_field', 'bad_rating' or 'bad_date'.
     """
-    filled = fill_block_headers(lines, chunk=chunk, chunk_rows=chunk_rows, by=by)
+    filled = fill_block_headers(lines, chunk=chunk, chunk_rows=chunk_rows, by=by, order=order)
     fields = F.split(F.col("value"), ",")
     parsed = filled.select(
         "file",
@@ -77,14 +80,15 @@ def classify_block_lines(lines: DataFrame, chunk: str | None = None,
     )
 
 
-def parse_block_ratings(lines: DataFrame, chunk: str | None = None, by: str = "file") -> DataFrame:
+def parse_block_ratings(lines: DataFrame, chunk: str | None = None, by: str = "file",
+                        order: str = "line_no") -> DataFrame:
     """Typed ratings, one per valid rating line, with the movie id of its block.
 
     Output (silver ``processed_netflix``): movie_id string, customer_id string,
     ranking int, date date. Repeated lines stay; ratings are not range-checked.
     """
     return (
-        classify_block_lines(lines, chunk=chunk, by=by)
+        classify_block_lines(lines, chunk=chunk, by=by, order=order)
         .where(F.col("kind") == "rating")
         .select("movie_id", "customer_id", "ranking", "date")
     )

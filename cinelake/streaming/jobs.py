@@ -51,7 +51,7 @@ def stream_block_ratings(
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = landing.number_lines(batch.withColumn("_seq", F.monotonically_increasing_id()))
-        parsed = refine.parse_block_ratings(numbered, chunk=landing.SPLIT_COLUMN, by="_path")
+        parsed = landing.parse_raw_block_lines(numbered)
         parsed.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(lines.writeStream.foreachBatch(parse_batch), checkpoint)

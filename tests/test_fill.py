@@ -74,7 +74,7 @@ def test_text_reader_is_split_invariant(spark):
             read = landing.read_block_lines(spark, f"{folder}/*")
             got = {(r["file"], r["line_no"]): r["value"] for r in read.collect()}
             assert got == expected
-            parsed = refine.parse_block_ratings(read, chunk=landing.SPLIT_COLUMN, by="_path")
+            parsed = landing.parse_raw_block_lines(read)
             assert sorted(tuple(r) for r in parsed.collect()) == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
