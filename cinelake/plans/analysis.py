@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import fold_title
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
-from cinelake.plans.reports import AMAZON, NETFLIX, WELL_RATED, _percent, best_titles_by_sum, title_sums
+from cinelake.plans.reports import (
+    AMAZON,
+    NETFLIX,
+    WELL_RATED,
+    best_titles_by_sum,
+    percent_half_up,
+    title_sums,
+)
 
 
 def title_rating_summary(ratings: DataFrame) -> DataFrame:
@@ -178,7 +185,7 @@ def normalized_catalog_overlap(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("in_amazon")).alias("a"),
         F.count_if(F.col("in_amazon") & F.col("in_netflix") & F.col("name").isNotNull()).alias("s"),
     )
-    return counts.select(_percent(F.col("s"), F.col("a")).alias("percent_available_on_netflix"))
+    return counts.select(percent_half_up(F.col("s"), F.col("a")).alias("percent_available_on_netflix"))
 
 
 def latest_day_per_source(ratings: DataFrame) -> DataFrame:

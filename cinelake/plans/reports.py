@@ -29,7 +29,7 @@ def hundredths_half_up(numerator: Column, denominator: Column) -> Column:
     return F.round(quotient, 2).cast("decimal(20,2)")
 
 
-def _percent(part: Column, whole: Column) -> Column:
+def percent_half_up(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to two decimals, as a double; null if whole is 0.
 
     Whole hundredths are computed in exact integer arithmetic before one division.
@@ -56,7 +56,7 @@ def catalog_overlap(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("in_amazon")).alias("a"),
         F.count_if(F.col("in_amazon") & F.col("in_netflix") & F.col("title").isNotNull()).alias("s"),
     )
-    return counts.select(_percent(F.col("s"), F.col("a")).alias("percent_available_on_netflix"))
+    return counts.select(percent_half_up(F.col("s"), F.col("a")).alias("percent_available_on_netflix"))
 
 
 def rating_gap(ratings: DataFrame) -> DataFrame:
