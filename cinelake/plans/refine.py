@@ -119,6 +119,22 @@ def block_file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Rows set aside by the load, per input and reason: rejected rating lines per file
+    and flagged review rows, so a load can be checked at a glance."""
+    rejected = (
+        rejected_block_lines(lines)
+        .groupBy(F.lit("rating_lines").alias("input"), F.col("file").alias("part"), "reason")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    flagged = (
+        flag_reviews(reviews)
+        .groupBy(F.lit("reviews").alias("input"), F.lit(None).cast("string").alias("part"), "reason")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    return rejected.unionByName(flagged)
+
+
 # -- title catalogue -----------------------------------------------------------------
 
 
@@ -363,3 +379,11 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog c
                   WHERE c.movie_id = TRY_CAST(NULLIF(regexp_extract(b.movie_id, WN, 1), '') AS INTEGER))
 GROUP BY movie_id
 """.replace("WN", _WN)
+
+# Reference SQL: rejected rating lines per file and reason, flagged reviews per reason.
+QUARANTINE_SUMMARY_SQL = "WITH rejected AS (" + VALIDATE_BLOCK_LINES_SQL + "), flagged AS (" + \
+    VALIDATE_REVIEWS_SQL + """)
+SELECT 'rating_lines' AS input, file AS part, reason, COUNT(*) AS row_count FROM rejected GROUP BY file, reason
+UNION ALL
+SELECT 'reviews', CAST(NULL AS VARCHAR), reason, COUNT(*) FROM flagged GROUP BY reason
+"""

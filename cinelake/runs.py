@@ -328,3 +328,7 @@ def title_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rating_model_rmse(ratings(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refine.quarantine_summary(tables.rating_lines(spark, data_dir), tables.reviews(spark, data_dir))

@@ -61,6 +61,7 @@ CASES = {
     "partitioned_ratings": (runs.write_partitioned_ratings, gold.UNIFY_RATINGS_SQL),
     "registered_ratings": (runs.register_gold_tables, gold.UNIFY_RATINGS_SQL),
     "zone_table": (runs.write_zone_table, refine.NORMALIZE_REVIEWS_SQL),
+    "quarantine_summary": (runs.quarantine_summary, refine.QUARANTINE_SUMMARY_SQL),
 }
 
 # The rows with nulls, repeated rows and repeated keys exercise the parsing rules.
@@ -68,6 +69,7 @@ ODD_CASES = [
     "ratings", "fill", "block_ratings", "catalog", "amazon", "rejected_lines", "flagged_reviews",
     "file_summary", "duplicate_ids", "unrated", "unmatched", "catalog_overlap", "missing_from_amazon",
     "top_customers", "latest_best_amazon", "movies_keyed", "normalized_overlap", "dedupe_reviews",
+    "quarantine_summary",
 ]
 
 
