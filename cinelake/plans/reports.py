@@ -7,7 +7,7 @@ ascending (binary string order, nulls last) so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.materialize import checkpointed
@@ -158,12 +158,6 @@ def _per_day_titles(ratings: DataFrame, source: str) -> DataFrame:
     )
 
 
-def _latest_day(per_day: DataFrame) -> DataFrame:
-    """Rows of the latest date of a stored per-day aggregate."""
-    stored = checkpointed(per_day)
-    return stored.where(F.col("date") == stored.agg(F.max("date")).scalar())
-
-
 def latest_day_title_count(ratings: DataFrame, source: str) -> DataFrame:
     """Distinct titles rated on ``source``'s latest day (0 without rows).
 
@@ -201,11 +195,41 @@ def best_titles_by_sum(sums: DataFrame, by: list[str], k: int = 10,
     return top_k_per_group(scored, by, order, k)
 
 
-def latest_day_best_titles(ratings: DataFrame, source: str, k: int = 10) -> DataFrame:
-    """The k best titles by rating sum on ``source``'s latest day."""
-    latest = _latest_day(_per_day_titles(ratings, source)).drop("date")
-    return best_titles_by_sum(latest, [], k).select(
-        "title", "total_weighted_ranking", "total_count", "weighted_average"
+def latest_day_best_titles(ratings: DataFrame, source: str, k: int = 10,
+                           min_average: float = 4.50) -> DataFrame:
+    """The k best titles by rating sum on ``source``'s latest day, in one pass.
+
+    Every title rated on the source's latest day D has D as its own latest day, so
+    it is enough to keep, per title, the sums of its own latest day. A bounded
+    top-k ordered by that day (latest first), then qualifying mean first, then sum,
+    mean and title puts the qualifying titles of D at the front; only rows dated
+    like the first row and reaching ``min_average`` are kept.
+    """
+    per_title = _per_day_titles(ratings, source).groupBy("title").agg(
+        F.max_by(F.struct("date", "total_weighted_ranking", "total_count"), "date").alias("d")
+    ).select(
+        "title",
+        F.col("d.date").alias("date"),
+        F.col("d.total_weighted_ranking").alias("total_weighted_ranking"),
+        F.col("d.total_count").alias("total_count"),
+    )
+    scored = per_title.withColumn(
+        "weighted_average", hundredths_half_up(F.col("total_weighted_ranking"), F.col("total_count"))
+    ).withColumn(
+        "qualifies",
+        F.coalesce(F.col("weighted_average") >= F.lit(min_average).cast("decimal(20,2)"), F.lit(False)),
+    )
+    order = [
+        F.desc_nulls_last("date"), F.desc("qualifies"), F.desc("total_weighted_ranking"),
+        F.desc("weighted_average"), F.asc_nulls_last("title"),
+    ]
+    head = scored.orderBy(*order).limit(k)
+    # At most k rows remain, so a global window over them is cheap.
+    head = head.withColumn("_latest", F.max("date").over(Window.partitionBy()))
+    return (
+        head.where((F.col("date") == F.col("_latest")) & F.col("qualifies"))
+        .orderBy(*order[2:])
+        .select("title", "total_weighted_ranking", "total_count", "weighted_average")
     )
 
 
