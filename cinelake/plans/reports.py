@@ -146,18 +146,6 @@ def top_customers(ratings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _per_day_titles(ratings: DataFrame, source: str) -> DataFrame:
-    """Per (date, title) of one source: rating sum and rows."""
-    return (
-        ratings.where(F.col("source") == source)
-        .groupBy("date", "title")
-        .agg(
-            F.sum("ranking").cast("long").alias("total_weighted_ranking"),
-            F.count(F.lit(1)).alias("total_count"),
-        )
-    )
-
-
 def latest_day_title_count(ratings: DataFrame, source: str) -> DataFrame:
     """Distinct titles rated on ``source``'s latest day (0 without rows).
 
@@ -205,7 +193,8 @@ def latest_day_best_titles(ratings: DataFrame, source: str, k: int = 10,
     mean and title puts the qualifying titles of D at the front; only rows dated
     like the first row and reaching ``min_average`` are kept.
     """
-    per_title = _per_day_titles(ratings, source).groupBy("title").agg(
+    per_day = title_sums(ratings.where(F.col("source") == source), ["date"])
+    per_title = per_day.groupBy("title").agg(
         F.max_by(F.struct("date", "total_weighted_ranking", "total_count"), "date").alias("d")
     ).select(
         "title",
