@@ -21,12 +21,21 @@ WELL_RATED = (4, 5)
 
 
 def hundredths_half_up(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half up to two decimals, as decimal(20,2).
+    """numerator / denominator rounded half up (away from zero) to two decimals,
+    as decimal(20,2); null when either side is null or the denominator is 0.
 
-    Computed in decimal arithmetic, so 899 / 200 = 4.495 becomes 4.50 exactly.
+    The whole number of hundredths is computed in exact long arithmetic,
+    ``(200 * |n| + d) div (2 * d)``, so 899 / 200 = 4.495 becomes 4.50 exactly;
+    dividing that integer by 100 and casting to two decimals is exact for any
+    count that fits a double's integer range.
     """
-    quotient = numerator.cast("decimal(20,0)") / denominator.cast("decimal(20,0)")
-    return F.round(quotient, 2).cast("decimal(20,2)")
+    n = numerator.cast("long")
+    d = denominator.cast("long")
+    scaled = F.lit(200).cast("long") * F.abs(n) + d
+    divisor = F.lit(2).cast("long") * d
+    magnitude = ((scaled - F.pmod(scaled, divisor)) / divisor).cast("long")
+    hundredths = F.when(d > 0, F.signum(n).cast("long") * magnitude)
+    return (hundredths.cast("double") / F.lit(100.0)).cast("decimal(20,2)")
 
 
 def percent_half_up(part: Column, whole: Column) -> Column:
