@@ -139,3 +139,11 @@ def test_registration_is_idempotent(spark):
     publish.publish_gold_tables(df.where("source = 'netflix'"), root)
     publish.register_gold_tables(spark, "reg_test", root, location)
     assert spark.table("reg_test.ratings").count() == 6
+
+
+def test_catalogue_in_another_encoding(spark):
+    folder = tempfile.mkdtemp(prefix="latin1-")
+    with open(f"{folder}/movie_titles.csv", "w", encoding="latin-1", newline="") as out:
+        out.write("12,1990,Über River\n")
+    got = landing.read_title_csv(spark, folder, encoding="ISO-8859-1").first()
+    assert tuple(got) == ("12", "1990", "Über River")
