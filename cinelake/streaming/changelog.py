@@ -3,6 +3,11 @@
 Each micro-batch writes its updated rows to ``<path>/batch=<id>`` with overwrite, so
 a batch replayed after a restart replaces its own output instead of adding to it.
 The current result is, per key, the row of the latest batch that updated it.
+
+Compaction writes that current result as a snapshot ``<path>/_snapshots/upto=<id>``
+(folders starting with an underscore are skipped when the batches are listed);
+reads then take the newest snapshot plus the batches after it, so the work of a
+read stays bounded by the state size and the batches since the last snapshot.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SNAPSHOTS = "_snapshots"
+
 
 def batch_writer(path: str):
     """A ``foreachBatch`` function that stores each batch's rows under its batch id."""
@@ -24,14 +31,44 @@ def batch_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Per key, the values written by the latest batch."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
+    snapshots = _read(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
+    if snapshots is None:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return upto, snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Per key, the values written by the latest batch (or the newest snapshot)."""
+    log = _read(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
+    upto, snapshot = _latest_snapshot(spark, path)
+    if upto is not None:
+        log = log.where(F.col("batch") > upto).unionByName(snapshot.select(*log.columns))
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_v")
-    )
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+            min_batches: int = 20) -> None:
+    """Snapshot the current rows once ``min_batches`` batches follow the last snapshot."""
+    log = _read(spark, path)
+    if log is None:
+        return
+    upto, _ = _latest_snapshot(spark, path)
+    newer = log if upto is None else log.where(F.col("batch") > upto)
+    stats = newer.agg(F.count_distinct("batch").alias("n"), F.max("batch").alias("last")).first()
+    if stats["n"] < min_batches:
+        return
+    rows = latest_rows(spark, path, keys, schema)
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={stats['last']}")

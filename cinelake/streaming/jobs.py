@@ -104,6 +104,7 @@ def stream_daily_counts(
         .agg(F.count(F.lit(1)).alias("rating_count"))
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(output_dir)), checkpoint)
+    changelog.compact(spark, output_dir, ["source", "date"], DAILY_COUNT_SCHEMA)
     return changelog.latest_rows(spark, output_dir, ["source", "date"], DAILY_COUNT_SCHEMA)
 
 
@@ -117,6 +118,7 @@ def stream_title_counts(
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(output_dir)), checkpoint)
+    changelog.compact(spark, output_dir, ["title"], TITLE_COUNT_SCHEMA)
     return changelog.latest_rows(spark, output_dir, ["title"], TITLE_COUNT_SCHEMA)
 
 
@@ -136,6 +138,7 @@ def stream_product_review_counts(
         .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("marketplace") == "US").alias("us"))
     )
     _run(per_review.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(output_dir)), checkpoint)
+    changelog.compact(spark, output_dir, ["product_id", "review_id"], REVIEW_KEY_SCHEMA)
     state = changelog.latest_rows(spark, output_dir, ["product_id", "review_id"], REVIEW_KEY_SCHEMA)
     return state.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"),

@@ -62,3 +62,23 @@ def test_review_streams(spark):
     got = {r["product_id"]: (r["review_count"], r["row_count"], r["us_count"]) for r in counts.collect()}
     assert got["B01"] == (2, 4, 2)
     assert got["B05"] == (1, 1, 0)
+
+
+def test_changelog_compaction_keeps_latest_rows(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from cinelake.streaming import changelog
+
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    path = _fresh("log")
+    write = changelog.batch_writer(path)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    changelog.compact(spark, path, ["k"], schema, min_batches=2)
+    write(spark.createDataFrame([("b", 5)], schema), 2)
+    write(spark.createDataFrame([("c", 1)], schema), 3)
+    got = sorted(tuple(r) for r in changelog.latest_rows(spark, path, ["k"], schema).collect())
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    changelog.compact(spark, path, ["k"], schema, min_batches=2)
+    got = sorted(tuple(r) for r in changelog.latest_rows(spark, path, ["k"], schema).collect())
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
