@@ -65,9 +65,17 @@ SELECT CASE WHEN a = 0 THEN NULL ELSE CAST((20000 * s + a) DIV (2 * a) AS DOUBLE
 FROM c
 """,
     "rating_gap": """
-WITH t AS (SELECT source, title, AVG(ranking) AS m FROM {db}.ratings GROUP BY source, title)
-SELECT ABS(AVG(m) FILTER (WHERE source = 'amazon') - AVG(m) FILTER (WHERE source = 'netflix')) AS difference
-FROM t
+WITH t AS (
+  SELECT source, title, CAST(SUM(ranking) AS DECIMAL(38,0)) AS s, CAST(COUNT(ranking) AS DECIMAL(38,0)) AS n
+  FROM {db}.ratings GROUP BY source, title HAVING COUNT(ranking) > 0
+),
+u AS (SELECT source, 2000000000000 * s + n AS a, 2 * n AS d FROM t),
+m AS (
+  SELECT source, CAST(SUM(CAST((a - pmod(a, d)) / d AS DECIMAL(38,0))) AS DOUBLE) / 1e12 / COUNT(*) AS mean
+  FROM u GROUP BY source
+)
+SELECT ABS(MAX(mean) FILTER (WHERE source = 'amazon') - MAX(mean) FILTER (WHERE source = 'netflix')) AS difference
+FROM m
 """,
     "top_release_year": """
 SELECT year, COUNT(DISTINCT title) AS film_count FROM {db}.ratings WHERE source = 'netflix'

@@ -68,13 +68,37 @@ def catalog_overlap(ratings: DataFrame) -> DataFrame:
     return counts.select(percent_half_up(F.col("s"), F.col("a")).alias("percent_available_on_netflix"))
 
 
+# Per-title means are summed in whole units of 1e-12, exactly and in any order.
+MEAN_UNITS = 10**12
+
+
 def rating_gap(ratings: DataFrame) -> DataFrame:
-    """|mean of per-title means (amazon) - mean of per-title means (netflix)|."""
-    per_title = ratings.groupBy("source", "title").agg(F.avg("ranking").alias("m"))
-    return per_title.agg(
+    """|mean of per-title means (amazon) - mean of per-title means (netflix)|.
+
+    Titles (null one group) without a rating are skipped. Each title's mean is
+    rounded half up to whole units of 1e-12 in exact decimal arithmetic and the
+    units are summed as decimals, so the result does not depend on how rows are
+    partitioned (a plain average of doubles can differ in the last bits between
+    runs).
+    """
+    per_title = (
+        ratings.groupBy("source", "title")
+        .agg(F.sum("ranking").alias("s"), F.count("ranking").alias("n"))
+        .where(F.col("n") > 0)
+    )
+    scaled = (
+        F.lit(2 * MEAN_UNITS).cast("decimal(38,0)") * F.col("s").cast("decimal(38,0)")
+        + F.col("n").cast("decimal(38,0)")
+    )
+    divisor = (F.lit(2) * F.col("n")).cast("decimal(38,0)")
+    units = ((scaled - F.pmod(scaled, divisor)) / divisor).cast("decimal(38,0)")
+    per_source = per_title.groupBy("source").agg(
+        F.sum(units).alias("units"), F.count(F.lit(1)).alias("titles")
+    )
+    mean = F.col("units").cast("double") / F.lit(float(MEAN_UNITS)) / F.col("titles")
+    return per_source.agg(
         F.abs(
-            F.avg(F.when(F.col("source") == AMAZON, F.col("m")))
-            - F.avg(F.when(F.col("source") == NETFLIX, F.col("m")))
+            F.max(F.when(F.col("source") == AMAZON, mean)) - F.max(F.when(F.col("source") == NETFLIX, mean))
         ).alias("difference")
     )
 
@@ -250,12 +274,17 @@ SELECT CASE WHEN a_cnt = 0 THEN NULL
 FROM c
 """
 
-# Reference SQL: gap between the sources' mean per-title ratings.
+# Reference SQL: gap between the sources' mean per-title ratings (means summed in
+# exact units of 1e-12, as the report does).
 RATING_GAP_SQL = RATINGS_CTE_SQL + """
-, t AS (SELECT source, title, AVG(ranking) AS m FROM ratings GROUP BY source, title)
-SELECT ABS(AVG(m) FILTER (WHERE source = 'amazon') - AVG(m) FILTER (WHERE source = 'netflix'))
+, t AS (SELECT source, title, CAST(SUM(ranking) AS HUGEINT) AS s, CAST(COUNT(ranking) AS HUGEINT) AS n
+        FROM ratings GROUP BY source, title HAVING COUNT(ranking) > 0),
+u AS (SELECT source, 2000000000000 * s + n AS a, 2 * n AS d FROM t),
+m AS (SELECT source, CAST(SUM((a - ((a % d) + d) % d) // d) AS DOUBLE) / 1e12 / COUNT(*) AS mean
+      FROM u GROUP BY source)
+SELECT ABS(MAX(mean) FILTER (WHERE source = 'amazon') - MAX(mean) FILTER (WHERE source = 'netflix'))
        AS difference
-FROM t
+FROM m
 """
 
 # Reference SQL: the release year with the most subscription titles.
