@@ -27,54 +27,67 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null titles each source offers."""
     return reports.catalog_size(ratings(spark, data_dir))
 
 
 def catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of the retailer's distinct titles that the subscription service also has."""
     return reports.catalog_overlap(ratings(spark, data_dir))
 
 
 def rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute gap between the sources' averages of per-title mean ratings."""
     return reports.rating_gap(ratings(spark, data_dir))
 
 
 def top_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release year with the most distinct subscription titles."""
     return reports.top_release_year(ratings(spark, data_dir))
 
 
 def missing_from_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-rated titles the retailer does not carry (SQL NOT IN rules)."""
     return reports.missing_from_amazon(ratings(spark, data_dir))
 
 
 def missing_from_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-rated titles the subscription service does not carry (SQL NOT IN rules)."""
     return reports.missing_from_netflix(ratings(spark, data_dir))
 
 
 def most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles with the most ratings across both sources."""
     return reports.most_reviewed(ratings(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five customers per source who rated the most distinct titles."""
     return reports.top_customers(ratings(spark, data_dir))
 
 
 def latest_count_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles rated on the retailer's latest rating day."""
     return reports.latest_day_title_count(ratings(spark, data_dir), reports.AMAZON)
 
 
 def latest_best_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best retailer titles by rating sum on its latest day (mean at least 4.50)."""
     return reports.latest_day_best_titles(ratings(spark, data_dir), reports.AMAZON)
 
 
 def latest_count_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles rated on the subscription service's latest rating day."""
     return reports.latest_day_title_count(ratings(spark, data_dir), reports.NETFLIX)
 
 
 def latest_best_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best subscription titles by rating sum on its latest day (mean at least 4.50)."""
     return reports.latest_day_best_titles(ratings(spark, data_dir), reports.NETFLIX)
 
 
 def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subscription titles and ratings per release year."""
     return reports.release_year_counts(ratings(spark, data_dir))
 
 
@@ -82,42 +95,52 @@ def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings parsed from the block-structured rating lines."""
     return refine.parse_block_ratings(tables.rating_lines(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed title catalogue (movie id, release year, title)."""
     return refine.type_title_catalog(tables.title_lines(spark, data_dir))
 
 
 def movie_id_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating line with the nearest block header above it in its file."""
     return refine.fill_block_headers(tables.rating_lines(spark, data_dir)).select("file", "line_no", "header")
 
 
 def catalog_full_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed catalogue with titles kept whole across commas."""
     return refine.catalog_full_titles(tables.title_lines(spark, data_dir))
 
 
 def amazon_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US retailer reviews in the common rating shape."""
     return refine.normalize_reviews(tables.reviews(spark, data_dir))
 
 
 def enriched_block_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block ratings with catalogue title and release year, tagged netflix."""
     return gold.enrich_ratings(block_ratings(spark, data_dir), catalog(spark, data_dir))
 
 
 def block_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load audit per rating file: lines, headers, movies, ratings, rejects."""
     return refine.block_file_summary(tables.rating_lines(spark, data_dir))
 
 
 def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movie ids listed on more than one line."""
     return refine.catalog_duplicate_ids(catalog(spark, data_dir))
 
 
 def catalog_unrated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movies without any parsed rating."""
     return refine.catalog_unrated_titles(block_ratings(spark, data_dir), catalog(spark, data_dir))
 
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block movie ids without a catalogue entry, with their rating counts."""
     return refine.unmatched_ratings(block_ratings(spark, data_dir), catalog(spark, data_dir))
 
 
@@ -125,90 +148,112 @@ def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and title: volume, rated rows, mean, raters, first and last day."""
     return analysis.title_rating_summary(ratings(spark, data_dir))
 
 
 def daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and mean rating per source and day."""
     return analysis.daily_rating_counts(ratings(spark, data_dir))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, mean and active customers per source, with the previous month's volume."""
     return analysis.monthly_rating_trend(ratings(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per rating value and source, with their share of the source."""
     return analysis.rating_histogram(ratings(spark, data_dir))
 
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles on both platforms with each side's volume and mean."""
     return analysis.shared_titles(ratings(spark, data_dir))
 
 
 def cross_platform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids active on both platforms, with their activity on each."""
     return analysis.cross_platform_customers(ratings(spark, data_dir))
 
 
 def top_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three most-rated titles per source and rating year."""
     return analysis.top_titles_per_year(ratings(spark, data_dir))
 
 
 def best_titles_min_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best mean-rated titles per source among titles with at least 50 ratings."""
     return analysis.best_titles_min_votes(ratings(spark, data_dir))
 
 
 def weekly_title_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly subscription ratings per title with a trailing four-week total."""
     return analysis.weekly_title_trend(ratings(spark, data_dir))
 
 
 def daily_best_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source and day, the ten best titles by rating sum."""
     return analysis.daily_best_titles(ratings(spark, data_dir))
 
 
 def missing_from_amazon_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-rated titles the retailer lacks, null titles ignored."""
     return analysis.missing_known_titles(ratings(spark, data_dir), reports.AMAZON)
 
 
 def missing_from_netflix_known_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-rated titles the subscription service lacks, null titles ignored."""
     return analysis.missing_known_titles(ratings(spark, data_dir), reports.NETFLIX)
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer ids across both sources."""
     return gold.customer_dimension(ratings(spark, data_dir))
 
 
 def movie_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (movie id, title) pairs of the ratings."""
     return gold.movie_dimension(ratings(spark, data_dir))
 
 
 def customer_dimension_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per source with their volume and first and last day."""
     return analysis.customer_dimension_by_source(ratings(spark, data_dir))
 
 
 def movie_dimension_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per source and movie id with its most used title."""
     return analysis.movie_dimension_keyed(ratings(spark, data_dir))
 
 
 def normalized_catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue overlap after folding case, white space and Unicode form."""
     return analysis.normalized_catalog_overlap(ratings(spark, data_dir))
 
 
 def latest_day_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's latest rating day with its volume and distinct titles."""
     return analysis.latest_day_per_source(ratings(spark, data_dir))
 
 
 def product_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retailer products under several titles and titles under several products."""
     return analysis.product_title_variants(tables.reviews(spark, data_dir))
 
 
 def dedupe_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct review rows with their number of copies."""
     return analysis.dedupe_review_rows(tables.reviews(spark, data_dir))
 
 
 def rejected_block_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating lines that neither open a block nor yield a rating, with a reason."""
     return refine.rejected_block_lines(tables.rating_lines(spark, data_dir))
 
 
 def flagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows dropped or left with null fields by normalising, with a reason."""
     return refine.flag_reviews(tables.reviews(spark, data_dir))
 
 
@@ -303,32 +348,40 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per source and title."""
     return estimates.approx_distinct_customers_per_title(ratings(spark, data_dir))
 
 
 def approx_distinct_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct customers and titles per source."""
     return estimates.approx_distinct_per_source(ratings(spark, data_dir))
 
 
 def approx_title_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of ratings per title, per source."""
     return estimates.approx_title_count_quantiles(ratings(spark, data_dir))
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles holding at least one percent of all ratings, found in one pass."""
     return estimates.approx_top_titles(ratings(spark, data_dir))
 
 
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one percent Bernoulli sample of ratings, stratified by source."""
     return estimates.sample_ratings(ratings(spark, data_dir))
 
 
 def title_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of movie ids of both sources that share a folded title."""
     return identity.title_identity_clusters(ratings(spark, data_dir))
 
 
 def rating_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias-model and per-title-mean errors on each source's last 90 days."""
     return model.rating_model_rmse(ratings(spark, data_dir))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rating lines and flagged reviews per input and reason."""
     return refine.quarantine_summary(tables.rating_lines(spark, data_dir), tables.reviews(spark, data_dir))
