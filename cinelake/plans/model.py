@@ -30,7 +30,7 @@ CUSTOMER_SHRINKS = (None, 5.0, 25.0, 100.0)
 def split_by_recency(ratings: DataFrame, holdout_days: int = 90, flag: str = "is_test") -> DataFrame:
     """Rows with ``flag``: dated within the source's last ``holdout_days`` days."""
     latest = ratings.groupBy("source").agg(F.max("date").alias("_latest"))
-    # One row per source.
+    # One row per source; ratings carry two sources by construction.
     return ratings.join(F.broadcast(latest), "source").withColumn(
         flag, F.col("date") >= F.date_sub("_latest", holdout_days - 1)
     ).drop("_latest")
@@ -45,6 +45,7 @@ def _eligible(ratings: DataFrame) -> DataFrame:
 
 def _fit(train: DataFrame, title_shrinks: Sequence[float]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Source means, per-title biases and per-customer residual sums for each title shrink."""
+    # One row per source; ratings carry two sources by construction.
     mu = train.groupBy("source").agg(F.avg("r").alias("mu"))
     with_mu = train.join(F.broadcast(mu), "source")
     titles = with_mu.groupBy("source", "title").agg(
