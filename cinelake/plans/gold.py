@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import whole_number
-from cinelake.operators.joins import bounded_broadcast
+from cinelake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cinelake.plans.refine import (
     SILVER_CTE_SQL,
     normalize_reviews,
@@ -16,7 +16,8 @@ from cinelake.plans.refine import (
 from cinelake.schemas import RATINGS_COLUMNS
 
 
-def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame,
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Attach catalogue title and release year to block ratings; tag 'netflix'.
 
     The join matches the block movie id read as an integer ('003' matches 3) and
@@ -29,7 +30,9 @@ def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("movie_id").alias("_catalog_id"), "title", "year"
     )
     keyed = block_ratings.withColumn("_movie_int", whole_number("movie_id"))
-    joined = keyed.join(bounded_broadcast(titles), F.col("_movie_int") == F.col("_catalog_id"), "left")
+    joined = keyed.join(
+        bounded_broadcast(titles, broadcast_rows), F.col("_movie_int") == F.col("_catalog_id"), "left"
+    )
     return joined.select(
         "customer_id", "movie_id", "ranking", "date", "title", "year", F.lit("netflix").alias("source")
     )

@@ -104,3 +104,16 @@ def test_every_line_lands_once(spark):
     assert len(kinds) == sum(len(v) for v in RATING_FILES.values())
     reasons = sorted(r["reason"] for r in refine.rejected_block_lines(line_table(spark, RATING_FILES)).collect())
     assert reasons == ["bad_date", "bad_rating", "blank", "missing_field", "no_header"]
+
+
+def test_catalogue_join_same_without_broadcast(spark):
+    from collections import Counter
+
+    from tests.conftest import explain_text
+
+    block = refine.parse_block_ratings(line_table(spark, RATING_FILES))
+    catalog = refine.type_title_catalog(line_table(spark, TITLE_FILES))
+    small = gold.enrich_ratings(block, catalog)
+    large = gold.enrich_ratings(block, catalog, broadcast_rows=2)
+    assert "BroadcastHashJoin" in explain_text(small)
+    assert Counter(tuple(r) for r in large.collect()) == Counter(tuple(r) for r in small.collect())
