@@ -24,14 +24,30 @@ from cinelake.plans.reports import (
 
 
 def title_rating_summary(ratings: DataFrame) -> DataFrame:
-    """Per (source, title): volume, rated rows, mean, distinct raters, first/last day."""
-    return ratings.where(F.col("title").isNotNull()).groupBy("source", "title").agg(
-        F.count(F.lit(1)).alias("rating_count"),
-        F.count("ranking").alias("rated_count"),
-        F.avg("ranking").alias("mean_ranking"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    """Per (source, title): volume, rated rows, mean, distinct raters, first/last day.
+
+    Rows are first combined per (source, title, customer), which spreads a hot title
+    over its customers; the distinct-rater count is then the number of those
+    groups, so no row is duplicated to mix distinct and plain aggregates.
+    """
+    per_customer = (
+        ratings.where(F.col("title").isNotNull())
+        .groupBy("source", "title", "customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("ranking").alias("rated"),
+            F.sum("ranking").alias("total"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    return per_customer.groupBy("source", "title").agg(
+        F.sum("n").alias("rating_count"),
+        F.sum("rated").alias("rated_count"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_ranking"),
+        F.count("customer_id").alias("customer_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
@@ -44,15 +60,15 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
 
 def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
     """Per source and calendar month: volume, mean, active customers, previous volume."""
-    monthly = (
+    per_customer = (
         ratings.where(F.col("date").isNotNull())
-        .withColumn("month", F.trunc("date", "month"))
-        .groupBy("source", "month")
-        .agg(
-            F.count(F.lit(1)).alias("rating_count"),
-            F.avg("ranking").alias("mean_ranking"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
+        .groupBy("source", F.trunc("date", "month").alias("month"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("ranking").alias("rated"), F.sum("ranking").alias("total"))
+    )
+    monthly = per_customer.groupBy("source", "month").agg(
+        F.sum("n").alias("rating_count"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_ranking"),
+        F.count("customer_id").alias("customer_count"),
     )
     w = Window.partitionBy("source").orderBy("month")
     return monthly.withColumn("prev_count", F.lag("rating_count").over(w))
@@ -79,12 +95,24 @@ def shared_titles(ratings: DataFrame) -> DataFrame:
 
 
 def cross_platform_customers(ratings: DataFrame) -> DataFrame:
-    """Customer ids (exact text) with rows on both platforms and their activity."""
-    per_customer = ratings.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_if(F.col("source") == AMAZON).alias("amazon_count"),
-        F.count_if(F.col("source") == NETFLIX).alias("netflix_count"),
-        F.count_distinct(F.when(F.col("source") == AMAZON, F.col("title"))).alias("amazon_titles"),
-        F.count_distinct(F.when(F.col("source") == NETFLIX, F.col("title"))).alias("netflix_titles"),
+    """Customer ids (exact text) with rows on both platforms and their activity.
+
+    Rows are combined per (customer, title) first, so each distinct title is one
+    row and the per-platform title counts need no duplicated rows.
+    """
+    per_title = (
+        ratings.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "title")
+        .agg(
+            F.count_if(F.col("source") == AMAZON).alias("a"),
+            F.count_if(F.col("source") == NETFLIX).alias("n"),
+        )
+    )
+    per_customer = per_title.groupBy("customer_id").agg(
+        F.sum("a").alias("amazon_count"),
+        F.sum("n").alias("netflix_count"),
+        F.count_if((F.col("a") > 0) & F.col("title").isNotNull()).alias("amazon_titles"),
+        F.count_if((F.col("n") > 0) & F.col("title").isNotNull()).alias("netflix_titles"),
     )
     return per_customer.where((F.col("amazon_count") > 0) & (F.col("netflix_count") > 0))
 
