@@ -218,10 +218,13 @@ def normalized_catalog_overlap(ratings: DataFrame) -> DataFrame:
 
 def latest_day_per_source(ratings: DataFrame) -> DataFrame:
     """Each source's latest rating day, its rows and distinct titles, in one pass."""
-    per_day = (
+    per_title = (
         ratings.where(F.col("date").isNotNull())
-        .groupBy("source", "date")
-        .agg(F.count(F.lit(1)).alias("rating_count"), F.count_distinct("title").alias("title_count"))
+        .groupBy("source", "date", "title")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_day = per_title.groupBy("source", "date").agg(
+        F.sum("n").alias("rating_count"), F.count("title").alias("title_count")
     )
     latest = per_day.groupBy("source").agg(
         F.max_by(F.struct("date", "rating_count", "title_count"), "date").alias("d")

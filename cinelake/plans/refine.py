@@ -110,12 +110,22 @@ def block_file_summary(lines: DataFrame) -> DataFrame:
     """
     classified = classify_block_lines(lines)
     header = is_header("value")
-    return classified.groupBy("file").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(header).alias("header_count"),
-        F.count_distinct(F.when(header, movie_id_of_header("value"))).alias("movie_count"),
-        F.count_if(F.col("kind") == "rating").alias("rating_count"),
-        F.count_if(F.col("kind") == "rejected").alias("rejected_count"),
+    # One row per (file, header movie id or null) first, so the distinct movie count
+    # is a plain count of the second level.
+    per_movie = classified.groupBy(
+        "file", F.when(header, movie_id_of_header("value")).alias("header_movie")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(header).alias("headers"),
+        F.count_if(F.col("kind") == "rating").alias("ratings"),
+        F.count_if(F.col("kind") == "rejected").alias("rejected"),
+    )
+    return per_movie.groupBy("file").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("headers").alias("header_count"),
+        F.count("header_movie").alias("movie_count"),
+        F.sum("ratings").alias("rating_count"),
+        F.sum("rejected").alias("rejected_count"),
     )
 
 

@@ -105,10 +105,13 @@ def rating_gap(ratings: DataFrame) -> DataFrame:
 
 def release_year_counts(ratings: DataFrame) -> DataFrame:
     """Distinct subscription titles and ratings per release year (null a group)."""
-    return (
+    per_title = (
         ratings.where(F.col("source") == NETFLIX)
-        .groupBy("year")
-        .agg(F.count_distinct("title").alias("film_count"), F.count(F.lit(1)).alias("rating_count"))
+        .groupBy("year", "title")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_title.groupBy("year").agg(
+        F.count("title").alias("film_count"), F.sum("n").alias("rating_count")
     )
 
 
