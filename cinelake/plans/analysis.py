@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import fold_title
+from cinelake.functions.text import fold_title, identity_name
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
 from cinelake.plans.reports import (
@@ -94,6 +94,32 @@ def shared_titles(ratings: DataFrame) -> DataFrame:
     )
 
 
+def shared_titles_folded(ratings: DataFrame) -> DataFrame:
+    """Titles on both platforms after folding case, spacing, Unicode form and one
+    trailing edition group, with each side's volume, mean, distinct raw titles and
+    the mean gap. Exact-text matching misses such pairs ('Alpha' and 'alpha (DVD)')."""
+    folded = ratings.where(F.col("title").isNotNull()).withColumn("name", identity_name(F.col("title")))
+    per_title = folded.groupBy("name", "title").agg(
+        F.count_if(F.col("source") == AMAZON).alias("a"),
+        F.count_if(F.col("source") == NETFLIX).alias("n"),
+        F.sum(F.when(F.col("source") == AMAZON, F.col("ranking"))).alias("a_total"),
+        F.count(F.when(F.col("source") == AMAZON, F.col("ranking"))).alias("a_rated"),
+        F.sum(F.when(F.col("source") == NETFLIX, F.col("ranking"))).alias("n_total"),
+        F.count(F.when(F.col("source") == NETFLIX, F.col("ranking"))).alias("n_rated"),
+    )
+    per_name = per_title.groupBy("name").agg(
+        F.sum("a").alias("amazon_count"),
+        F.sum("n").alias("netflix_count"),
+        F.try_divide(F.sum("a_total"), F.sum("a_rated")).alias("amazon_mean"),
+        F.try_divide(F.sum("n_total"), F.sum("n_rated")).alias("netflix_mean"),
+        F.count_if(F.col("a") > 0).alias("amazon_titles"),
+        F.count_if(F.col("n") > 0).alias("netflix_titles"),
+    )
+    return per_name.where((F.col("amazon_count") > 0) & (F.col("netflix_count") > 0)).withColumn(
+        "gap", F.col("amazon_mean") - F.col("netflix_mean")
+    )
+
+
 def cross_platform_customers(ratings: DataFrame) -> DataFrame:
     """Customer ids (exact text) with rows on both platforms and their activity.
 
@@ -424,3 +450,20 @@ SELECT marketplace, customer_id, review_id, product_id, product_parent, product_
        review_headline, review_body, review_date, COUNT(*) AS copies
 FROM reviews GROUP BY ALL
 """
+
+# Reference SQL: titles on both platforms after folding, with each side's figures.
+SHARED_TITLES_FOLDED_SQL = RATINGS_CTE_SQL + """
+, f AS (SELECT source, ranking, title,
+               regexp_replace(lower(trim(regexp_replace(nfc_normalize(title), '\\s+', ' ', 'g'))),
+                              ' (\\([^()]*\\)|\\[[^\\[\\]]*\\])$', '') AS name
+        FROM ratings WHERE title IS NOT NULL),
+t AS (SELECT name,
+             COUNT(*) FILTER (WHERE source = 'amazon') AS amazon_count,
+             COUNT(*) FILTER (WHERE source = 'netflix') AS netflix_count,
+             AVG(ranking) FILTER (WHERE source = 'amazon') AS amazon_mean,
+             AVG(ranking) FILTER (WHERE source = 'netflix') AS netflix_mean,
+             COUNT(DISTINCT title) FILTER (WHERE source = 'amazon') AS amazon_titles,
+             COUNT(DISTINCT title) FILTER (WHERE source = 'netflix') AS netflix_titles
+      FROM f GROUP BY name)
+SELECT *, amazon_mean - netflix_mean AS gap FROM t WHERE amazon_count > 0 AND netflix_count > 0
+"""

@@ -172,6 +172,11 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.shared_titles(ratings(spark, data_dir))
 
 
+def shared_titles_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles on both platforms after folding case, spacing, Unicode form and editions."""
+    return analysis.shared_titles_folded(ratings(spark, data_dir))
+
+
 def cross_platform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids active on both platforms, with their activity on each."""
     return analysis.cross_platform_customers(ratings(spark, data_dir))

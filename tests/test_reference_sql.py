@@ -62,6 +62,7 @@ CASES = {
     "registered_ratings": (runs.register_gold_tables, gold.UNIFY_RATINGS_SQL),
     "zone_table": (runs.write_zone_table, refine.NORMALIZE_REVIEWS_SQL),
     "quarantine_summary": (runs.quarantine_summary, refine.QUARANTINE_SUMMARY_SQL),
+    "shared_titles_folded": (runs.shared_titles_folded, analysis.SHARED_TITLES_FOLDED_SQL),
 }
 
 # The rows with nulls, repeated rows and repeated keys exercise the parsing rules.
@@ -69,7 +70,7 @@ ODD_CASES = [
     "ratings", "fill", "block_ratings", "catalog", "amazon", "rejected_lines", "flagged_reviews",
     "file_summary", "duplicate_ids", "unrated", "unmatched", "catalog_overlap", "missing_from_amazon",
     "top_customers", "latest_best_amazon", "movies_keyed", "normalized_overlap", "dedupe_reviews",
-    "quarantine_summary",
+    "quarantine_summary", "shared_titles_folded",
 ]
 
 
