@@ -22,9 +22,12 @@ def _nfc(titles: pd.Series) -> pd.Series:
 
 
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC form of a string column; ASCII-only values skip the Python step."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[\x00-\x7F]*\z"), c).otherwise(_nfc(c))
+    """Unicode NFC form of a string column.
+
+    This runs in Python workers (Arrow batches), so callers apply it to distinct
+    titles after grouping, never to every rating row.
+    """
+    return _nfc(F.col(c) if isinstance(c, str) else c)
 
 
 def fold_title(c: Column | str) -> Column:

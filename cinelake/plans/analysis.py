@@ -98,8 +98,8 @@ def shared_titles_folded(ratings: DataFrame) -> DataFrame:
     """Titles on both platforms after folding case, spacing, Unicode form and one
     trailing edition group, with each side's volume, mean, distinct raw titles and
     the mean gap. Exact-text matching misses such pairs ('Alpha' and 'alpha (DVD)')."""
-    folded = ratings.where(F.col("title").isNotNull()).withColumn("name", identity_name(F.col("title")))
-    per_title = folded.groupBy("name", "title").agg(
+    # Titles are folded after grouping, so the Python step sees each title once.
+    per_title = ratings.where(F.col("title").isNotNull()).groupBy("title").agg(
         F.count_if(F.col("source") == AMAZON).alias("a"),
         F.count_if(F.col("source") == NETFLIX).alias("n"),
         F.sum(F.when(F.col("source") == AMAZON, F.col("ranking"))).alias("a_total"),
@@ -107,7 +107,7 @@ def shared_titles_folded(ratings: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("source") == NETFLIX, F.col("ranking"))).alias("n_total"),
         F.count(F.when(F.col("source") == NETFLIX, F.col("ranking"))).alias("n_rated"),
     )
-    per_name = per_title.groupBy("name").agg(
+    per_name = per_title.groupBy(identity_name(F.col("title")).alias("name")).agg(
         F.sum("a").alias("amazon_count"),
         F.sum("n").alias("netflix_count"),
         F.try_divide(F.sum("a_total"), F.sum("a_rated")).alias("amazon_mean"),
@@ -230,11 +230,15 @@ def movie_dimension_keyed(ratings: DataFrame) -> DataFrame:
 
 def normalized_catalog_overlap(ratings: DataFrame) -> DataFrame:
     """As the catalogue overlap report, on titles folded for case, spacing and Unicode form."""
-    folded = ratings.select("source", fold_title(F.col("title")).alias("name"))
-    per_name = folded.groupBy("name").agg(
+    # Titles are folded after grouping, so the Python step sees each title once.
+    per_title = ratings.groupBy("title").agg(
         F.bool_or(F.col("source") == AMAZON).alias("in_amazon"),
         F.bool_or(F.col("source") == NETFLIX).alias("in_netflix"),
     )
+    per_name = per_title.groupBy(fold_title(F.col("title")).alias("name")).agg(
+        F.bool_or("in_amazon").alias("in_amazon"),
+        F.bool_or("in_netflix").alias("in_netflix"),
+    )
     counts = per_name.agg(
         F.count_if(F.col("in_amazon")).alias("a"),
         F.count_if(F.col("in_amazon") & F.col("in_netflix") & F.col("name").isNotNull()).alias("s"),

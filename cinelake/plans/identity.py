@@ -20,8 +20,12 @@ def title_identity_clusters(ratings: DataFrame) -> DataFrame:
         "node", F.concat_ws(":", "source", "movie_id")
     )
     nodes = with_node.select("node", "source", "movie_id").distinct()
-    names = with_node.where(F.col("title").isNotNull()).select(
-        "node", identity_name(F.col("title")).alias("name")
+    # Distinct (node, title) pairs first: the folding runs once per pair, not per rating.
+    names = (
+        with_node.where(F.col("title").isNotNull())
+        .select("node", "title")
+        .distinct()
+        .select("node", identity_name(F.col("title")).alias("name"))
     )
     components = connected_components(nodes.select("node"), names, item="node", key="name")
     return nodes.join(components, "node").select(
