@@ -48,15 +48,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     When the session names none, as in local tests, a fresh local folder is set.
+    Sessions without a SparkContext (Spark Connect) use the setting alone.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="cinelake-checkpoints-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+        if context is None:
+            spark.conf.set("spark.checkpoint.dir", configured)
+    if context is None:
+        return configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
