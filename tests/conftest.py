@@ -38,6 +38,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
 def line_table(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
     """A rating_lines / title_lines table from {file name: lines}."""
     rows = [(name, i + 1, value) for name, lines in files.items() for i, value in enumerate(lines)]

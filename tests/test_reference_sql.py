@@ -81,9 +81,9 @@ def test_small_scale(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_odd_rows(spark, data_root, name):
+def test_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
-    assert_matches(fn(spark, f"{data_root}/odd"), sql, f"{data_root}/odd")
+    assert_matches(fn(spark, odd_dir), sql, odd_dir)
 
 
 def test_reference_sql_of_readers_is_identity(data_root):

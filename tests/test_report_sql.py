@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -30,7 +31,9 @@ DATAFRAME_REPORTS = {
 @pytest.fixture(scope="module")
 def gold(spark, data_root):
     root = tempfile.mkdtemp(prefix="lake-")
-    publish.publish_gold_tables(runs.ratings(spark, f"{data_root}/odd"), root)
+    odd = os.path.join(data_root, "odd")
+    source = odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.01")
+    publish.publish_gold_tables(runs.ratings(spark, source), root)
     publish.register_gold_tables(spark, "report_sql_test", root, f"{root}/_databases/report_sql_test")
     return zones.load_table(spark, root, "gold", "ratings")
 
