@@ -1,7 +1,7 @@
 """Command line: ``python -m cinelake <command> ...`` (or the same through spark-submit).
 
-  full-refresh RAW LAKE          raw folders -> silver and gold tables, replacing them
-  incremental-refresh RAW LAKE   load only newly arrived raw files into gold
+  full-refresh RAW LAKE [--database DB]         raw folders -> silver and gold tables
+  incremental-refresh RAW LAKE [--database DB]  load only newly arrived raw files into gold
   register DATABASE LAKE         make the gold tables queryable by name
   run JOB DATA_DIR [OUT]         run a job of cinelake.runs over landing tables and
                                  show it, or write it as Parquet to OUT
@@ -24,9 +24,11 @@ def main(argv: list[str] | None = None) -> None:
     full = commands.add_parser("full-refresh")
     full.add_argument("raw")
     full.add_argument("lake")
+    full.add_argument("--database", help="register or refresh the gold tables in this database")
     inc = commands.add_parser("incremental-refresh")
     inc.add_argument("raw")
     inc.add_argument("lake")
+    inc.add_argument("--database", help="register or refresh the gold tables in this database")
     reg = commands.add_parser("register")
     reg.add_argument("database")
     reg.add_argument("lake")
@@ -38,10 +40,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configure(SparkSession.builder.appName(f"cinelake-{args.command}").getOrCreate())
     if args.command == "full-refresh":
-        rows = publish.full_refresh(spark, args.raw, args.lake).count()
+        rows = publish.full_refresh(spark, args.raw, args.lake, args.database).count()
         print(f"gold ratings: {rows} rows")
     elif args.command == "incremental-refresh":
-        rows = incremental.incremental_refresh(spark, args.raw, args.lake).count()
+        rows = incremental.incremental_refresh(spark, args.raw, args.lake, args.database).count()
         print(f"gold ratings: {rows} rows")
     elif args.command == "register":
         publish.register_gold_tables(spark, args.database, args.lake)

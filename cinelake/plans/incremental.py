@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.plans import gold, refine
-from cinelake.plans.publish import GOLD, RATING_FILES, REVIEW_FOLDER, SILVER, TITLE_FILES
+from cinelake.plans.publish import (
+    GOLD,
+    RATING_FILES,
+    REVIEW_FOLDER,
+    SILVER,
+    TITLE_FILES,
+    register_gold_tables,
+)
 from cinelake.schemas import BLOCK_RATING_SCHEMA, RATINGS_COLUMNS, RATINGS_SCHEMA
 from cinelake.sources import landing, zones
 
@@ -70,10 +77,15 @@ def _write_manifest(spark: SparkSession, lake: str, load_id: str, rows: list[tup
     zones.save_table(entry.coalesce(1), lake, META, f"{MANIFEST}/load_id={load_id}")
 
 
-def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str,
+                        database: str | None = None) -> DataFrame:
     """Load new raw files into gold and return the committed gold ratings.
 
     Also rebuilds the gold ``customer`` and ``movies`` dimensions over all loads.
+    With ``database`` the gold tables are registered (or refreshed) by name; the
+    ratings table is partitioned by load, so its partitions are recovered. Readers
+    by name see every load folder, committed or not: use the returned ratings (or
+    :func:`committed_ratings`) where a stop may have left a load half-written.
     """
     raw = raw_root.rstrip("/")
     manifest = _manifest(spark, lake_root)
@@ -118,6 +130,8 @@ def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> D
     ratings = committed_ratings(spark, lake_root, committed)
     zones.save_table(gold.customer_dimension(ratings), lake_root, GOLD, "customer")
     zones.save_table(gold.movie_dimension(ratings), lake_root, GOLD, "movies")
+    if database:
+        register_gold_tables(spark, database, lake_root, partitioned={"ratings": True})
     return ratings
 
 

@@ -82,16 +82,20 @@ def read_raw(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame,
     return block_ratings, catalog, refine.normalize_reviews(reviews)
 
 
-def full_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, raw_root: str, lake_root: str,
+                 database: str | None = None) -> DataFrame:
     """Raw folders to three silver and three gold tables; returns gold ratings read back.
 
     ``raw_root`` holds ``netflix/combined_data_*.txt``, ``netflix/movie_titles*.csv``
     and the ``amazon/`` review exports; tables go to
-    ``<lake_root>/<zone>/tables/<name>``.
+    ``<lake_root>/<zone>/tables/<name>``. With ``database`` the gold tables are
+    registered (or refreshed) by name after the load.
     """
     block_ratings, catalog, amazon = read_raw(spark, raw_root)
     publish_silver_tables(block_ratings, catalog, amazon, lake_root)
     publish_gold_tables(gold_from_silver(spark, lake_root), lake_root)
+    if database:
+        register_gold_tables(spark, database, lake_root)
     return zones.load_table(spark, lake_root, GOLD, "ratings")
 
 
@@ -105,10 +109,13 @@ def write_partitioned_ratings(ratings: DataFrame, root: str) -> DataFrame:
 
 
 def register_gold_tables(spark: SparkSession, database: str, root: str,
-                         database_location: str | None = None) -> DataFrame:
+                         database_location: str | None = None,
+                         partitioned: dict[str, bool] | None = None) -> DataFrame:
     """Make gold ratings, customer and movies queryable by name; returns the ratings."""
     locations = {name: zones.table_path(root, GOLD, name) for name in GOLD_TABLES}
-    catalog_source.register_tables(spark, database, locations, database_location=database_location)
+    catalog_source.register_tables(
+        spark, database, locations, partitioned=partitioned, database_location=database_location
+    )
     return spark.table(f"`{database}`.`ratings`")
 
 

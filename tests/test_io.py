@@ -147,3 +147,12 @@ def test_catalogue_in_another_encoding(spark):
         out.write("12,1990,Über River\n")
     got = landing.read_title_csv(spark, folder, encoding="ISO-8859-1").first()
     assert tuple(got) == ("12", "1990", "Über River")
+
+
+def test_refresh_registers_tables(spark, raw_root):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    publish.full_refresh(spark, raw_root, lake, database="refresh_reg")
+    assert bag(spark.table("refresh_reg.ratings")) == Counter(EXPECTED_RATINGS)
+    inc_lake = tempfile.mkdtemp(prefix="lake-")
+    incremental.incremental_refresh(spark, raw_root, inc_lake, database="refresh_inc")
+    assert spark.table("refresh_inc.ratings").count() == len(EXPECTED_RATINGS)
