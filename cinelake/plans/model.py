@@ -11,7 +11,7 @@ without customer bias reproduces the baseline, so the choice can fall back to it
 
 Every statistic is a grouped aggregation joined back by key; all candidate
 pseudo-counts are evaluated together in one pass, and only the per-source
-validation errors (a few numbers) reach the driver.
+validation errors (a few numbers) reach the Spark driver.
 """
 
 from __future__ import annotations

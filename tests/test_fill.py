@@ -65,8 +65,8 @@ def test_text_reader_is_split_invariant(spark):
     for name, lines in files.items():
         _write(folder, name, lines)
     expected = {(n, i + 1): v for n, lines in files.items() for i, v in enumerate(lines)}
-    reference = refine.parse_block_ratings(line_table(spark, files))
-    want = sorted(tuple(r) for r in reference.collect())
+    sequential = refine.parse_block_ratings(line_table(spark, files))
+    want = sorted(tuple(r) for r in sequential.collect())
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         for split_bytes in ("1k", "7k", "128m"):
