@@ -156,3 +156,16 @@ def test_refresh_registers_tables(spark, raw_root):
     inc_lake = tempfile.mkdtemp(prefix="lake-")
     incremental.incremental_refresh(spark, raw_root, inc_lake, database="refresh_inc")
     assert spark.table("refresh_inc.ratings").count() == len(EXPECTED_RATINGS)
+
+
+def test_registration_follows_a_new_location(spark):
+    df = gold.build_ratings(line_table(spark, RATING_FILES), line_table(spark, TITLE_FILES),
+                            review_table(spark, REVIEWS))
+    first, second = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="lake-")
+    publish.publish_gold_tables(df, first)
+    publish.publish_gold_tables(df.where("source = 'amazon'"), second)
+    location = f"{first}/_databases/moving"
+    publish.register_gold_tables(spark, "moving_test", first, location)
+    assert spark.table("moving_test.ratings").count() == 12
+    publish.register_gold_tables(spark, "moving_test", second, location)
+    assert spark.table("moving_test.ratings").count() == 6
