@@ -8,9 +8,10 @@ scan instead:
 1. Rows are cut into chunks: ``chunk`` if given, else ``order div chunk_rows``.
    Within each (group, chunk) a window fills locally. A chunk holds at most
    ``chunk_rows`` rows, so no task grows with a hot group.
-2. Each chunk is reduced to its last non-null value (partial aggregation, one row per
-   chunk; only rows holding a value feed the value aggregation). On that small table a second window carries the last value of the
-   *earlier* chunks of the same group.
+2. Each chunk is reduced to its last non-null value (partial aggregation, one row
+   per chunk; only rows holding a value feed the value aggregation). On that small
+   table a second window carries the last value of the *earlier* chunks of the same
+   group; it holds one row per chunk, 1/65,536 of the rows by default.
 3. The carry joins back on (group, chunk) and fills what the local pass left null.
 
 The result is exact and does not depend on how rows are split across partitions.
