@@ -29,3 +29,26 @@ def test_generic_reader_and_persist(spark):
     df = persisted(landing.read_path(spark, folder, fmt="csv", sep=";", header=True))
     assert [tuple(r) for r in df.collect()] == [("1", "2")]
     df.unpersist()
+
+
+def test_top_k_limits_before_the_shuffle(spark, data_root):
+    plan = explain_text(runs.top_customers(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_summary_does_not_expand_rows(spark, data_root):
+    for job in (runs.title_rating_summary, runs.monthly_rating_trend, runs.cross_platform_customers,
+                runs.block_file_summary, runs.latest_day_per_source):
+        assert "Expand" not in explain_text(job(spark, f"{data_root}/sf0.001"))
+
+
+def test_raw_text_parse_shuffles_lines_once(spark):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    with open(f"{folder}/combined_data_1.txt", "w", encoding="utf-8") as out:
+        out.write("1:\n5,3,2005-01-01\n")
+    parsed = landing.parse_raw_block_lines(landing.read_block_lines(spark, f"{folder}/*"))
+    plan = explain_text(parsed)
+    # The fill's window runs on the split partitioning; the line-numbering window is
+    # pruned because parsing does not need line numbers, so lines shuffle once.
+    assert "last(_own_header" in plan
+    assert "row_number" not in plan
