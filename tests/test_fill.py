@@ -85,3 +85,28 @@ def test_fill_plan_has_no_single_partition_exchange(spark):
     plan = explain_text(refine.parse_block_ratings(lines))
     assert "SinglePartition" not in plan
     assert "hashpartitioning(file" in plan
+
+
+def test_fill_matches_single_window_on_many_chunks(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # One large file and one small one; values appear at a sparse, skewed pattern.
+    rows = spark.range(1, 200_001).select(
+        F.lit("big.txt").alias("g"),
+        F.col("id").alias("i"),
+        F.when((F.col("id") % 997 == 0) | (F.col("id") < 3), F.col("id").cast("string")).alias("v"),
+    ).unionByName(
+        spark.range(1, 50).select(
+            F.lit("small.txt").alias("g"), F.col("id").alias("i"), F.lit(None).cast("string").alias("v")
+        )
+    )
+    filled = fill_down(rows, "v", by=["g"], order="i", output="f", chunk_rows=1000)
+    whole = rows.withColumn(
+        "f", F.last("v", ignorenulls=True).over(
+            Window.partitionBy("g").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+        )
+    )
+    diff = filled.select("g", "i", "f").exceptAll(whole.select("g", "i", "f"))
+    assert diff.count() == 0
+    assert filled.count() == whole.count()
