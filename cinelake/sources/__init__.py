@@ -1 +1,24 @@
-"""Readers and writers: raw landing tables and folders, zone tables, the catalog."""
+"""Readers and writers: landing tables, raw folders, zone tables and the catalog."""
+
+from cinelake.sources.landing import (
+    parse_raw_block_lines,
+    read_block_lines,
+    read_block_text,
+    read_path,
+    read_review_tsv,
+    read_title_csv,
+)
+from cinelake.sources.zones import load_table, save_table, table_path, write_and_read
+
+__all__ = [
+    "load_table",
+    "parse_raw_block_lines",
+    "read_block_lines",
+    "read_block_text",
+    "read_path",
+    "read_review_tsv",
+    "read_title_csv",
+    "save_table",
+    "table_path",
+    "write_and_read",
+]
