@@ -14,6 +14,12 @@ scan instead:
    group; it holds one row per chunk, 1/65,536 of the rows by default.
 3. The carry joins back on (group, chunk) and fills what the local pass left null.
 
+The carry itself is computed in two levels as well: chunks are grouped into
+super-chunks (``chunk_rows`` chunks, or ``chunk_span`` bytes of split offsets), a
+window carries within each super-chunk, and a table of one row per super-chunk
+carries across them. So even a file holding a large share of all rows never puts
+more than a bounded number of rows into one window task.
+
 The result is exact and does not depend on how rows are split across partitions.
 """
 
@@ -25,6 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 1 << 16
+# For chunks named by byte offsets of input splits: 64 GiB of a file per carry group.
+DEFAULT_CHUNK_SPAN = 1 << 36
 
 
 def fill_down(
@@ -35,6 +43,7 @@ def fill_down(
     output: str,
     chunk: str | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_span: int = DEFAULT_CHUNK_SPAN,
 ) -> DataFrame:
     """Add ``output``: the last non-null ``value`` at or before each row.
 
@@ -44,6 +53,7 @@ def fill_down(
     contiguous runs of ``order`` within a group and increases with it (for example
     the byte offset of an input split); otherwise chunks of ``chunk_rows``
     consecutive ``order`` values are used and ``order`` must be integral.
+    ``chunk_span`` is the range of ``chunk`` values that one carry group covers.
     """
     by = list(by)
     chunk_col = chunk or "_fill_chunk"
@@ -67,11 +77,33 @@ def fill_down(
         .agg(F.max_by(F.col(value), F.col(order)).alias("_fill_tail"))
     )
     tails = chunks.join(last_values, keys, "left")
-    carry_window = Window.partitionBy(*by).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*keys, F.last("_fill_tail", ignorenulls=True).over(carry_window).alias("_fill_carry"))
+    carry = _carry(tails, by, chunk_col, chunk_span if chunk else chunk_rows)
 
     filled = local.join(carry, on=keys, how="left").withColumn(
         output, F.coalesce(F.col("_fill_local"), F.col("_fill_carry"))
     )
     dropped = ["_fill_local", "_fill_carry"] + ([] if chunk else [chunk_col])
     return filled.drop(*dropped)
+
+
+def _carry(tails: DataFrame, by: list[str], chunk_col: str, span: int) -> DataFrame:
+    """Per chunk: the last non-null ``_fill_tail`` of the earlier chunks of its group."""
+    supered = tails.withColumn("_fill_super", F.floor(F.col(chunk_col) / F.lit(span)))
+    inner_keys = by + ["_fill_super"]
+    inner_window = (
+        Window.partitionBy(*inner_keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inner = supered.select(
+        *inner_keys, chunk_col, F.last("_fill_tail", ignorenulls=True).over(inner_window).alias("_fill_inner")
+    )
+    supers = supered.groupBy(*inner_keys).agg(
+        F.max_by(F.col("_fill_tail"), F.when(F.col("_fill_tail").isNotNull(), F.col(chunk_col)))
+        .alias("_fill_super_tail")
+    )
+    outer_window = Window.partitionBy(*by).orderBy("_fill_super").rowsBetween(Window.unboundedPreceding, -1)
+    outer = supers.select(
+        *inner_keys, F.last("_fill_super_tail", ignorenulls=True).over(outer_window).alias("_fill_outer")
+    )
+    return inner.join(outer, inner_keys, "left").select(
+        *by, chunk_col, F.coalesce(F.col("_fill_inner"), F.col("_fill_outer")).alias("_fill_carry")
+    )

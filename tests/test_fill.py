@@ -88,6 +88,7 @@ def test_fill_plan_has_no_single_partition_exchange(spark):
 
 
 def test_fill_matches_single_window_on_many_chunks(spark):
+    # 2,000 chunks in 20 carry groups: both carry levels are exercised.
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def test_fill_matches_single_window_on_many_chunks(spark):
             F.lit("small.txt").alias("g"), F.col("id").alias("i"), F.lit(None).cast("string").alias("v")
         )
     )
-    filled = fill_down(rows, "v", by=["g"], order="i", output="f", chunk_rows=1000)
+    filled = fill_down(rows, "v", by=["g"], order="i", output="f", chunk_rows=100)
     whole = rows.withColumn(
         "f", F.last("v", ignorenulls=True).over(
             Window.partitionBy("g").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
