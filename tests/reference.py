@@ -23,9 +23,9 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return round(float(v), 9)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     return v
