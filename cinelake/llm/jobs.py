@@ -6,16 +6,33 @@ Each function takes a session and the folder that holds ``documents``, ``pages``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import secrets, sharding
+from cinelake.llm import packing, secrets, sharding, simhash, toxicity
 from cinelake.llm.rows import table
 
 #: Shards of equal weight that training jobs read.
 SHARDS = 40
 
 
+def vocabulary() -> str:
+    """The byte-pair rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def held_out() -> Column:
+    """The quarter of all documents whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), vocabulary())
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard, place in the shard and next shard count's shard of every document."""
     return sharding.shard_records(table(spark, data_dir, "documents"), [1.0] * SHARDS)
@@ -28,3 +45,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = table(spark, data_dir, "documents")
     return secrets.scan_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and by which sentences."""
+    return toxicity.score_documents(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), held_out()
+    )
