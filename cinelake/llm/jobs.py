@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import packing, secrets, sharding, simhash, toxicity
+from cinelake.llm import (
+    decontaminate,
+    extraction,
+    neighbours,
+    packing,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from cinelake.llm.rows import table
 
 #: Shards of equal weight that training jobs read.
@@ -57,3 +68,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(
         table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), held_out()
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages as WARC records, equal payloads stored once, read back from the archives."""
+    return warc.archived_pages(table(spark, data_dir, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, and where."""
+    return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_pages(table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long strings seen before."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"))

@@ -84,7 +84,7 @@ def piece_column(vocabulary: str, length: int, keep_ids: bool):
         for texts in batches:
             rows = []
             for text in texts:
-                ids = np.asarray([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], dtype="<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
                 rows.append(
                     [
                         {

@@ -9,7 +9,7 @@ sentences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most labelled documents that a model is fitted on; they are collected.
-TRAINING_DOCUMENTS = 8000
+TRAINING_DOCUMENTS = 5000
 #: Words that a model knows at most.
 VOCABULARY = 4000
 #: First letters of a word that stand for its inflected forms.
 STEM = 4
+#: Bytes of text that are scored at a time.
+SLICE_BYTES = 4 << 20
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
@@ -118,9 +120,14 @@ def _known_forms(cut: Sentences, toxic: np.ndarray, most: int) -> tuple[list[str
     return every.dictionary.take(pa.array(best)).to_pylist(), number[same]
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, words: int = VOCABULARY, rounds: int = 200, penalty: float = 1e-5) -> Model:
+def fit(
+    texts: pa.Array, toxic: np.ndarray, weight: Sequence[float] = (1.0, 1.0), words: int = VOCABULARY, rounds: int = 200,
+    penalty: float = 1e-5,
+) -> Model:
     """Fits sentence weights to document labels (0 or 1) through the noisy-or.
 
+    A document counts as much as ``weight`` says for its label.
+
     Equal texts count once, so a widely copied one doesn't decide what its words mean.
     With no labelled texts, or labels of one kind only, the model knows no words and gives
     every text the share of toxic labels (0 for none).
@@ -128,7 +135,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, words: int = VOCABULARY, rounds: int
     same = np.asarray(pc.fill_null(texts, "").dictionary_encode().indices)
     once = np.unique(same, return_index=True)[1]
     texts, toxic = texts.take(pa.array(once)), np.asarray(toxic, dtype=float)[once]
-    share = toxic.mean() if len(toxic) else 0.0
+    weights = np.asarray(weight, dtype=float)[toxic.astype(int)]
+    weights /= max(weights.sum(), 1e-9)
+    share = float((weights * toxic).sum())
     if not 0 < share < 1:
         return Model([], np.zeros(0), 40.0 if share else -40.0)
     cut = sentences(texts)
@@ -142,7 +151,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, words: int = VOCABULARY, rounds: int
         logits = state[-1] + np.bincount(sentence, state[word], minlength=len(cut.document))
         doubt = np.maximum(np.bincount(cut.document, _doubt(logits), minlength=len(toxic)), 1e-9)
         pull = np.where(toxic > 0, -1 / np.expm1(np.minimum(doubt, 500)), 1.0)  # of the loss by the doubt
-        slope = pull[cut.document] * _chance(logits) / len(toxic)
+        slope = (pull * weights)[cut.document] * _chance(logits)
         down = np.append(np.bincount(word, slope[sentence], minlength=len(known)), slope.sum())
         down[:-1] += penalty * state[:-1]
         speed, size = 0.9 * speed + 0.1 * down, 0.99 * size + 0.01 * down**2
@@ -150,59 +159,56 @@ def fit(texts: pa.Array, toxic: np.ndarray, words: int = VOCABULARY, rounds: int
     return Model(known, state[:-1], float(state[-1]))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``(text, toxic)`` of at most ``most`` labelled documents, chosen by a hash of the key.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_DOCUMENTS) -> Model:
+    """A model fitted to at most ``most`` labelled documents, half of them of either label.
 
-    Labels and keys that are null are left out. Only the chosen keys are broadcast.
+    They are chosen by a hash of the key; only the chosen keys are broadcast. Weights bring
+    the labels back to their shares. Labels and keys that are null are left out.
     """
-    chosen = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64(key), key)
-        .limit(most)
+    known = (
+        labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").alias("toxic"))
     )
-    return docs.join(F.broadcast(chosen), key).select("text", "toxic").limit(most)
-
-
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = TRAINING_DOCUMENTS) -> Model:
-    """A model fitted to a bounded sample of labelled documents."""
-    rows = training_sample(docs, labels, key, most).toArrow().combine_chunks()
-    texts = rows.column("text").combine_chunks()
-    return fit(texts if isinstance(texts, pa.Array) else texts.chunk(0), rows.column("toxic").to_numpy())
-
-
-def score(model: Model, text: Column) -> Column:
-    """The probability that a text is toxic; null and empty texts get that of one empty sentence."""
-
-    @F.arrow_udf("double")
-    def noisy_or(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    half = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64(key), key).limit(most // 2) for kind in (0, 1)]
+    shares = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    rows = docs.join(F.broadcast(half[0].unionByName(half[1])), key).select(F.col(text).alias("text"), "toxic")
+    rows = rows.limit(most).toArrow()
+    texts, toxic = pa.array(rows["text"].to_pylist(), pa.string()), rows["toxic"].to_numpy()
+    taken = np.bincount(toxic, minlength=2)
+    weight = np.array([shares.get(kind, 0) / max(1, taken[kind]) for kind in (0, 1)])
+    return fit(texts, toxic, weight)
+
+
+def _slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of about ``size`` bytes, so that memory doesn't grow with batches."""
+    part = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0))) // size
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()]
+    for a, b in zip(starts, [*starts[1:], len(texts)], strict=True):
+        yield texts.slice(a, b - a)
+
+
+def judge(model: Model, text: Column, threshold: float = THRESHOLD) -> Column:
+    """``score``, the probability that a text is toxic, and ``offending``, its sentences that
+    reach ``threshold`` by themselves, each with its own score."""
+    sentence = pa.struct([("sentence", pa.string()), ("score", pa.float64())])
+    kind = pa.struct([("score", pa.float64()), ("offending", pa.list_(sentence))])
+
+    def judged(texts: pa.Array) -> Iterator[dict]:
+        cut = sentences(texts)
+        logits = model.logits(cut)
+        scores = -np.expm1(-np.bincount(cut.document, _doubt(logits), minlength=len(texts)))
+        chance, ends = _chance(logits), np.append(cut.position[1:], len(cut.word))
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for i in np.flatnonzero(chance >= threshold):
+            spelled = cut.spelled.take(pa.array(cut.word[cut.position[i] : ends[i]])).to_pylist()
+            found[cut.document[i]].append({"sentence": " ".join(spelled).strip(), "score": float(chance[i])})
+        return ({"score": float(s), "offending": o} for s, o in zip(scores, found, strict=True))
+
+    @F.arrow_udf("struct<score:double,offending:array<struct<sentence:string,score:double>>>")
+    def judge_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            cut = sentences(texts)
-            doubt = np.bincount(cut.document, _doubt(model.logits(cut)), minlength=len(texts))
-            yield pa.array(-np.expm1(-doubt))
+            yield pa.array([row for part in _slices(texts) for row in judged(part)], kind)
 
-    return noisy_or(text)
-
-
-def offending(model: Model, text: Column, threshold: float = THRESHOLD) -> Column:
-    """The sentences that reach ``threshold`` by themselves, as array<struct<sentence,score>>."""
-    kind = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
-
-    @F.arrow_udf("array<struct<sentence:string,score:double>>")
-    def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            cut = sentences(texts)
-            chance = _chance(model.logits(cut))
-            found: list[list[dict]] = [[] for _ in range(len(texts))]
-            ends = np.append(cut.position[1:], len(cut.word))
-            for i in np.flatnonzero(chance >= threshold):
-                spelled = cut.spelled.take(pa.array(cut.word[cut.position[i] : ends[i]]))
-                sentence = " ".join(spelled.to_pylist()).strip()
-                found[cut.document[i]].append({"sentence": sentence, "score": float(chance[i])})
-            yield pa.array(found, kind)
-
-    return located(text)
+    return judge_batches(text)
 
 
 def score_documents(
@@ -216,8 +222,10 @@ def score_documents(
     threshold by themselves. Only texts are scored: a null text counts as an empty one,
     rows without labels are scored like others and equal texts score alike.
     """
-    model = train(docs.select(key, F.col(text).alias("text")), labels.where(~held_out), key, most)
+    model = train(docs.select(key, F.col(text).alias("text")), labels.where(~held_out), key, most=most)
     return docs.select(
-        key, held_out.alias("held_out"), score(model, F.col(text)).alias("score"),
-        offending(model, F.col(text), threshold).alias("offending"),
-    ).select(key, "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "offending")
+        key, held_out.alias("held_out"), judge(model, F.col(text), threshold).alias("judged")
+    ).select(
+        key, "held_out", "judged.score", (F.col("judged.score") >= threshold).cast("int").alias("predicted"),
+        "judged.offending",
+    )
