@@ -27,6 +27,10 @@ from cinelake.llm.words import mixed
 #: Bytes of a repeated string, and of the anchor within it.
 LENGTH = 100
 ANCHOR = 32
+#: An anchor found more often is crowded. Its strings are parted by where in them it lies, in
+#: steps of so many bytes, and go by all bytes that the strings of a part share.
+CROWDED = 2000
+STEP = 23
 #: Bytes that are hashed at a time; a longer text is hashed alone. Positions take 32 bits.
 BLOCK = 4 << 20
 
@@ -116,7 +120,8 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a partition's anchors, those found in several texts or places.
 
-    Equal texts count once, with the first place any of them has.
+    Equal texts count once, with the first place any of them has. The position of a crowded
+    anchor is returned as its complement, a negative number.
     """
     rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if rows is None or not len(rows):
@@ -129,26 +134,44 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     hashes, place, body, size, at = (c[once] for c in (hashes, place, body, size, at))
     new = differs(hashes)
     several = ~(new & np.append(new[1:], True))
+    starts = np.flatnonzero(new)
+    at = np.where(np.repeat(np.diff(np.append(starts, len(at))) > CROWDED, np.diff(np.append(starts, len(at)))), ~at, at)
     columns = [pa.array(c[several]) for c in (place, body, size, at)]
     yield pa.RecordBatch.from_arrays(columns, ["place", "body", "size", "at"])
 
 
+def _parted(data: np.ndarray, crowded: np.ndarray, hashes, at, text, first, last) -> tuple[np.ndarray, ...]:
+    """Keys, texts and first and last strings of anchors, those of crowded ones in parts."""
+    parts = [(hashes[~crowded], *(c[~crowded] for c in (text, first, last)))]
+    if crowded.any():
+        hashes, at, text, first, last = (c[crowded] for c in (hashes, at, text, first, last))
+        shared = stretch_hashes(data, LENGTH - STEP + 1)
+        for nearest in range(0, LENGTH - ANCHOR + 1, STEP):
+            low, high = np.maximum(first, at - nearest - STEP + 1), np.minimum(last, at - nearest)
+            some = low <= high
+            keys = mixed(shared[at[some] - nearest] + np.uint64(nearest))
+            parts.append((keys, text[some], low[some], high[some]))
+    return tuple(np.concatenate(columns) for columns in zip(*parts, strict=True))
+
+
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all strings around each repeated anchor."""
     for batch in _blocks(batches, "text"):
         data, offsets = _bytes_of(batch.column("text"))
-        hashes, at, text, first, last = anchors(data, offsets)
+        found = anchors(data, offsets)
         marks = batch.column("marks")
-        marked = np.asarray(marks.flatten()) + np.repeat(offsets[:-1], np.diff(np.asarray(marks.offsets)))
-        kept = np.isin(at, marked)
-        hashes, text, first, last = (c[kept] for c in (hashes, text, first, last))
+        marked, before = np.asarray(marks.flatten()), np.repeat(offsets[:-1], np.diff(np.asarray(marks.offsets)))
+        crowded = before[marked < 0] + ~marked[marked < 0]
+        kept = np.isin(found[1], np.append(before[marked >= 0] + marked[marked >= 0], crowded))
+        found = tuple(column[kept] for column in found)
+        keys, text, first, last = _parted(data, np.isin(found[1], crowded), *found)
         lengths = last - first + LENGTH
         cut = data[_gathered(first, lengths)]
         ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
         context = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(cut)])
         rows = pa.array(text)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
+            [pa.array(keys.view(np.int64)), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
              pa.array((first - offsets[text]).astype(np.int32)), context],
             ["hash", "place", "body", "size", "start", "context"],
         )
