@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.rows import bounded_batches
 from cinelake.llm.words import bits_of, from_bits, shingle_hashes, word_hashes
 
 #: Words of a shingle, and the weighted overlap from which a window counts as the item.
@@ -171,6 +172,7 @@ def benchmark_matches(benchmark: DataFrame, text: Column, similarity: float = SI
     ``benchmark`` has ``item_id`` and ``text``. It is sent to the tasks in parts of bounded
     size; a large benchmark makes for more passes over the texts, not for larger tasks.
     """
+    bounded_batches(benchmark.sparkSession)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // REFERENCE_BYTES) or 1
     found = F.array().cast(FOUND)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.labelled_pages import PAGES
+from cinelake.llm.rows import bounded_batches
 
 #: Elements that stay within a line of text.
 INLINE = frozenset(
@@ -197,6 +198,7 @@ def extract_pages(
     there is none, as for null and empty pages) and ``n_chars``. Repeated rows each get a
     row; other columns are left out.
     """
+    bounded_batches(pages.sparkSession)
     weights = train(labelled)
 
     @F.arrow_udf("string")

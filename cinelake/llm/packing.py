@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.rows import numbered, row_spread, stored
+from cinelake.llm.rows import bounded_batches, numbered, row_spread, stored
 
 #: Tokens of a training sequence.
 SEQUENCE_LENGTH = 2048
@@ -261,6 +261,7 @@ def pack_documents(
     places have no gaps), and ``ids`` when ``keep_ids`` is set. A null or empty text is
     the closing 0 alone. Repeated rows are packed each; other columns are left out.
     """
+    bounded_batches(docs.sparkSession)
     cut_up = piece_column(vocabulary, length, keep_ids)
     pieces = stored(
         docs.select(F.col(key).alias("key"), cut_up(F.coalesce(F.col(text), F.lit(""))).alias("pieces"))

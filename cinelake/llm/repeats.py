@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.rows import stored
+from cinelake.llm.rows import bounded_batches, stored
 from cinelake.llm.words import mixed
 
 #: Bytes of a repeated string, and of the anchor within it.
@@ -275,6 +275,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeat both key and text are judged alike and do not remove each other. Other columns
     are left out.
     """
+    bounded_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("place"),

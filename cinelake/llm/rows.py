@@ -24,6 +24,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Has Spark pass texts to Python some thousand at a time instead of ten thousand, which
+    long texts would make too large for a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def row_spread() -> Column:
     """A well-mixed long that differs between rows, repeated ones included."""
     return F.xxhash64(F.monotonically_increasing_id())

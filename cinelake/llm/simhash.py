@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinelake.llm.rows import stored
+from cinelake.llm.rows import bounded_batches, stored
 from cinelake.llm.words import bits_of, from_bits
 from cinelake.operators.components import component_labels
 
@@ -34,7 +34,7 @@ LARGE_SUBTRIE = 4096
 #: Times a subtrie can be divided; 20 bits are left to tell its fingerprints apart then.
 DIVISIONS = 4
 #: Pairs of nodes that are traversed at a time, and shingles summed at a time.
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -91,6 +91,7 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fingerprints(docs: DataFrame, text: str, kept: list[Column], size: int = SHINGLE) -> DataFrame:
     """The columns ``kept`` of ``docs`` with the SimHash of each text's word shingles, a long."""
+    bounded_batches(docs.sparkSession)
     rows = docs.select(*kept, shingle_column(F.col(text), size).alias("shingles"))
     schema = StructType(rows.schema.fields[:-1]).add("fingerprint", "long")
     return rows.mapInArrow(_sum_up, schema)

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.rows import bounded_batches
+
 #: Most labelled documents that a model is fitted on; they are collected.
 TRAINING_DOCUMENTS = 5000
 #: Words that a model knows at most.
@@ -25,7 +27,7 @@ VOCABULARY = 4000
 #: First letters of a word that stand for its inflected forms.
 STEM = 4
 #: Bytes of text that are scored at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
@@ -165,6 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     They are chosen by a hash of the key; only the chosen keys are broadcast. Weights bring
     the labels back to their shares. Labels and keys that are null are left out.
     """
+    bounded_batches(docs.sparkSession)
     known = (
         labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").alias("toxic"))
     )
