@@ -128,7 +128,9 @@ class Items:
 
 def _stretches(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(value, from, to) of equal neighbours."""
-    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else []
+    if not len(values):
+        return
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
     for a, b in zip(starts, [*starts[1:], len(values)], strict=True):
         yield int(values[a]), int(a), int(b)
 
