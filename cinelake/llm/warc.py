@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from cinelake.llm.rows import stored
 from cinelake.session import scratch_path
 
 #: Column -> header field. ``payload_length`` is an extension that also revisits carry.
@@ -158,7 +159,9 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     rows = rows.withColumn("same", F.sha2("html", 256))
     firsts = rows.groupBy("same").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
-    joined = rows.join(firsts.where(F.col("copies") > 1).drop("copies"), "same", "left")
+    # Stored, so that Spark knows the size of this table when it plans the join: with few
+    # repeated payloads, no page is shuffled.
+    joined = rows.join(stored(firsts.where(F.col("copies") > 1).drop("copies"), "copies"), "same", "left")
     response = F.col("first").isNull() | F.col("key").eqNullSafe(F.col("first"))
     named = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
