@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -47,7 +48,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cinel
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh local folder is set.
+    When a local session names none, as in tests, a fresh local folder is set; on a
+    cluster that is an error, because executors would not see it.
     Sessions without a SparkContext (Spark Connect) use the setting alone.
     """
     try:
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if context is not None and not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cinelake-checkpoints-")
         if context is None:
             spark.conf.set("spark.checkpoint.dir", configured)
