@@ -21,13 +21,18 @@ from cinelake.sources import landing
 from cinelake.streaming import changelog
 
 
+def _file_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Reader options: without a limit, a batch takes all waiting files."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def stream_block_ratings(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse rating text files as they land and append the ratings to ``output_dir``.
 
@@ -38,7 +43,7 @@ def stream_block_ratings(
     """
     lines = (
         spark.readStream.option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_file_limit(files_per_batch))
         .text(source_dir)
         .select(
             F.col("_metadata.file_path").alias("_path"),
@@ -59,7 +64,7 @@ def stream_block_ratings(
 
 
 def stream_normalize_reviews(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Normalise review rows as they arrive into the silver ``amazon_final`` folder.
 
@@ -67,7 +72,7 @@ def stream_normalize_reviews(
     """
     reviews = (
         spark.readStream.schema(REVIEW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_file_limit(files_per_batch))
         .parquet(source_dir)
     )
     normalized = refine.normalize_reviews(reviews)
@@ -75,8 +80,8 @@ def stream_normalize_reviews(
     return spark.read.parquet(output_dir)
 
 
-def _ratings_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def _ratings_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    return spark.readStream.schema(RATINGS_SCHEMA).options(**_file_limit(files_per_batch)).parquet(source_dir)
 
 
 DAILY_COUNT_SCHEMA = StructType([
@@ -90,7 +95,7 @@ REVIEW_KEY_SCHEMA = StructType([
 
 
 def stream_daily_counts(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running ratings per source and day over a stream of gold rating rows.
 
@@ -109,7 +114,7 @@ def stream_daily_counts(
 
 
 def stream_title_counts(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running ratings per title across sources (null titles one group)."""
     counts = (
@@ -123,7 +128,7 @@ def stream_title_counts(
 
 
 def stream_product_review_counts(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running per-product review counts that count a re-delivered review once.
 
@@ -132,7 +137,7 @@ def stream_product_review_counts(
     """
     per_review = (
         spark.readStream.schema(REVIEW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_file_limit(files_per_batch))
         .parquet(source_dir)
         .groupBy("product_id", "review_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("marketplace") == "US").alias("us"))
