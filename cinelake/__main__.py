@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from cinelake import runs
-from cinelake.plans import incremental, publish
+from cinelake.plans import publish, refresh
 from cinelake.session import configure
 
 
@@ -40,10 +40,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configure(SparkSession.builder.appName(f"cinelake-{args.command}").getOrCreate())
     if args.command == "full-refresh":
-        rows = publish.full_refresh(spark, args.raw, args.lake, args.database).count()
+        rows = refresh.full_refresh(spark, args.raw, args.lake, args.database).count()
         print(f"gold ratings: {rows} rows")
     elif args.command == "incremental-refresh":
-        rows = incremental.incremental_refresh(spark, args.raw, args.lake, args.database).count()
+        rows = refresh.incremental_refresh(spark, args.raw, args.lake, args.database).count()
         print(f"gold ratings: {rows} rows")
     elif args.command == "register":
         publish.register_gold_tables(spark, args.database, args.lake)

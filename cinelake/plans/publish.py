@@ -1,4 +1,4 @@
-"""Publishing jobs: silver and gold zone tables and the full refresh.
+"""Publishing jobs: silver and gold zone tables from typed rows, and their names.
 
 Every table is replaced whole (overwrite), so a rerun or a run restarted after a
 stop ends exactly as one clean run. Gold is built from silver read back, and the
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans import gold, refine
+from cinelake.schemas import RATINGS_COLUMNS
 from cinelake.sources import catalog as catalog_source
-from cinelake.sources import landing, zones
+from cinelake.sources import loads, zones
 
 SILVER = "silver"
 GOLD = "gold"
@@ -20,10 +21,6 @@ GOLD = "gold"
 SILVER_TABLES = ("processed_netflix", "netflix_movie_title", "amazon_final")
 GOLD_TABLES = ("ratings", "customer", "movies")
 
-RATING_FILES = "netflix/combined_data_*.txt"
-TITLE_FILES = "netflix/movie_titles*.csv"
-REVIEW_FOLDER = "amazon"
-
 
 def _row_counts(spark: SparkSession, root: str, zone: str, names: tuple[str, ...]) -> DataFrame:
     counts = [(name, zones.load_table(spark, root, zone, name).count()) for name in names]
@@ -34,6 +31,7 @@ def publish_silver_tables(
     block_ratings: DataFrame, catalog: DataFrame, amazon: DataFrame, root: str
 ) -> DataFrame:
     """Write the three silver tables; returns (table_name, row_count) per table."""
+    loads.forget_loads(block_ratings.sparkSession, root)
     zones.save_table(block_ratings, root, SILVER, "processed_netflix")
     zones.save_table(catalog, root, SILVER, "netflix_movie_title")
     zones.save_table(amazon, root, SILVER, "amazon_final")
@@ -55,6 +53,7 @@ def publish_silver(
 def publish_gold_tables(ratings: DataFrame, root: str) -> DataFrame:
     """Write gold ratings, then the dimensions from the ratings read back."""
     spark = ratings.sparkSession
+    loads.forget_loads(spark, root)
     zones.save_table(ratings, root, GOLD, "ratings")
     written = zones.load_table(spark, root, GOLD, "ratings")
     zones.save_table(gold.customer_dimension(written), root, GOLD, "customer")
@@ -62,61 +61,31 @@ def publish_gold_tables(ratings: DataFrame, root: str) -> DataFrame:
     return _row_counts(spark, root, GOLD, GOLD_TABLES)
 
 
-def gold_from_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Gold ratings computed from the silver tables as written."""
-    netflix = gold.enrich_ratings(
-        zones.load_table(spark, root, SILVER, "processed_netflix"),
-        zones.load_table(spark, root, SILVER, "netflix_movie_title"),
-    )
-    return gold.unify_ratings(netflix, zones.load_table(spark, root, SILVER, "amazon_final"))
-
-
-def read_raw(spark: SparkSession, raw_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed silver inputs from the raw folders: block ratings, catalogue, reviews."""
-    raw = raw_root.rstrip("/")
-    lines = landing.read_block_lines(spark, f"{raw}/{RATING_FILES}")
-    block_ratings = landing.parse_raw_block_lines(lines)
-    titles = landing.read_title_csv(spark, f"{raw}/{TITLE_FILES}")
-    catalog = refine.type_title_columns(titles, "c0", "c1", "c2")
-    reviews = landing.read_review_tsv(spark, f"{raw}/{REVIEW_FOLDER}")
-    return block_ratings, catalog, refine.normalize_reviews(reviews)
-
-
-def full_refresh(spark: SparkSession, raw_root: str, lake_root: str,
-                 database: str | None = None) -> DataFrame:
-    """Raw folders to three silver and three gold tables; returns gold ratings read back.
-
-    ``raw_root`` holds ``netflix/combined_data_*.txt``, ``netflix/movie_titles*.csv``
-    and the ``amazon/`` review exports; tables go to
-    ``<lake_root>/<zone>/tables/<name>``. With ``database`` the gold tables are
-    registered (or refreshed) by name after the load.
-    """
-    block_ratings, catalog, amazon = read_raw(spark, raw_root)
-    publish_silver_tables(block_ratings, catalog, amazon, lake_root)
-    publish_gold_tables(gold_from_silver(spark, lake_root), lake_root)
-    if database:
-        register_gold_tables(spark, database, lake_root)
-    return zones.load_table(spark, lake_root, GOLD, "ratings")
-
-
 def write_partitioned_ratings(ratings: DataFrame, root: str) -> DataFrame:
     """Gold ratings partitioned by source, so a source filter reads one folder.
 
     Returns the table read back; ``source`` comes back as the last column.
     """
+    loads.forget_loads(ratings.sparkSession, root)
     zones.save_table(ratings, root, GOLD, "ratings", partition_by=["source"])
     return zones.load_table(ratings.sparkSession, root, GOLD, "ratings").select(*ratings.columns)
 
 
 def register_gold_tables(spark: SparkSession, database: str, root: str,
-                         database_location: str | None = None,
-                         partitioned: dict[str, bool] | None = None) -> DataFrame:
-    """Make gold ratings, customer and movies queryable by name; returns the ratings."""
-    locations = {name: zones.table_path(root, GOLD, name) for name in GOLD_TABLES}
-    catalog_source.register_tables(
-        spark, database, locations, partitioned=partitioned, database_location=database_location
-    )
-    return spark.table(f"`{database}`.`ratings`")
+                         database_location: str | None = None) -> DataFrame:
+    """Make gold ratings, customer and movies queryable by name; returns the ratings.
+
+    Ratings show the same columns however they are partitioned, and of tables that hold
+    separate loads only the complete ones.
+    """
+    files = {name: catalog_source.parquet_at(zones.table_path(root, GOLD, name)) for name in GOLD_TABLES}
+    queries = {name: f"SELECT * FROM {relation}" for name, relation in files.items()}
+    queries["ratings"] = f"SELECT {', '.join(RATINGS_COLUMNS)} FROM {files['ratings']}"
+    if "load_id" in zones.load_table(spark, root, GOLD, "ratings").columns:
+        complete = catalog_source.parquet_at(zones.table_path(root, loads.META, loads.LOADED_FILES))
+        queries["ratings"] += f" WHERE load_id IN (SELECT load_id FROM {complete})"
+    catalog_source.register_views(spark, database, queries, database_location)
+    return spark.table(f"{catalog_source.quoted(database)}.ratings")
 
 
 # Reference SQL: row counts of the three silver tables.

@@ -1,0 +1,40 @@
+"""The record of the raw files that a lake has loaded.
+
+A *load* is what one refresh took in: its rows lie in the partition ``load_id=<id>`` of
+the silver and gold tables, and its files are listed here in one file written last. A load
+without an entry here isn't complete, and readers leave it out.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from cinelake.sources import zones
+
+META = "_meta"
+LOADED_FILES = "loaded_files"
+LOAD_SCHEMA = "path string, kind string, catalog_fp string, load_id string"
+
+
+def loaded_files(spark: SparkSession, lake: str) -> DataFrame:
+    """One row per loaded file: its path and kind, the catalogue it was joined to, its load."""
+    try:
+        return zones.load_table(spark, lake, META, LOADED_FILES)
+    except AnalysisException:
+        return spark.createDataFrame([], LOAD_SCHEMA)
+
+
+def record_load(spark: SparkSession, lake: str, load_id: str, files: list[tuple[str, str]],
+                catalog_fp: str) -> None:
+    """Mark a load complete; ``files`` holds (path, kind)."""
+    entry = spark.createDataFrame(
+        [(path, kind, catalog_fp) for path, kind in files], "path string, kind string, catalog_fp string"
+    )
+    zones.save_table(entry.coalesce(1), lake, META, f"{LOADED_FILES}/load_id={load_id}")
+
+
+def forget_loads(spark: SparkSession, lake: str) -> None:
+    """Count no file as loaded, as before a job that replaces the tables whole."""
+    if not loaded_files(spark, lake).isEmpty():
+        zones.save_table(spark.createDataFrame([], LOAD_SCHEMA), lake, META, LOADED_FILES, partition_by=["load_id"])

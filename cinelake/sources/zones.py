@@ -36,7 +36,7 @@ def save_table(
     attempt left, so the folder always ends as one clean write.
     """
     path = table_path(root, zone, name)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:

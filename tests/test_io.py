@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cinelake.plans import gold, incremental, publish
+from cinelake.plans import gold, publish, refresh
 from cinelake.schemas import REVIEW_COLUMNS
 from cinelake.sources import landing, zones
 from tests.conftest import explain_text, line_table, review_table
@@ -46,9 +46,9 @@ def bag(df):
 
 
 def test_title_csv_keeps_three_fields_and_quotes(spark, raw_root):
-    _write_lines(f"{raw_root}/extra/t.csv", ['8,1990,"Open quote, still', "9,,", "", "10"])
-    got = sorted(tuple(r) for r in landing.read_title_csv(spark, f"{raw_root}/extra/t.csv").collect())
-    assert got == [("10", None, None), ("8", "1990", '"Open quote'), ("9", None, None)]
+    _write_lines(f"{raw_root}/extra/t.csv", ['8,1990,"Open quote, still', "9,,", "", "10", " "])
+    got = sorted((tuple(r) for r in landing.read_title_csv(spark, f"{raw_root}/extra/t.csv").collect()), key=str)
+    assert got == [(" ", None, None), ("10", None, None), ("8", "1990", '"Open quote'), ("9", None, None)]
 
 
 def test_review_tsv_reads_quotes_as_text(spark, raw_root):
@@ -60,11 +60,22 @@ def test_review_tsv_reads_quotes_as_text(spark, raw_root):
     assert got["product_title"] == '"Alpha' and got["star_rating"] == "5" and got["vine"] is None
 
 
+def test_review_exports_with_reordered_columns(spark, raw_root):
+    expected = bag(landing.read_review_tsv(spark, f"{raw_root}/amazon"))
+    turned = REVIEW_COLUMNS[::-1]
+    _write_lines(f"{raw_root}/amazon/part2.tsv", ["\t".join(turned)] + [
+        "\t".join(row.get(c) or "" for c in turned) for row in REVIEWS[4:]
+    ])
+    assert bag(landing.read_review_tsv(spark, f"{raw_root}/amazon")) == expected
+    lake = tempfile.mkdtemp(prefix="lake-")
+    assert bag(refresh.full_refresh(spark, raw_root, lake)) == Counter(EXPECTED_RATINGS)
+
+
 def test_full_refresh_twice(spark, raw_root):
     lake = tempfile.mkdtemp(prefix="lake-")
-    first = bag(publish.full_refresh(spark, raw_root, lake))
+    first = bag(refresh.full_refresh(spark, raw_root, lake))
     assert first == Counter(EXPECTED_RATINGS)
-    second = bag(publish.full_refresh(spark, raw_root, lake))
+    second = bag(refresh.full_refresh(spark, raw_root, lake))
     assert second == first
     assert zones.load_table(spark, lake, "gold", "customer").count() == 5
     assert zones.load_table(spark, lake, "gold", "movies").count() == 9
@@ -78,7 +89,7 @@ def test_incremental_refresh_resumes_without_repeats(spark, raw_root):
         _write_lines(f"{staged}/netflix/{name}", lines)
     _write_lines(f"{staged}/netflix/combined_data_1.txt", RATING_FILES["combined_data_1.txt"])
     _write_reviews(f"{staged}/amazon/part1.tsv", REVIEWS[:4])
-    incremental.incremental_refresh(spark, staged, lake)
+    refresh.incremental_refresh(spark, staged, lake)
     _write_lines(f"{staged}/netflix/combined_data_2.txt", RATING_FILES["combined_data_2.txt"])
     _write_reviews(f"{staged}/amazon/part2.tsv", REVIEWS[4:])
     # A stop after the data of the second load but before its manifest entry:
@@ -86,21 +97,61 @@ def test_incremental_refresh_resumes_without_repeats(spark, raw_root):
     stray = gold.build_ratings(line_table(spark, RATING_FILES), line_table(spark, TITLE_FILES),
                                review_table(spark, REVIEWS))
     zones.save_table(stray, lake, "gold", "ratings/load_id=Lstray")
-    result = incremental.incremental_refresh(spark, staged, lake)
+    result = refresh.incremental_refresh(spark, staged, lake)
     assert bag(result) == Counter(EXPECTED_RATINGS)
-    again = incremental.incremental_refresh(spark, staged, lake)
+    again = refresh.incremental_refresh(spark, staged, lake)
     assert bag(again) == Counter(EXPECTED_RATINGS)
 
 
+def test_full_and_incremental_refresh_share_their_tables(spark):
+    """Loads, a full refresh and further loads end as one clean full refresh would."""
+    staged, lake = tempfile.mkdtemp(prefix="raw-mixed-"), tempfile.mkdtemp(prefix="it's a lake-")
+    _write_lines(f"{staged}/netflix/movie_titles.csv", ["1,2001,Alpha", " "])
+    for i, job in enumerate((refresh.incremental_refresh, refresh.full_refresh, refresh.incremental_refresh)):
+        _write_lines(f"{staged}/netflix/combined_data_{i}.txt", ["1:", f"{i},5,2005-12-31"])
+        rows = job(spark, staged, lake, "mixed_refresh")
+    clean = refresh.full_refresh(spark, staged, tempfile.mkdtemp(prefix="lake-"))
+    assert clean.count() == 3
+    named = spark.table("mixed_refresh.ratings")
+    assert bag(rows) == bag(named) == bag(clean)
+    assert named.columns == clean.columns
+
+
+def test_stopped_load_followed_by_a_new_file(spark, monkeypatch):
+    staged, lake = tempfile.mkdtemp(prefix="raw-stop-"), tempfile.mkdtemp(prefix="lake-")
+    _write_lines(f"{staged}/netflix/movie_titles.csv", ["1,2001,Alpha"])
+    _write_lines(f"{staged}/netflix/combined_data_0.txt", ["1:", "10,5,2005-12-31"])
+    refresh.incremental_refresh(spark, staged, lake)
+    _write_lines(f"{staged}/netflix/combined_data_1.txt", ["1:", "11,5,2005-12-31"])
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.loads, "record_load", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.incremental_refresh(spark, staged, lake)
+    _write_lines(f"{staged}/netflix/combined_data_2.txt", ["1:", "12,5,2005-12-31"])
+    rows = refresh.incremental_refresh(spark, staged, lake, "stopped_refresh")
+    assert sorted(r["customer_id"] for r in rows.collect()) == ["10", "11", "12"]
+    assert bag(spark.table("stopped_refresh.ratings")) == bag(rows)
+
+
+def test_partitioned_ratings_by_name(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    df = gold.build_ratings(line_table(spark, RATING_FILES), line_table(spark, TITLE_FILES),
+                            review_table(spark, REVIEWS))
+    publish.publish_gold_tables(df, root)
+    publish.write_partitioned_ratings(df, root)
+    named = publish.register_gold_tables(spark, "partitioned_reg", root)
+    assert named.columns == df.columns and bag(named) == bag(df)
+
+
 def test_incremental_refresh_reenriches_after_catalogue_change(spark):
     staged = tempfile.mkdtemp(prefix="raw-inc-")
     lake = tempfile.mkdtemp(prefix="lake-")
     _write_lines(f"{staged}/netflix/movie_titles.csv", ["1,2001,Alpha"])
     _write_lines(f"{staged}/netflix/combined_data_1.txt", ["1:", "10,5,2005-12-31", "2:", "11,4,2005-12-31"])
-    first = incremental.incremental_refresh(spark, staged, lake)
+    first = refresh.incremental_refresh(spark, staged, lake)
     assert sorted((r["movie_id"], r["title"] or "") for r in first.collect()) == [("1", "Alpha"), ("2", "")]
     _write_lines(f"{staged}/netflix/movie_titles_02.csv", ["2,2002,Beta"])
-    second = incremental.incremental_refresh(spark, staged, lake)
+    second = refresh.incremental_refresh(spark, staged, lake)
     assert sorted((r["movie_id"], r["title"]) for r in second.collect()) == [("1", "Alpha"), ("2", "Beta")]
 
 
@@ -151,10 +202,10 @@ def test_catalogue_in_another_encoding(spark):
 
 def test_refresh_registers_tables(spark, raw_root):
     lake = tempfile.mkdtemp(prefix="lake-")
-    publish.full_refresh(spark, raw_root, lake, database="refresh_reg")
+    refresh.full_refresh(spark, raw_root, lake, database="refresh_reg")
     assert bag(spark.table("refresh_reg.ratings")) == Counter(EXPECTED_RATINGS)
     inc_lake = tempfile.mkdtemp(prefix="lake-")
-    incremental.incremental_refresh(spark, raw_root, inc_lake, database="refresh_inc")
+    refresh.incremental_refresh(spark, raw_root, inc_lake, database="refresh_inc")
     assert spark.table("refresh_inc.ratings").count() == len(EXPECTED_RATINGS)
 
 
