@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_ROWS = 1 << 16
 # For chunks named by byte offsets of input splits: 64 GiB of a file per carry group.
 DEFAULT_CHUNK_SPAN = 1 << 36
+# Texts that cast to some value of a group column's type; all others take "0".
+_STAND_INS = {"string": "", "date": "1970-01-01", "timestamp": "1970-01-01", "timestamp_ntz": "1970-01-01"}
 
 
 def fill_down(
@@ -49,13 +51,21 @@ def fill_down(
 
     ``by`` names the group columns (the fill never crosses groups) and ``order`` a
     column that orders rows within a group. Rows before the first non-null value of
-    their group get null. ``chunk``, when given, names a column that is constant on
+    their group get null. Rows whose group columns are null form groups too. ``chunk``, when given, names a column that is constant on
     contiguous runs of ``order`` within a group and increases with it (for example
     the byte offset of an input split); otherwise chunks of ``chunk_rows``
     consecutive ``order`` values are used and ``order`` must be integral.
     ``chunk_span`` is the range of ``chunk`` values that one carry group covers.
     """
-    by = list(by)
+    # Joins never match nulls, so a group column that may be null gets a stand-in value
+    # and a flag until the end.
+    groups = list(by)
+    flags = {c: f"_fill_null_{c}" for c in groups if df.schema[c].nullable}
+    for c, flag in flags.items():
+        kind = df.schema[c].dataType
+        stand_in = F.lit(_STAND_INS.get(kind.typeName(), "0")).cast(kind)
+        df = df.withColumn(flag, F.col(c).isNull()).withColumn(c, F.coalesce(c, stand_in))
+    by = groups + list(flags.values())
     chunk_col = chunk or "_fill_chunk"
     if chunk is None:
         df = df.withColumn(chunk_col, F.floor(F.col(order) / F.lit(chunk_rows)))
@@ -82,7 +92,9 @@ def fill_down(
     filled = local.join(carry, on=keys, how="left").withColumn(
         output, F.coalesce(F.col("_fill_local"), F.col("_fill_carry"))
     )
-    dropped = ["_fill_local", "_fill_carry"] + ([] if chunk else [chunk_col])
+    for c, flag in flags.items():
+        filled = filled.withColumn(c, F.when(~F.col(flag), F.col(c)))
+    dropped = ["_fill_local", "_fill_carry", *flags.values()] + ([] if chunk else [chunk_col])
     return filled.drop(*dropped)
 
 

@@ -28,7 +28,7 @@ def sequential_fill(groups):
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     groups=st.dictionaries(
-        st.sampled_from(["a", "b", "c"]),
+        st.sampled_from(["a", "", None]),
         st.lists(st.one_of(st.none(), st.text(alphabet="xyz", min_size=1, max_size=2)), max_size=40),
         max_size=3,
     ),
