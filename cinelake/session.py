@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 # Settings that keep results exact and plans scalable: ANSI stays on (lenient parsing
 # is explicit in the code), timestamps are UTC, and adaptive execution may coalesce
 # small shuffles, split skewed join partitions and switch to broadcast joins from
-# measured sizes.
+# measured sizes. Streaming state lies in RocksDB, which isn't bound to the heap's size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

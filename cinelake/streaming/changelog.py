@@ -7,7 +7,9 @@ The current result is, per key, the row of the latest batch that updated it.
 Compaction writes that current result as a snapshot ``<path>/_snapshots/upto=<id>``
 (folders starting with an underscore are skipped when the batches are listed);
 reads then take the newest snapshot plus the batches after it, so the work of a
-read stays bounded by the state size and the batches since the last snapshot.
+read stays bounded by the state size and the batches since the last snapshot. A
+snapshot counts once its id is stored under ``<path>/_complete``, which happens last;
+one that a stop left half-written is never read.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SNAPSHOTS = "_snapshots"
+COMPLETE = "_complete"
 
 
 def batch_writer(path: str):
@@ -39,11 +42,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
-    snapshots = _read(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
-    if snapshots is None:
+    complete = _read(spark, f"{path.rstrip('/')}/{COMPLETE}")
+    upto = None if complete is None else complete.agg(F.max("batch")).first()[0]
+    if upto is None:
         return None, None
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    return upto, snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+    return upto, spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={upto}").withColumn("batch", F.lit(upto))
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
@@ -72,3 +75,6 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructT
         return
     rows = latest_rows(spark, path, keys, schema)
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={stats['last']}")
+    # One row, so one file: it is there whole or not at all.
+    mark = spark.range(1).select(F.lit(stats["last"]).alias("batch")).coalesce(1)
+    mark.write.mode("append").parquet(f"{path.rstrip('/')}/{COMPLETE}")

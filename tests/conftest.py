@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.schemas import LINE_SCHEMA, REVIEW_COLUMNS
+from cinelake.session import configure
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +31,7 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-checkpoints-"))
-    yield session
+    yield configure(session)
 
 
 @pytest.fixture(scope="session")

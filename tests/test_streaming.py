@@ -82,3 +82,17 @@ def test_changelog_compaction_keeps_latest_rows(spark):
     changelog.compact(spark, path, ["k"], schema, min_batches=2)
     got = sorted(tuple(r) for r in changelog.latest_rows(spark, path, ["k"], schema).collect())
     assert got == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_half_written_snapshot_is_ignored(spark):
+    from cinelake.streaming import changelog
+
+    schema = "k string, n bigint"
+    path = _fresh("log")
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], schema)
+    changelog.batch_writer(path)(rows, 0)
+    # What a stop in the middle of a snapshot may leave: one of two keys.
+    rows.where("k = 'a'").write.parquet(f"{path}/{changelog.SNAPSHOTS}/upto=0")
+    assert bag(changelog.latest_rows(spark, path, ["k"], rows.schema)) == bag(rows)
+    changelog.compact(spark, path, ["k"], rows.schema, min_batches=1)
+    assert bag(changelog.latest_rows(spark, path, ["k"], rows.schema)) == bag(rows)
