@@ -2,12 +2,10 @@
 
 from cinelake.operators.components import connected_components
 from cinelake.operators.fill import fill_down
-from cinelake.operators.joins import bounded_broadcast
 from cinelake.operators.materialize import checkpointed, persisted
 from cinelake.operators.topk import top_k_per_group
 
 __all__ = [
-    "bounded_broadcast",
     "checkpointed",
     "connected_components",
     "fill_down",

@@ -274,9 +274,10 @@ def product_title_variants(reviews: DataFrame) -> DataFrame:
         .groupBy("product_id", "product_title")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    with_counts = pairs.withColumn(
-        "product_titles", F.count(F.lit(1)).over(Window.partitionBy("product_id"))
-    ).withColumn("title_products", F.count(F.lit(1)).over(Window.partitionBy("product_title")))
+    # Counted by grouping and joined back: a window would put a common title into one task.
+    titles = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_titles"))
+    products = pairs.groupBy("product_title").agg(F.count(F.lit(1)).alias("title_products"))
+    with_counts = pairs.join(titles, "product_id").join(products, "product_title")
     return with_counts.where((F.col("product_titles") >= 2) | (F.col("title_products") >= 2)).select(
         "product_id", "product_title", "product_titles", "title_products", "row_count"
     )

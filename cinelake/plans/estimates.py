@@ -9,6 +9,7 @@ task builds a small sketch and only sketches are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -61,22 +62,32 @@ def approx_title_count_quantiles(
     )
 
 
-def approx_top_titles(
-    ratings: DataFrame, min_share: float = 0.01, slack: float = 0.0005,
-    candidates: int = 500, tracked: int = 100_000,
-) -> DataFrame:
+#: Sketches merged by the last step of the heavy-hitter search.
+MERGE_GROUPS = 64
+#: The most items that a frequent-items sketch of Spark tracks.
+MOST_TRACKED = 1_000_000
+
+
+def approx_top_titles(ratings: DataFrame, min_share: float = 0.01, slack: float = 0.0005) -> DataFrame:
     """Titles holding at least ``min_share`` of all rows, found in one pass.
 
-    One aggregation counts the rows and builds a frequent-items sketch tracking
-    ``tracked`` items, whose count error is far below ``slack`` of the rows. Titles
-    whose estimate reaches ``min_share - slack`` are reported; null titles are one
-    item of the sketch.
+    Tasks build frequent-items sketches whose counts are off by less than ``slack`` of
+    the rows; these merge in groups first, then into one. All titles whose estimate
+    reaches ``min_share - slack`` are reported; null titles are one item.
     """
-    summary = ratings.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(title, {int(candidates)}, {int(tracked)})").alias("top"),
-    )
-    items = summary.select("n", F.inline("top"))
+    if not 0 < slack < min_share:
+        raise ValueError("slack must lie between 0 and min_share")
+    # A sketch of m items errs by at most 3.5 / m of the rows, and no more than
+    # 1 / share titles can hold a share each.
+    tracked = math.ceil(8 / slack)
+    reported = math.ceil(1 / (min_share - slack)) + math.ceil(1 / slack)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"slack must be at least {8 / MOST_TRACKED}")
+    groups = ratings.select("title", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part"))
+    merged = groups.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(title, {tracked})").alias("sketch")
+    ).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    items = merged.select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(reported, tracked)})")))
     return items.where(F.col("count") >= F.lit(min_share - slack) * F.col("n")).select(
         F.col("item").alias("title"), F.col("count").cast("long").alias("approx_count")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import whole_number
-from cinelake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cinelake.plans.refine import (
     SILVER_CTE_SQL,
     normalize_reviews,
@@ -16,23 +15,20 @@ from cinelake.plans.refine import (
 from cinelake.schemas import RATINGS_COLUMNS
 
 
-def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach catalogue title and release year to block ratings; tag 'netflix'.
 
     The join matches the block movie id read as an integer ('003' matches 3) and
     keeps the original id text. A catalogue id listed twice doubles its ratings; a
-    rating without a catalogue entry keeps null title and year. The catalogue is
-    broadcast only when its row count is within the broadcast bound; otherwise the
-    join shuffles and adaptive execution splits the hot movie's partition.
+    rating without a catalogue entry keeps null title and year. Adaptive execution
+    chooses the join from measured sizes: it broadcasts a small catalogue, or shuffles
+    and splits the hot movie's partition.
     """
     titles = catalog.where(F.col("movie_id").isNotNull()).select(
         F.col("movie_id").alias("_catalog_id"), "title", "year"
     )
     keyed = block_ratings.withColumn("_movie_int", whole_number("movie_id"))
-    joined = keyed.join(
-        bounded_broadcast(titles, broadcast_rows), F.col("_movie_int") == F.col("_catalog_id"), "left"
-    )
+    joined = keyed.join(titles, F.col("_movie_int") == F.col("_catalog_id"), "left")
     return joined.select(
         "customer_id", "movie_id", "ranking", "date", "title", "year", F.lit("netflix").alias("source")
     )

@@ -69,7 +69,14 @@ def _score(rows: DataFrame, fit: tuple[DataFrame, DataFrame, DataFrame]) -> Data
     )
 
 
+def _baseline() -> Column:
+    return F.coalesce(F.col("title_mean"), F.col("mu"))
+
+
 def _prediction(i: int, customer_shrink: float | None) -> Column:
+    if TITLE_SHRINKS[i] == 0 and customer_shrink is None:
+        # The same number as mu plus the bias, without its rounding.
+        return _baseline()
     bias = F.coalesce(F.col(f"bt{i}"), F.lit(0.0))
     if customer_shrink is not None:
         bias = bias + F.coalesce(F.col(f"res{i}") / (F.col("n_customer") + F.lit(customer_shrink)), F.lit(0.0))
@@ -112,10 +119,9 @@ def rating_model_rmse(ratings: DataFrame, holdout_days: int = 90) -> DataFrame:
     for source, (i, c) in chosen.items():
         model = F.when(F.col("source") == source, _prediction(i, c)).otherwise(model)
     # Sources without validation rows fall back to the baseline.
-    model = F.coalesce(model, F.coalesce(F.col("title_mean"), F.col("mu")))
-    baseline = F.coalesce(F.col("title_mean"), F.col("mu"))
+    model = F.coalesce(model, _baseline())
     return scored.groupBy("source").agg(
         F.count(F.lit(1)).alias("test_rows"),
-        _rmse(baseline).alias("baseline_rmse"),
+        _rmse(_baseline()).alias("baseline_rmse"),
         _rmse(model).alias("model_rmse"),
     )

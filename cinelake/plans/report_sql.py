@@ -32,19 +32,12 @@ SELECT coalesce(max_by(n, date), 0) AS recent_film_count FROM d
 """
 
 _LATEST_BEST = """
-WITH s AS (
-  SELECT title, CAST(SUM(ranking) AS BIGINT) AS total_weighted_ranking, COUNT(*) AS total_count
-  FROM {db}.ratings
-  WHERE source = '{source}' AND date = (SELECT MAX(date) FROM {db}.ratings WHERE source = '{source}')
-  GROUP BY title
-),
-w AS (
-  SELECT *, CAST(ROUND(CAST(total_weighted_ranking AS DECIMAL(20,0)) / CAST(total_count AS DECIMAL(20,0)), 2)
-                 AS DECIMAL(20,2)) AS weighted_average
-  FROM s
-)
-SELECT title, total_weighted_ranking, total_count, weighted_average FROM w
-WHERE weighted_average >= 4.50
+SELECT title, SUM(ranking) AS total_weighted_ranking, COUNT(*) AS total_count,
+       CAST(ROUND(CAST(SUM(ranking) AS DECIMAL(20,0)) / CAST(COUNT(*) AS DECIMAL(20,0)), 2) AS DECIMAL(20,2))
+         AS weighted_average
+FROM {db}.ratings
+WHERE source = '{source}' AND date = (SELECT MAX(date) FROM {db}.ratings WHERE source = '{source}')
+GROUP BY title HAVING weighted_average >= 4.50
 ORDER BY total_weighted_ranking DESC, weighted_average DESC, title ASC NULLS LAST
 LIMIT 10
 """

@@ -265,18 +265,6 @@ CATALOG_SIZE_SQL = RATINGS_CTE_SQL + """
 SELECT source, COUNT(DISTINCT title) AS movie_count FROM ratings GROUP BY source
 """
 
-# Reference SQL: share of retailer titles also offered by the subscription service.
-CATALOG_OVERLAP_SQL = RATINGS_CTE_SQL + """
-, a AS (SELECT DISTINCT title FROM ratings WHERE source = 'amazon'),
-n AS (SELECT DISTINCT title FROM ratings WHERE source = 'netflix'),
-c AS (SELECT (SELECT COUNT(*) FROM a) AS a_cnt,
-             (SELECT COUNT(*) FROM a JOIN n ON a.title = n.title) AS s_cnt)
-SELECT CASE WHEN a_cnt = 0 THEN NULL
-            ELSE CAST((20000 * s_cnt + a_cnt) // (2 * a_cnt) AS DOUBLE) / 100.0 END
-       AS percent_available_on_netflix
-FROM c
-"""
-
 # Reference SQL: gap between the sources' mean per-title ratings (means summed in
 # exact units of 1e-12, as the report does).
 RATING_GAP_SQL = RATINGS_CTE_SQL + """
@@ -303,18 +291,6 @@ SELECT year, COUNT(DISTINCT title) AS film_count, COUNT(*) AS rating_count
 FROM ratings WHERE source = 'netflix' GROUP BY year
 """
 
-_MISSING_FROM_SQL = RATINGS_CTE_SQL + """
-, x AS (SELECT DISTINCT title FROM ratings WHERE source = '{source}'),
-h AS (SELECT DISTINCT title FROM ratings WHERE ranking IN (4, 5))
-SELECT title FROM h WHERE title NOT IN (SELECT title FROM x)
-"""
-
-# Reference SQL: well-rated titles the retailer does not carry (NOT IN semantics).
-MISSING_FROM_AMAZON_SQL = _MISSING_FROM_SQL.replace("{source}", "amazon")
-
-# Reference SQL: well-rated titles the subscription service does not carry.
-MISSING_FROM_NETFLIX_SQL = _MISSING_FROM_SQL.replace("{source}", "netflix")
-
 # Reference SQL: the ten most rated titles.
 MOST_REVIEWED_SQL = RATINGS_CTE_SQL + """
 SELECT title, COUNT(*) AS review_count FROM ratings
@@ -344,24 +320,3 @@ LATEST_COUNT_AMAZON_SQL = _LATEST_COUNT_SQL.replace("{source}", "amazon")
 
 # Reference SQL: distinct subscription titles on its latest day.
 LATEST_COUNT_NETFLIX_SQL = _LATEST_COUNT_SQL.replace("{source}", "netflix")
-
-_LATEST_BEST_SQL = RATINGS_CTE_SQL + """
-, d AS (SELECT title, ranking FROM ratings
-        WHERE source = '{source}'
-          AND date = (SELECT MAX(date) FROM ratings WHERE source = '{source}')),
-s AS (SELECT title, CAST(SUM(ranking) AS BIGINT) AS total_weighted_ranking,
-             COUNT(*) AS total_count FROM d GROUP BY title),
-w AS (SELECT *, CAST((200 * total_weighted_ranking + total_count) // (2 * total_count) AS DECIMAL(20,0))
-                  / 100 AS h FROM s)
-SELECT title, total_weighted_ranking, total_count,
-       CAST(h AS DECIMAL(20,2)) AS weighted_average
-FROM w WHERE h >= 4.50
-ORDER BY total_weighted_ranking DESC, weighted_average DESC, title ASC NULLS LAST
-LIMIT 10
-"""
-
-# Reference SQL: ten best retailer titles on its latest day.
-LATEST_BEST_AMAZON_SQL = _LATEST_BEST_SQL.replace("{source}", "amazon")
-
-# Reference SQL: ten best subscription titles on its latest day.
-LATEST_BEST_NETFLIX_SQL = _LATEST_BEST_SQL.replace("{source}", "netflix")

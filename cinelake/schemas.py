@@ -16,12 +16,6 @@ REVIEW_COLUMNS = [
 
 REVIEW_SCHEMA = StructType([StructField(c, StringType()) for c in REVIEW_COLUMNS])
 
-TITLE_CSV_SCHEMA = StructType([
-    StructField("c0", StringType()),
-    StructField("c1", StringType()),
-    StructField("c2", StringType()),
-])
-
 # silver processed_netflix
 BLOCK_RATING_SCHEMA = StructType([
     StructField("movie_id", StringType()),

@@ -111,9 +111,15 @@ def test_catalogue_join_same_without_broadcast(spark):
 
     from tests.conftest import explain_text
 
+    bound = "spark.sql.autoBroadcastJoinThreshold"
     block = refine.parse_block_ratings(line_table(spark, RATING_FILES))
     catalog = refine.type_title_catalog(line_table(spark, TITLE_FILES))
-    small = gold.enrich_ratings(block, catalog)
-    large = gold.enrich_ratings(block, catalog, broadcast_rows=2)
-    assert "BroadcastHashJoin" in explain_text(small)
-    assert Counter(tuple(r) for r in large.collect()) == Counter(tuple(r) for r in small.collect())
+    small = Counter(tuple(r) for r in gold.enrich_ratings(block, catalog).collect())
+    before = spark.conf.get(bound)
+    spark.conf.set(bound, "-1")
+    try:
+        large = gold.enrich_ratings(block, catalog)
+        assert "BroadcastHashJoin" not in explain_text(large)
+        assert Counter(tuple(r) for r in large.collect()) == small
+    finally:
+        spark.conf.set(bound, before)

@@ -60,6 +60,12 @@ def test_heavy_hitters(ratings):
         assert abs(c - exact[title]) <= 0.001 * n
 
 
+def test_every_heavy_hitter_is_reported(spark):
+    rows = spark.range(0, 80_000, numPartitions=8).select((F.col("id") % 800).cast("string").alias("title"))
+    got = estimates.approx_top_titles(rows, min_share=0.001).collect()
+    assert {r["title"]: r["approx_count"] for r in got} == {str(i): 100 for i in range(800)}
+
+
 def test_sample_is_sub_bag_within_band(ratings):
     sample = estimates.sample_ratings(ratings)
     full = Counter(tuple(r) for r in ratings.collect())

@@ -66,4 +66,4 @@ def test_model_not_worse_than_baseline(spark, data_root):
     assert result
     for r in result:
         assert r["test_rows"] > 0
-        assert r["model_rmse"] <= r["baseline_rmse"] + 1e-12
+        assert r["model_rmse"] <= r["baseline_rmse"]

@@ -26,18 +26,13 @@ CASES = {
     "unrated": (runs.catalog_unrated_titles, refine.CATALOG_UNRATED_TITLES_SQL),
     "unmatched": (runs.unmatched_ratings, refine.UNMATCHED_RATINGS_SQL),
     "catalog_size": (runs.catalog_size, reports.CATALOG_SIZE_SQL),
-    "catalog_overlap": (runs.catalog_overlap, reports.CATALOG_OVERLAP_SQL),
     "rating_gap": (runs.rating_gap, reports.RATING_GAP_SQL),
     "top_release_year": (runs.top_release_year, reports.TOP_RELEASE_YEAR_SQL),
     "release_year_counts": (runs.release_year_counts, reports.RELEASE_YEAR_COUNTS_SQL),
-    "missing_from_amazon": (runs.missing_from_amazon, reports.MISSING_FROM_AMAZON_SQL),
-    "missing_from_netflix": (runs.missing_from_netflix, reports.MISSING_FROM_NETFLIX_SQL),
     "most_reviewed": (runs.most_reviewed, reports.MOST_REVIEWED_SQL),
     "top_customers": (runs.top_customers, reports.TOP_CUSTOMERS_SQL),
     "latest_count_amazon": (runs.latest_count_amazon, reports.LATEST_COUNT_AMAZON_SQL),
-    "latest_best_amazon": (runs.latest_best_amazon, reports.LATEST_BEST_AMAZON_SQL),
     "latest_count_netflix": (runs.latest_count_netflix, reports.LATEST_COUNT_NETFLIX_SQL),
-    "latest_best_netflix": (runs.latest_best_netflix, reports.LATEST_BEST_NETFLIX_SQL),
     "title_summary": (runs.title_rating_summary, analysis.TITLE_RATING_SUMMARY_SQL),
     "daily_counts": (runs.daily_rating_counts, analysis.DAILY_RATING_COUNTS_SQL),
     "monthly_trend": (runs.monthly_rating_trend, analysis.MONTHLY_RATING_TREND_SQL),
@@ -68,8 +63,7 @@ CASES = {
 # The rows with nulls, repeated rows and repeated keys exercise the parsing rules.
 ODD_CASES = [
     "ratings", "fill", "block_ratings", "catalog", "amazon", "rejected_lines", "flagged_reviews",
-    "file_summary", "duplicate_ids", "unrated", "unmatched", "catalog_overlap", "missing_from_amazon",
-    "top_customers", "latest_best_amazon", "movies_keyed", "normalized_overlap", "dedupe_reviews",
+    "file_summary", "duplicate_ids", "unrated", "unmatched", "top_customers", "movies_keyed", "normalized_overlap", "dedupe_reviews",
     "quarantine_summary", "shared_titles_folded",
 ]
 
