@@ -3,8 +3,8 @@
   full-refresh RAW LAKE [--database DB]         raw folders -> silver and gold tables
   incremental-refresh RAW LAKE [--database DB]  load only newly arrived raw files into gold
   register DATABASE LAKE         make the gold tables queryable by name
-  run JOB DATA_DIR [OUT]         run a job of cinelake.runs over landing tables and
-                                 show it, or write it as Parquet to OUT
+  run JOB DATA_DIR [OUT]         run a job of cinelake.runs over landing tables, or a
+                                 report over a lake, and show it, or write it as Parquet to OUT
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ dimensions always match the fact table written in the same run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans import gold, refine
@@ -71,6 +72,20 @@ def write_partitioned_ratings(ratings: DataFrame, root: str) -> DataFrame:
     return zones.load_table(ratings.sparkSession, root, GOLD, "ratings").select(*ratings.columns)
 
 
+def stored_ratings(spark: SparkSession, root: str) -> DataFrame | None:
+    """Gold ratings of the lake at ``root``, complete loads only; None if it holds none."""
+    try:
+        ratings = zones.load_table(spark, root, GOLD, "ratings")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    if "load_id" in ratings.columns:
+        complete = loads.loaded_files(spark, root).select("load_id").distinct()
+        ratings = ratings.join(complete, "load_id", "left_semi")
+    return ratings.select(*RATINGS_COLUMNS)
+
+
 def register_gold_tables(spark: SparkSession, database: str, root: str,
                          database_location: str | None = None) -> DataFrame:
     """Make gold ratings, customer and movies queryable by name; returns the ratings.

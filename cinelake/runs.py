@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and the folder of raw landing tables.
 
 Every function reads ``rating_lines``, ``title_lines`` and ``reviews`` (Parquet)
-from ``data_dir`` and returns the answer as a DataFrame; functions that publish
+from ``data_dir`` and returns the answer as a DataFrame. Reports that need ratings only
+also take a lake's root and read the published ratings. Functions that publish
 tables write them under a fresh folder in the session's shared checkpoint folder.
 """
 
@@ -15,7 +16,10 @@ from cinelake.sources import tables, zones
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold ratings built from the raw tables."""
+    """Gold ratings: the published ones if ``data_dir`` is a lake, else built from its raw tables."""
+    stored = publish.stored_ratings(spark, data_dir)
+    if stored is not None:
+        return stored
     return gold.build_ratings(
         tables.rating_lines(spark, data_dir),
         tables.title_lines(spark, data_dir),

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from cinelake import runs
 from cinelake.plans import gold, publish, refresh
 from cinelake.schemas import REVIEW_COLUMNS
 from cinelake.sources import landing, zones
@@ -114,6 +115,7 @@ def test_full_and_incremental_refresh_share_their_tables(spark):
     assert clean.count() == 3
     named = spark.table("mixed_refresh.ratings")
     assert bag(rows) == bag(named) == bag(clean)
+    assert [tuple(r) for r in runs.most_reviewed(spark, lake).collect()] == [("Alpha", 3)]
     assert named.columns == clean.columns
 
 
