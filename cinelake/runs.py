@@ -9,6 +9,7 @@ tables write them under a fresh folder in the session's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.plans import analysis, estimates, gold, identity, model, publish, refine, reports
 from cinelake.session import scratch_path
@@ -27,6 +28,20 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _latest_ratings(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Ratings that include those of the source's latest day.
+
+    Of published ratings it returns that day alone: finding the date reads two columns,
+    and the scan then skips files and row groups of other days.
+    """
+    stored = publish.stored_ratings(spark, data_dir)
+    if stored is None:
+        return ratings(spark, data_dir)
+    of_source = stored.where(F.col("source") == source)
+    latest = of_source.agg(F.max("date")).first()[0]
+    return of_source.where(F.col("date") == F.lit(latest).cast("date"))
+
+
 # -- reports -------------------------------------------------------------------------
 
 
@@ -72,22 +87,22 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_count_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles rated on the retailer's latest rating day."""
-    return reports.latest_day_title_count(ratings(spark, data_dir), reports.AMAZON)
+    return reports.latest_day_title_count(_latest_ratings(spark, data_dir, reports.AMAZON), reports.AMAZON)
 
 
 def latest_best_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best retailer titles by rating sum on its latest day (mean at least 4.50)."""
-    return reports.latest_day_best_titles(ratings(spark, data_dir), reports.AMAZON)
+    return reports.latest_day_best_titles(_latest_ratings(spark, data_dir, reports.AMAZON), reports.AMAZON)
 
 
 def latest_count_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct titles rated on the subscription service's latest rating day."""
-    return reports.latest_day_title_count(ratings(spark, data_dir), reports.NETFLIX)
+    return reports.latest_day_title_count(_latest_ratings(spark, data_dir, reports.NETFLIX), reports.NETFLIX)
 
 
 def latest_best_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best subscription titles by rating sum on its latest day (mean at least 4.50)."""
-    return reports.latest_day_best_titles(ratings(spark, data_dir), reports.NETFLIX)
+    return reports.latest_day_best_titles(_latest_ratings(spark, data_dir, reports.NETFLIX), reports.NETFLIX)
 
 
 def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -10,7 +11,9 @@ import pytest
 
 from cinelake import runs
 from cinelake.plans import publish, report_sql, reports
+from cinelake.schemas import RATINGS_SCHEMA
 from cinelake.sources import zones
+from tests.conftest import explain_text
 
 DATAFRAME_REPORTS = {
     "catalog_size": reports.catalog_size,
@@ -38,6 +41,18 @@ def gold(spark, data_root):
     return zones.load_table(spark, root, "gold", "ratings")
 
 
+def test_latest_day_reports_skip_other_days(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    rows = [("1", "1", 5, dt.date(2005, 1, day), "Alpha", 2001, "netflix") for day in (1, 2, 2)]
+    publish.publish_gold_tables(spark.createDataFrame(rows, RATINGS_SCHEMA), root)
+    best = runs.latest_best_netflix(spark, root)
+    assert "EqualTo(date,2005-01-02)" in explain_text(best)
+    assert [tuple(r)[:3] for r in best.collect()] == [("Alpha", 10, 2)]
+    assert runs.latest_count_netflix(spark, root).first()[0] == 1
+    assert runs.latest_count_amazon(spark, root).first()[0] == 0
+    assert runs.latest_best_amazon(spark, root).count() == 0
+
+
 def _rows(df):
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
 
