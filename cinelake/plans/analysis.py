@@ -288,6 +288,26 @@ def dedupe_review_rows(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+#: First and last day on which each source is documented to hold ratings.
+DOCUMENTED_SPANS = {NETFLIX: ("1999-11-11", "2005-12-31"), AMAZON: ("1995-06-24", "2015-08-31")}
+
+
+def ratings_outside_span(ratings: DataFrame, spans: dict[str, tuple[str, str]] = DOCUMENTED_SPANS) -> DataFrame:
+    """Ratings dated before or after their source's span, per source, calendar year and side."""
+    sides = [
+        F.when((F.col("source") == source) & beyond, side)
+        for source, (first, last) in spans.items()
+        for side, beyond in (
+            ("before", F.col("date") < F.lit(first).cast("date")), ("after", F.col("date") > F.lit(last).cast("date")),
+        )
+    ]
+    return (
+        ratings.withColumn("side", F.coalesce(*sides)).where(F.col("side").isNotNull())
+        .groupBy("source", F.year("date").alias("rating_year"), "side")
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+
+
 # -- reference SQL (DuckDB dialect) ------------------------------------------------------
 
 # Reference SQL: per source and title volume, mean and distinct raters.
@@ -472,3 +492,13 @@ t AS (SELECT name,
       FROM f GROUP BY name)
 SELECT *, amazon_mean - netflix_mean AS gap FROM t WHERE amazon_count > 0 AND netflix_count > 0
 """
+
+# Reference SQL: ratings outside the documented spans.
+RATINGS_OUTSIDE_SPAN_SQL = RATINGS_CTE_SQL + """
+, spans(source, first, last) AS (
+  VALUES ('netflix', DATE '1999-11-11', DATE '2005-12-31'), ('amazon', DATE '1995-06-24', DATE '2015-08-31')
+)
+SELECT source, CAST(year(date) AS INTEGER) AS rating_year, CASE WHEN date < first THEN 'before' ELSE 'after' END AS side,
+       COUNT(*) AS rating_count, MIN(date) AS first_date, MAX(date) AS last_date
+FROM ratings JOIN spans USING (source) WHERE date NOT BETWEEN first AND last GROUP BY ALL
+"""

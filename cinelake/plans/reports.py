@@ -125,6 +125,18 @@ def top_release_year(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _missing(per_title: DataFrame, has_rows: Column, has_null_title: Column) -> DataFrame:
+    keep = ~has_rows | (~has_null_title & F.col("title").isNotNull() & ~F.col("in_source"))
+    return per_title.where(F.col("well_rated") & keep).select("title")
+
+
+def _well_rated_titles(ratings: DataFrame, source: str) -> DataFrame:
+    return ratings.groupBy("title").agg(
+        F.bool_or(F.col("ranking").isin(*WELL_RATED)).alias("well_rated"),
+        F.bool_or(F.col("source") == source).alias("in_source"),
+    )
+
+
 def missing_from(ratings: DataFrame, source: str) -> DataFrame:
     """Titles rated 4 or 5 anywhere that ``source`` lacks, with SQL ``NOT IN`` rules.
 
@@ -134,18 +146,23 @@ def missing_from(ratings: DataFrame, source: str) -> DataFrame:
     scalar aggregates over that stored per-title table, never a broadcast of the
     excluded titles.
     """
-    per_title = checkpointed(ratings.groupBy("title").agg(
-        F.bool_or(F.col("ranking").isin(*WELL_RATED)).alias("well_rated"),
-        F.bool_or(F.col("source") == source).alias("in_source"),
-    ))
-    source_has_rows = per_title.agg(F.coalesce(F.bool_or("in_source"), F.lit(False))).scalar()
-    source_has_null_title = per_title.agg(
+    per_title = checkpointed(_well_rated_titles(ratings, source))
+    has_rows = per_title.agg(F.coalesce(F.bool_or("in_source"), F.lit(False))).scalar()
+    has_null_title = per_title.agg(
         F.coalesce(F.bool_or(F.col("in_source") & F.col("title").isNull()), F.lit(False))
     ).scalar()
-    keep = ~source_has_rows | (
-        ~source_has_null_title & F.col("title").isNotNull() & ~F.col("in_source")
-    )
-    return per_title.where(F.col("well_rated") & keep).select("title")
+    return _missing(per_title, has_rows, has_null_title)
+
+
+def missing_from_stored(ratings: DataFrame, source: str) -> DataFrame:
+    """:func:`missing_from` for ratings that are cheap to read again, such as published ones.
+
+    Two searches that stop at the first row settle the ``NOT IN`` conditions, and nothing is
+    written.
+    """
+    of_source = ratings.where(F.col("source") == source)
+    has_rows, has_null_title = (not df.isEmpty() for df in (of_source, of_source.where(F.col("title").isNull())))
+    return _missing(_well_rated_titles(ratings, source), F.lit(has_rows), F.lit(has_null_title))
 
 
 def missing_from_amazon(ratings: DataFrame) -> DataFrame:

@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.plans import analysis, estimates, gold, identity, model, publish, refine, reports
+from cinelake.plans import (
+    analysis,
+    audience,
+    estimates,
+    events,
+    gold,
+    identity,
+    market,
+    model,
+    publish,
+    refine,
+    reports,
+)
 from cinelake.session import scratch_path
 from cinelake.sources import tables, zones
 
@@ -42,6 +54,13 @@ def _latest_ratings(spark: SparkSession, data_dir: str, source: str) -> DataFram
     return of_source.where(F.col("date") == F.lit(latest).cast("date"))
 
 
+def _missing_from(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    stored = publish.stored_ratings(spark, data_dir)
+    if stored is None:
+        return reports.missing_from(ratings(spark, data_dir), source)
+    return reports.missing_from_stored(stored, source)
+
+
 # -- reports -------------------------------------------------------------------------
 
 
@@ -67,12 +86,12 @@ def top_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_from_amazon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-rated titles the retailer does not carry (SQL NOT IN rules)."""
-    return reports.missing_from_amazon(ratings(spark, data_dir))
+    return _missing_from(spark, data_dir, reports.AMAZON)
 
 
 def missing_from_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-rated titles the subscription service does not carry (SQL NOT IN rules)."""
-    return reports.missing_from_netflix(ratings(spark, data_dir))
+    return _missing_from(spark, data_dir, reports.NETFLIX)
 
 
 def most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +124,35 @@ def latest_best_netflix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_day_best_titles(_latest_ratings(spark, data_dir, reports.NETFLIX), reports.NETFLIX)
 
 
+#: The twelve reports by the names they have in the market report.
+MARKET_REPORTS = {
+    "q01_catalog_size": catalog_size,
+    "q02_catalog_overlap": catalog_overlap,
+    "q03_rating_gap": rating_gap,
+    "q04_top_release_year": top_release_year,
+    "q05_missing_from_amazon": missing_from_amazon,
+    "q06_missing_from_netflix": missing_from_netflix,
+    "q07_most_reviewed": most_reviewed,
+    "q08_top_customers": top_customers,
+    "q09_latest_count_amazon": latest_count_amazon,
+    "q10_latest_best_amazon": latest_best_amazon,
+    "q11_latest_count_netflix": latest_count_netflix,
+    "q12_latest_best_netflix": latest_best_netflix,
+}
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the twelve reports, all read from one published state of gold.
+
+    Given raw tables, it publishes gold first; given a lake, it reads what is there.
+    """
+    lake = data_dir
+    if publish.stored_ratings(spark, data_dir) is None:
+        lake = scratch_path(spark, "lake")
+        publish.publish_gold_tables(ratings(spark, data_dir), lake)
+    return market.market_report({name: report(spark, lake) for name, report in MARKET_REPORTS.items()})
+
+
 def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subscription titles and ratings per release year."""
     return reports.release_year_counts(ratings(spark, data_dir))
@@ -196,6 +244,31 @@ def shared_titles_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.shared_titles_folded(ratings(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first rating who still rate in each later month."""
+    return audience.customer_retention(ratings(spark, data_dir))
+
+
+def launch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty titles that together please the most customers of both platforms."""
+    return audience.launch_catalog(ratings(spark, data_dir))
+
+
+def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen titles for every subscription customer."""
+    return audience.recommend_titles(ratings(spark, data_dir))
+
+
+def ratings_outside_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings dated outside the span that their source is documented to cover."""
+    return analysis.ratings_outside_span(ratings(spark, data_dir))
+
+
+def last_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of the log with the last purchase value up to it."""
+    return events.last_purchases(tables.load_table(spark, data_dir, "event_log"))
+
+
 def cross_platform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids active on both platforms, with their activity on each."""
     return analysis.cross_platform_customers(ratings(spark, data_dir))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("rating_lines", "title_lines", "reviews")
+RAW_TABLES = ("rating_lines", "title_lines", "reviews", "event_log")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

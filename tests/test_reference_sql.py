@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake import runs
-from cinelake.plans import analysis, gold, publish, refine, reports
+from cinelake.plans import analysis, audience, events, gold, publish, refine, reports
 from cinelake.sources import landing
 from tests.reference import assert_matches
 
@@ -58,13 +58,16 @@ CASES = {
     "zone_table": (runs.write_zone_table, refine.NORMALIZE_REVIEWS_SQL),
     "quarantine_summary": (runs.quarantine_summary, refine.QUARANTINE_SUMMARY_SQL),
     "shared_titles_folded": (runs.shared_titles_folded, analysis.SHARED_TITLES_FOLDED_SQL),
+    "retention": (runs.customer_retention, audience.CUSTOMER_RETENTION_SQL),
+    "outside_span": (runs.ratings_outside_span, analysis.RATINGS_OUTSIDE_SPAN_SQL),
+    "last_purchases": (runs.last_purchases, events.LAST_PURCHASES_SQL),
 }
 
 # The rows with nulls, repeated rows and repeated keys exercise the parsing rules.
 ODD_CASES = [
     "ratings", "fill", "block_ratings", "catalog", "amazon", "rejected_lines", "flagged_reviews",
     "file_summary", "duplicate_ids", "unrated", "unmatched", "top_customers", "movies_keyed", "normalized_overlap", "dedupe_reviews",
-    "quarantine_summary", "shared_titles_folded",
+    "quarantine_summary", "shared_titles_folded", "retention", "outside_span", "last_purchases",
 ]
 
 
