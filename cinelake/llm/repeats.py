@@ -117,27 +117,18 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition's anchors, those found in several texts or places.
+def _repeated_anchors(found: DataFrame) -> DataFrame:
+    """``(hash, crowded)`` of anchors that lie in different texts or places.
 
-    Equal texts count once, with the first place any of them has. The position of a crowded
-    anchor is returned as its complement, a negative number.
+    Equal texts count once. Counts and bounds combine before the shuffle, so an anchor that
+    a third of all texts hold arrives as one row per task.
     """
-    rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if rows is None or not len(rows):
-        return
-    hashes, place, body, size, at = (np.asarray(rows[c].combine_chunks()) for c in rows.column_names)
-    order = np.lexsort((place, at, size, body, hashes))
-    hashes, place, body, size, at = (c[order] for c in (hashes, place, body, size, at))
-    differs = lambda *columns: np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
-    once = differs(hashes, body, size, at)
-    hashes, place, body, size, at = (c[once] for c in (hashes, place, body, size, at))
-    new = differs(hashes)
-    several = ~(new & np.append(new[1:], True))
-    starts = np.flatnonzero(new)
-    at = np.where(np.repeat(np.diff(np.append(starts, len(at))) > CROWDED, np.diff(np.append(starts, len(at)))), ~at, at)
-    columns = [pa.array(c[several]) for c in (place, body, size, at)]
-    yield pa.RecordBatch.from_arrays(columns, ["place", "body", "size", "at"])
+    where = F.xxhash64("body", "size", "at")
+    return (
+        found.groupBy("hash")
+        .agg(F.min(where).alias("least"), F.max(where).alias("most"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("least") != F.col("most")).select("hash", (F.col("n") > CROWDED).alias("crowded"))
+    )
 
 
 def _parted(data: np.ndarray, crowded: np.ndarray, hashes, at, text, first, last) -> tuple[np.ndarray, ...]:
@@ -282,9 +273,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.xxhash64(body).alias("body"), F.octet_length(body).alias("size"), body.alias("text"),
     )
     long = texts.where(F.col("size") >= LENGTH)
-    found = long.mapInArrow(_find_anchors, "hash bigint, place bigint, body bigint, size int, at int")
-    repeated = found.repartition("hash").mapInArrow(_keep_repeated, "place bigint, body bigint, size int, at int")
-    marks = repeated.groupBy("body", "size").agg(F.min("place").alias("place"), F.collect_list("at").alias("marks"))
+    found = stored(
+        long.mapInArrow(_find_anchors, "hash bigint, place bigint, body bigint, size int, at int"), "anchors"
+    )
+    # Stored, so that Spark knows its size when it plans the join. The position of a crowded
+    # anchor is marked by its complement, a negative number.
+    repeated = found.join(stored(_repeated_anchors(found), "repeated"), "hash")
+    mark = F.when(F.col("crowded"), F.bitwise_not("at")).otherwise(F.col("at"))
+    marks = repeated.groupBy("body", "size").agg(F.min("place").alias("place"), F.collect_set(mark).alias("marks"))
     marked = stored(long.join(marks, ["body", "size", "place"]).dropDuplicates(["body", "size", "place"]), "marked")
     spans = (
         marked.mapInArrow(_cut_contexts, "hash bigint, place bigint, body bigint, size int, start int, context binary")
