@@ -98,7 +98,10 @@ def register_gold_tables(spark: SparkSession, database: str, root: str,
     queries["ratings"] = f"SELECT {', '.join(RATINGS_COLUMNS)} FROM {files['ratings']}"
     if "load_id" in zones.load_table(spark, root, GOLD, "ratings").columns:
         complete = catalog_source.parquet_at(zones.table_path(root, loads.META, loads.LOADED_FILES))
-        queries["ratings"] += f" WHERE load_id IN (SELECT load_id FROM {complete})"
+        queries["ratings"] += (
+            f" WHERE load_id IN (SELECT load_id FROM {complete})"
+            f" AND load_id NOT IN (SELECT path FROM {complete} WHERE kind = '{loads.REPLACES}')"
+        )
     catalog_source.register_views(spark, database, queries, database_location)
     return spark.table(f"{catalog_source.quoted(database)}.ratings")
 

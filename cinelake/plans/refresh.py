@@ -15,6 +15,7 @@ replaces the tables and takes every file.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,9 @@ def _load_silver(spark: SparkSession, lake: str, load_id: str, files: list[tuple
         block = landing.parse_raw_block_lines(landing.read_block_lines(spark, rating_paths))
     if review_paths:
         amazon = refine.normalize_reviews(landing.read_review_tsv(spark, review_paths))
+    erased = loads.erased_customers(spark, lake)
+    if not erased.isEmpty():
+        block, amazon = (df.join(erased, "customer_id", "left_anti").select(df.columns) for df in (block, amazon))
     zones.save_table(block, lake, SILVER, f"processed_netflix/load_id={load_id}")
     zones.save_table(amazon, lake, SILVER, f"amazon_final/load_id={load_id}")
 
@@ -84,6 +88,11 @@ def ratings_of_loads(spark: SparkSession, lake_root: str, load_ids: list[str]) -
     return ratings.where(F.col("load_id").isin(load_ids)).select(*RATINGS_COLUMNS)
 
 
+def _save_dimensions(ratings: DataFrame, lake: str) -> None:
+    zones.save_table(gold.customer_dimension(ratings), lake, GOLD, "customer")
+    zones.save_table(gold.movie_dimension(ratings), lake, GOLD, "movies")
+
+
 def full_refresh(spark: SparkSession, raw_root: str, lake_root: str, database: str | None = None) -> DataFrame:
     """Raw folders to three silver and three gold tables; returns gold ratings read back.
 
@@ -135,10 +144,45 @@ def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str,
 
     ratings = ratings_of_loads(spark, lake_root, list(known))
     if changed:
-        zones.save_table(gold.customer_dimension(ratings), lake_root, GOLD, "customer")
-        zones.save_table(gold.movie_dimension(ratings), lake_root, GOLD, "movies")
+        _save_dimensions(ratings, lake_root)
     for load_id in changed:
         loads.record_load(spark, lake_root, load_id, known[load_id], fingerprint)
     if database:
         register_gold_tables(spark, database, lake_root)
     return ratings
+
+
+def erase_customers(spark: SparkSession, lake_root: str, customers: DataFrame) -> DataFrame:
+    """Delete ``customers`` (their ``customer_id``) from a refreshed lake; returns gold ratings.
+
+    The ids are recorded first, so that no later refresh brings them back. Then the other
+    customers' rows are written as one new load, which replaces all earlier ones when it is
+    recorded; the earlier ones' files are emptied last. A run repeated after a stop goes
+    through the same steps and ends in the same state. Rows without a customer id stay.
+    """
+    loads.record_erased(spark, lake_root, customers)
+    erased = loads.erased_customers(spark, lake_root)
+    # File names only, never rows.
+    held = loads.loaded_files(spark, lake_root).collect()
+    if not held:
+        raise ValueError(f"no refresh has loaded files into {lake_root}")
+    current = sorted({row["load_id"] for row in held})
+    prints = {row["catalog_fp"] for row in held}
+    load_id = "E" + uuid.uuid4().hex[:16]
+    tables = [(SILVER, "processed_netflix"), (SILVER, "amazon_final"), (GOLD, "ratings")]
+    for zone, name in tables:
+        rows = zones.load_table(spark, lake_root, zone, name).where(F.col("load_id").isin(current)).drop("load_id")
+        kept = rows.join(erased, "customer_id", "left_anti").select(rows.columns)
+        zones.save_table(kept, lake_root, zone, f"{name}/load_id={load_id}")
+    # Without one catalogue for all, the next refresh looks the titles up again.
+    files = [(row["path"], row["kind"]) for row in held] + [(old, loads.REPLACES) for old in current]
+    loads.record_load(spark, lake_root, load_id, files, prints.pop() if len(prints) == 1 else "")
+
+    ratings = ratings_of_loads(spark, lake_root, [load_id])
+    _save_dimensions(ratings, lake_root)
+    for zone, name in tables:
+        stored = zones.load_table(spark, lake_root, zone, name)
+        empty = spark.createDataFrame([], stored.drop("load_id").schema)
+        for row in stored.where(F.col("load_id") != load_id).select("load_id").distinct().collect():
+            zones.save_table(empty, lake_root, zone, f"{name}/load_id={row['load_id']}")
+    return ratings

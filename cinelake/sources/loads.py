@@ -2,27 +2,36 @@
 
 A *load* is what one refresh took in: its rows lie in the partition ``load_id=<id>`` of
 the silver and gold tables, and its files are listed here in one file written last. A load
-without an entry here isn't complete, and readers leave it out.
+without an entry here isn't complete, and readers leave it out. A load can replace others:
+its record then names them too, so that readers change over at once.
+
+Customers who asked to be erased are listed beside the loads, for later ones to leave out.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.sources import zones
 
 META = "_meta"
 LOADED_FILES = "loaded_files"
+ERASED = "erased_customers"
+#: Kind of an entry whose path is the id of a load that this one replaces.
+REPLACES = "replaces"
 LOAD_SCHEMA = "path string, kind string, catalog_fp string, load_id string"
 
 
 def loaded_files(spark: SparkSession, lake: str) -> DataFrame:
     """One row per loaded file: its path and kind, the catalogue it was joined to, its load."""
     try:
-        return zones.load_table(spark, lake, META, LOADED_FILES)
+        entries = zones.load_table(spark, lake, META, LOADED_FILES)
     except AnalysisException:
         return spark.createDataFrame([], LOAD_SCHEMA)
+    replaced = entries.where(F.col("kind") == REPLACES).select(F.col("path").alias("load_id"))
+    return entries.where(F.col("kind") != REPLACES).join(replaced, "load_id", "left_anti").select(entries.columns)
 
 
 def record_load(spark: SparkSession, lake: str, load_id: str, files: list[tuple[str, str]],
@@ -38,3 +47,17 @@ def forget_loads(spark: SparkSession, lake: str) -> None:
     """Count no file as loaded, as before a job that replaces the tables whole."""
     if not loaded_files(spark, lake).isEmpty():
         zones.save_table(spark.createDataFrame([], LOAD_SCHEMA), lake, META, LOADED_FILES, partition_by=["load_id"])
+
+
+def erased_customers(spark: SparkSession, lake: str) -> DataFrame:
+    """``customer_id`` of everyone who was erased from this lake."""
+    try:
+        return zones.load_table(spark, lake, META, ERASED).distinct()
+    except AnalysisException:
+        return spark.createDataFrame([], "customer_id string")
+
+
+def record_erased(spark: SparkSession, lake: str, customers: DataFrame) -> None:
+    """Adds to the customers whom loads leave out; null ids are no customers."""
+    asked = customers.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").cast("string")).distinct()
+    asked.write.mode("append").parquet(zones.table_path(lake, META, ERASED))

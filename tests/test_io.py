@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cinelake import runs
 from cinelake.plans import gold, publish, refresh
@@ -135,6 +136,44 @@ def test_stopped_load_followed_by_a_new_file(spark, monkeypatch):
     assert bag(spark.table("stopped_refresh.ratings")) == bag(rows)
 
 
+def test_erased_customers_stay_out(spark, raw_root, monkeypatch):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    refresh.full_refresh(spark, raw_root, lake, "erased_reg")
+    asked = spark.createDataFrame([("10",), ("21",), (None,)], "customer_id string")
+    expected = Counter(row for row in EXPECTED_RATINGS if row[0] not in ("10", "21"))
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.loads, "record_load", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.erase_customers(spark, lake, asked)
+    assert bag(spark.table("erased_reg.ratings")) == Counter(EXPECTED_RATINGS)
+    for _ in range(2):
+        assert bag(refresh.erase_customers(spark, lake, asked)) == expected
+    assert bag(refresh.incremental_refresh(spark, raw_root, lake)) == expected
+    assert bag(spark.table("erased_reg.ratings")) == expected
+    for zone, name, column in (("silver", "processed_netflix", "customer_id"), ("silver", "amazon_final", "customer_id"),
+                               ("gold", "ratings", "customer_id"), ("gold", "customer", "id")):
+        assert not {r[0] for r in zones.load_table(spark, lake, zone, name).select(column).collect()} & {"10", "21"}
+    assert zones.load_table(spark, lake, "gold", "movies").count() == len({(r[1], r[4]) for r in expected})
+    assert bag(refresh.full_refresh(spark, raw_root, lake)) == expected
+
+
+def test_exports_of_several_formats(spark):
+    root = tempfile.mkdtemp(prefix="exports-")
+    # Made-up titles with signs that delimited files treat specially.
+    title = ' 007, "Äther" \\'
+    rows = review_table(spark, [dict(review_id="R1", product_id="01", product_title=title, vine="")])
+    folders = []
+    for fmt in ("csv", "json", "parquet"):
+        rows.write.format(fmt).options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+                                       ignoreTrailingWhiteSpace="false").save(f"{root}/{fmt}")
+        folders.append({"path": f"{root}/{fmt}", "fmt": fmt, "header": True})
+    read = landing.read_exports(spark, folders)
+    assert read.columns == REVIEW_COLUMNS
+    assert [(r["product_id"], r["product_title"], r["vine"]) for r in read.collect()] == [("01", title, None)] * 3
+    with pytest.raises(AnalysisException):
+        landing.read_exports(spark, [{"path": f"{root}/none", "fmt": "csv", "header": True}])
+
+
 def test_partitioned_ratings_by_name(spark):
     root = tempfile.mkdtemp(prefix="lake-")
     df = gold.build_ratings(line_table(spark, RATING_FILES), line_table(spark, TITLE_FILES),
