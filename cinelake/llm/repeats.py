@@ -9,6 +9,10 @@ Sorting the suffixes of all positions is not needed. Each string of 100 bytes ha
 the 32 bytes in it with the least hash. Equal strings have equal anchors, and neighbouring
 strings mostly share theirs, so there is one anchor for about 35 bytes. Only suffixes around
 anchors that occur more than once are sorted. Anchors, not texts, are shuffled to find them.
+
+An anchor that very many strings share, as in a common passage or a run of one character,
+would bring all of them to one task. Its strings are found by 128 bits of hashes instead:
+the earliest of each is a minimum that combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -27,14 +31,13 @@ from cinelake.llm.words import mixed
 #: Bytes of a repeated string, and of the anchor within it.
 LENGTH = 100
 ANCHOR = 32
-#: An anchor found more often is crowded. Its strings are parted by where in them it lies, in
-#: steps of so many bytes, and go by all bytes that the strings of a part share.
+#: An anchor found more often is crowded.
 CROWDED = 2000
-STEP = 23
 #: Bytes that are hashed at a time; a longer text is hashed alone. Positions take 32 bits.
 BLOCK = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_OTHER_BASE = 0xD1342543DE82EF97
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _PLACE = np.uint64((1 << 32) - 1)
 
@@ -45,13 +48,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def stretch_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def stretch_hashes(data: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
     """Hash of the ``length`` bytes from each position on."""
     if len(data) < length:
         return np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mixed((sums[length:] - sums[:-length]) * _powers(pow(_BASE, -1, 1 << 64), len(data) - length + 1))
+    np.cumsum(_BYTE[data] * _powers(base, len(data)), out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * _powers(pow(base, -1, 1 << 64), len(data) - length + 1))
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -131,43 +134,79 @@ def _repeated_anchors(found: DataFrame) -> DataFrame:
     )
 
 
-def _parted(data: np.ndarray, crowded: np.ndarray, hashes, at, text, first, last) -> tuple[np.ndarray, ...]:
-    """Keys, texts and first and last strings of anchors, those of crowded ones in parts."""
-    parts = [(hashes[~crowded], *(c[~crowded] for c in (text, first, last)))]
-    if crowded.any():
-        hashes, at, text, first, last = (c[crowded] for c in (hashes, at, text, first, last))
-        shared = stretch_hashes(data, LENGTH - STEP + 1)
-        for nearest in range(0, LENGTH - ANCHOR + 1, STEP):
-            low, high = np.maximum(first, at - nearest - STEP + 1), np.minimum(last, at - nearest)
-            some = low <= high
-            keys = mixed(shared[at[some] - nearest] + np.uint64(nearest))
-            parts.append((keys, text[some], low[some], high[some]))
-    return tuple(np.concatenate(columns) for columns in zip(*parts, strict=True))
-
-
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all strings around each repeated anchor."""
+    """The bytes of all strings around each repeated anchor that is not crowded."""
     for batch in _blocks(batches, "text"):
         data, offsets = _bytes_of(batch.column("text"))
-        found = anchors(data, offsets)
+        hashes, at, text, first, last = anchors(data, offsets)
         marks = batch.column("marks")
-        marked, before = np.asarray(marks.flatten()), np.repeat(offsets[:-1], np.diff(np.asarray(marks.offsets)))
-        crowded = before[marked < 0] + ~marked[marked < 0]
-        kept = np.isin(found[1], np.append(before[marked >= 0] + marked[marked >= 0], crowded))
-        found = tuple(column[kept] for column in found)
-        keys, text, first, last = _parted(data, np.isin(found[1], crowded), *found)
+        marked = np.repeat(offsets[:-1], np.diff(np.asarray(marks.offsets))) + np.asarray(marks.flatten())
+        kept = np.isin(at, marked)
+        hashes, text, first, last = (column[kept] for column in (hashes, text, first, last))
         lengths = last - first + LENGTH
         cut = data[_gathered(first, lengths)]
         ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
         context = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(cut)])
         rows = pa.array(text)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
+            [pa.array(hashes.view(np.int64)), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
              pa.array((first - offsets[text]).astype(np.int32)), context],
             ["hash", "place", "body", "size", "start", "context"],
         )
 
 
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each string around crowded anchors."""
+    for batch in _blocks(batches, "text"):
+        data, offsets = _bytes_of(batch.column("text"))
+        hashes, _, text, first, last = anchors(data, offsets)
+        kept = np.isin(hashes.view(np.int64), np.asarray(batch.column("crowded").flatten()))
+        count = (last - first + 1)[kept]
+        starts, text = _gathered(first[kept], count), np.repeat(text[kept], count)
+        one, other = (stretch_hashes(data, LENGTH, base).view(np.int64) for base in (_BASE, _OTHER_BASE))
+        for low in range(0, len(starts), 100_000):
+            at, of = starts[low : low + 100_000], text[low : low + 100_000]
+            rows = pa.array(of)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(one[at]), pa.array(other[at]), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
+                 pa.array((at - offsets[of]).astype(np.int32))],
+                ["one", "other", "place", "body", "size", "start"],
+            )
+
+
+def _join_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of strings that start one byte after another; rows are sorted by text and start."""
+    for batch in batches:
+        body, size, start = (np.asarray(batch.column(c)) for c in ("body", "size", "start"))
+        new = np.ones(len(batch), dtype=bool)
+        new[1:] = (body[1:] != body[:-1]) | (size[1:] != size[:-1]) | (start[1:] != start[:-1] + 1)
+        last = np.append(new[1:], True)[: len(new)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(body[new]), pa.array(size[new]), pa.array(start[new]), pa.array(start[last] + np.int32(LENGTH))],
+            ["body", "size", "start", "end"],
+        )
+
+
+def _crowded_repeats(marked: DataFrame) -> DataFrame:
+    """Stretches of repeated strings around crowded anchors.
+
+    The strings are hashed twice rather than stored, as they take more room than their texts.
+    """
+    strings = marked.where(F.size("crowded") > 0).select("place", "body", "size", "text", "crowded").mapInArrow(
+        _hash_strings, "one bigint, other bigint, place bigint, body bigint, size int, start int"
+    )
+    where = F.struct("place", "start", "body", "size")
+    firsts = (
+        strings.groupBy("one", "other").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+        .where(F.col("first") != F.col("last")).select("one", "other", "first")
+    )
+    return (
+        strings.join(stored(firsts, "firsts"), ["one", "other"]).where(where != F.col("first"))
+        .select("body", "size", "start").repartition("body", "size").sortWithinPartitions("body", "size", "start")
+        .mapInArrow(_join_strings, "body bigint, size int, start int, end int")
+    )
+
+
 def seen_before(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which of the strings at ``starts`` equal one that comes earlier in ``starts``.
 
@@ -276,16 +315,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = stored(
         long.mapInArrow(_find_anchors, "hash bigint, place bigint, body bigint, size int, at int"), "anchors"
     )
-    # Stored, so that Spark knows its size when it plans the join. The position of a crowded
-    # anchor is marked by its complement, a negative number.
+    # Stored, so that Spark knows its size when it plans the join. Crowded anchors are marked by
+    # their hash, as a text may hold one at very many positions.
     repeated = found.join(stored(_repeated_anchors(found), "repeated"), "hash")
-    mark = F.when(F.col("crowded"), F.bitwise_not("at")).otherwise(F.col("at"))
-    marks = repeated.groupBy("body", "size").agg(F.min("place").alias("place"), F.collect_set(mark).alias("marks"))
+    marks = repeated.groupBy("body", "size").agg(
+        F.min("place").alias("place"), F.collect_set(F.when(~F.col("crowded"), F.col("at"))).alias("marks"),
+        F.collect_set(F.when(F.col("crowded"), F.col("hash"))).alias("crowded"),
+    )
     marked = stored(long.join(marks, ["body", "size", "place"]).dropDuplicates(["body", "size", "place"]), "marked")
     spans = (
-        marked.mapInArrow(_cut_contexts, "hash bigint, place bigint, body bigint, size int, start int, context binary")
+        marked.drop("crowded").mapInArrow(_cut_contexts, "hash bigint, place bigint, body bigint, size int, start int, context binary")
         .repartition("hash").sortWithinPartitions("hash")
         .mapInArrow(_find_repeats, "body bigint, size int, start int, end int")
+        .union(_crowded_repeats(marked))
         .groupBy("body", "size").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     left = marked.select("body", "size", "text").join(spans, ["body", "size"]).mapInArrow(

@@ -97,9 +97,9 @@ def test_near_duplicates_match_all_pairs(docs):
     assert simhash.without_near_duplicates(docs).count() == len(set(group))
 
 
-def test_repeats_match_all_strings(docs):
-    found, seen = by_id(repeats.remove_repeats(docs.where("doc_id is not null"))), set()
-    for key, text in sorted({(r["doc_id"], r["text"] or "") for r in docs.where("doc_id is not null").collect()}):
+def check_repeats(docs):
+    found, seen = by_id(repeats.remove_repeats(docs)), set()
+    for key, text in sorted({(r["doc_id"], r["text"] or "") for r in docs.collect()}):
         data = text.encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -111,6 +111,31 @@ def test_repeats_match_all_strings(docs):
         assert (found[key]["n_removed"], found[key]["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_repeats_match_all_strings(docs, monkeypatch):
+    check_repeats(docs.where("doc_id is not null"))
+    monkeypatch.setattr(repeats, "CROWDED", 1)
+    check_repeats(docs.where("doc_id is not null"))
+
+
+def test_runs_of_one_character_do_not_gather(spark, monkeypatch):
+    find, most = repeats._find_repeats, repeats.CROWDED * 2 * repeats.LENGTH
+
+    def watched(batches):
+        def sized():
+            held: dict[int, int] = {}
+            for batch in batches:
+                for key, context in zip(batch["hash"].to_pylist(), batch["context"].to_pylist(), strict=True):
+                    held[key] = held.get(key, 0) + len(context)
+                assert max(held.values(), default=0) <= most
+                yield batch
+
+        return find(sized())
+
+    monkeypatch.setattr(repeats, "_find_repeats", watched)
+    texts = [f"{prose(i, 20)}\n{'-' * 200}\n{prose(i + 50, 20)}" for i in range(40)] + ["=" * 20_000, "ab" * 500]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_benchmark_items_are_found_when_edited(spark):
     item = prose(7, 30).split()
     edited = " ".join(["other", *item[1:]])
