@@ -73,6 +73,24 @@ def test_review_exports_with_reordered_columns(spark, raw_root):
     assert bag(refresh.full_refresh(spark, raw_root, lake)) == Counter(EXPECTED_RATINGS)
 
 
+def test_review_exports_with_other_headers_are_not_lost(spark, raw_root):
+    expected = bag(landing.read_review_tsv(spark, f"{raw_root}/amazon"))
+    turned = REVIEW_COLUMNS[::-1]
+
+    def lines(columns, rows, end=""):
+        return ["\t".join(columns) + end] + ["\t".join(row.get(c) or "" for c in columns) + end for row in rows]
+
+    _write_lines(f"{raw_root}/amazon/part1.tsv", lines(turned, REVIEWS[:2]))
+    _write_lines(f"{raw_root}/amazon/part2.tsv", lines(REVIEW_COLUMNS, REVIEWS[2:3]))
+    marked = lines(REVIEW_COLUMNS, REVIEWS[3:4])
+    _write_lines(f"{raw_root}/amazon/part3.tsv", ["\ufeff" + marked[0], *marked[1:]])
+    _write_lines(f"{raw_root}/amazon/part4.tsv", lines(REVIEW_COLUMNS, REVIEWS[4:], "\r"))
+    assert bag(landing.read_review_tsv(spark, f"{raw_root}/amazon")) == expected
+    _write_lines(f"{raw_root}/amazon/part5.tsv", lines(REVIEW_COLUMNS[1:], REVIEWS[:1]))
+    with pytest.raises(ValueError, match="part5.tsv"):
+        refresh.incremental_refresh(spark, raw_root, tempfile.mkdtemp(prefix="lake-"))
+
+
 def test_full_refresh_twice(spark, raw_root):
     lake = tempfile.mkdtemp(prefix="lake-")
     first = bag(refresh.full_refresh(spark, raw_root, lake))
