@@ -37,6 +37,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>?""", re.S)
+#: A slash that ends an attribute without quotes, and so does not close its tag.
+_VALUE_SLASH = re.compile(r"""=\s*[^\s"'>]*/$""")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _KEEP = re.compile(r"""\sdata-keep(?:="(\w+)")?""")
 
@@ -83,6 +85,8 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         tag = tag.lower()
+        if tag == "svg" and attributes.endswith("/") and not _VALUE_SLASH.search(attributes):
+            continue
         if tag in RAW and not closing:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)

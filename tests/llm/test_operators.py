@@ -181,3 +181,11 @@ def test_page_text_and_exact_marginals():
     weights = extraction.train(PAGES)
     page = "<nav><a>Home</a></nav><article><h1>T</h1><p>A &amp; b<br>\n c<p>No.</article><div class=ad>Buy</div><script>1<2</script>"
     assert extraction.main_text(page, weights) == "T\nA & b c\nNo." and extraction.main_text("", weights) == ""
+
+
+def test_page_text_goes_on_after_a_closed_svg():
+    def text(page):
+        return "".join(piece for _, pieces in extraction.parse(page).texts for piece in pieces)
+
+    assert text('<p>A<svg width="1"/>b<svg/>c<svg><path/>x</svg>d') == "Abcd"
+    assert text("<p>A<svg width=1/>x</svg>b") == "Ab"
