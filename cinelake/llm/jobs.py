@@ -16,6 +16,7 @@ from cinelake.llm import (
     extraction,
     neighbours,
     packing,
+    ranking,
     repeats,
     secrets,
     sharding,
@@ -93,3 +94,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without long strings seen before."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return ranking.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

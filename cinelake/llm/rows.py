@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.session import scratch_path
@@ -30,6 +32,24 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
 
 
+def bounded_parts(rows: DataFrame, text: str, size: int) -> Iterator[list[Row]]:
+    """All rows in lists whose texts take ``size`` bytes at most, or hold one longer text.
+
+    For queries that are looked for in a larger table: the driver and the tasks hold one list
+    at a time, however many rows there are.
+    """
+    part, held = [], 0
+    for row in rows.toLocalIterator():
+        length = len((row[text] or "").encode())
+        if part and held + length > size:
+            yield part
+            part, held = [], 0
+        part.append(row)
+        held += length
+    if part:
+        yield part
+
+
 def row_spread() -> Column:
     """A well-mixed long that differs between rows, repeated ones included."""
     return F.xxhash64(F.monotonically_increasing_id())

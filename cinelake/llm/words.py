@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -52,3 +54,32 @@ def bits_of(hashes: np.ndarray) -> np.ndarray:
 def from_bits(bits: np.ndarray) -> np.ndarray:
     """The inverse of :func:`bits_of`."""
     return np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+
+
+#: Each byte of a UTF-8 text as part of a word, A to Z in lower case, or as a space.
+_WORD_BYTES = bytes(
+    b | 0x20 if 65 <= b <= 90 else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)
+)
+#: Bytes of a text that are cut into words at a time.
+_PIECE = 1 << 20
+
+
+def coded_words(text: bytes, codes: dict[bytes, int]) -> np.ndarray:
+    """The code of each word of a UTF-8 text, or -1.
+
+    Words are stretches of ASCII letters and digits and of all characters beyond ASCII; only
+    A to Z are taken in lower case.
+    """
+    text, found, start = text.translate(_WORD_BYTES), [], 0
+    while start < len(text):
+        end = text.find(b" ", start + _PIECE)
+        end = len(text) if end < 0 else end
+        words = text[start:end].split()
+        found.append(np.fromiter(map(codes.get, words, repeat(-1)), np.int32, len(words)))
+        start = end
+    return np.concatenate(found) if found else np.zeros(0, np.int32)
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The words that :func:`coded_words` codes."""
+    return text.encode().translate(_WORD_BYTES).split()
