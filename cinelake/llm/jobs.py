@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import (
     decontaminate,
     extraction,
+    licences,
     neighbours,
     packing,
     ranking,
@@ -99,3 +100,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that best match the words of each benchmark item."""
     return ranking.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return licences.scan_licences(table(spark, data_dir, "documents"))
