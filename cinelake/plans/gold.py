@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ from cinelake.plans.refine import (
 from cinelake.schemas import RATINGS_COLUMNS
 
 
-def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Attach catalogue title and release year to block ratings; tag 'netflix'.
 
     The join matches the block movie id read as an integer ('003' matches 3) and
     keeps the original id text. A catalogue id listed twice doubles its ratings; a
     rating without a catalogue entry keeps null title and year. Adaptive execution
     chooses the join from measured sizes: it broadcasts a small catalogue, or shuffles
-    and splits the hot movie's partition.
+    and splits the hot movie's partition. The columns ``keep`` of the ratings come last.
     """
     titles = catalog.where(F.col("movie_id").isNotNull()).select(
         F.col("movie_id").alias("_catalog_id"), "title", "year"
@@ -30,13 +32,24 @@ def enrich_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     keyed = block_ratings.withColumn("_movie_int", whole_number("movie_id"))
     joined = keyed.join(titles, F.col("_movie_int") == F.col("_catalog_id"), "left")
     return joined.select(
-        "customer_id", "movie_id", "ranking", "date", "title", "year", F.lit("netflix").alias("source")
+        "customer_id", "movie_id", "ranking", "date", "title", "year", F.lit("netflix").alias("source"), *keep
     )
 
 
-def unify_ratings(netflix: DataFrame, amazon: DataFrame) -> DataFrame:
+def unify_ratings(netflix: DataFrame, amazon: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Gold ``ratings``: the bag union of both sources, nothing deduplicated."""
-    return netflix.select(*RATINGS_COLUMNS).unionByName(amazon.select(*RATINGS_COLUMNS))
+    return netflix.select(*RATINGS_COLUMNS, *keep).unionByName(amazon.select(*RATINGS_COLUMNS, *keep))
+
+
+def laid_out_by_date(ratings: DataFrame) -> DataFrame:
+    """Ratings dealt out and sorted for storing, so that a reader of one source's recent days
+    skips most files, row groups and pages.
+
+    Rows of one source and month come together; adaptive execution splits crowded months
+    over several tasks and merges small ones.
+    """
+    months = ratings.withColumn("_month", F.trunc("date", "month")).hint("rebalance", "source", "_month")
+    return months.drop("_month").sortWithinPartitions("source", "date")
 
 
 def build_ratings(rating_lines: DataFrame, title_lines: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """Publishing jobs: silver and gold zone tables from typed rows, and their names.
 
-Every table is replaced whole (overwrite), so a rerun or a run restarted after a
-stop ends exactly as one clean run. Gold is built from silver read back, and the
-dimensions from gold ratings read back, so each stage reads its input once and the
-dimensions always match the fact table written in the same run.
+Tables are replaced whole and all at once (see :mod:`cinelake.sources.states`), so a rerun or a
+run restarted after a stop ends exactly as one clean run. The dimensions are taken from gold
+ratings read back, so they always match the fact table written in the same run. Customers
+who were erased from the lake stay out.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.plans import gold, refine
-from cinelake.schemas import RATINGS_COLUMNS
+from cinelake.schemas import RATINGS_COLUMNS, STORED_TABLES
 from cinelake.sources import catalog as catalog_source
-from cinelake.sources import loads, zones
+from cinelake.sources import states, zones
 
 SILVER = "silver"
 GOLD = "gold"
@@ -23,8 +22,15 @@ SILVER_TABLES = ("processed_netflix", "netflix_movie_title", "amazon_final")
 GOLD_TABLES = ("ratings", "customer", "movies")
 
 
-def _row_counts(spark: SparkSession, root: str, zone: str, names: tuple[str, ...]) -> DataFrame:
-    counts = [(name, zones.load_table(spark, root, zone, name).count()) for name in names]
+def _switched(spark: SparkSession, root: str, parts: dict[str, str]) -> DataFrame:
+    """Replaces these tables by one part each; returns (table_name, row_count) per table.
+
+    The lake's files count as not loaded then, so the next refresh takes all of them.
+    """
+    state = states.current(spark, root)
+    state.pop("loaded_files", None)
+    states.switch(spark, root, {**state, **{name: [part] for name, part in parts.items()}})
+    counts = [(name, states.read_parts(spark, root, name, [part]).count()) for name, part in parts.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -32,11 +38,11 @@ def publish_silver_tables(
     block_ratings: DataFrame, catalog: DataFrame, amazon: DataFrame, root: str
 ) -> DataFrame:
     """Write the three silver tables; returns (table_name, row_count) per table."""
-    loads.forget_loads(block_ratings.sparkSession, root)
-    zones.save_table(block_ratings, root, SILVER, "processed_netflix")
-    zones.save_table(catalog, root, SILVER, "netflix_movie_title")
-    zones.save_table(amazon, root, SILVER, "amazon_final")
-    return _row_counts(block_ratings.sparkSession, root, SILVER, SILVER_TABLES)
+    spark = block_ratings.sparkSession
+    states.clear_foreign(spark, root, states.current(spark, root))
+    block_ratings, amazon = states.without_erased(spark, root, block_ratings, amazon)
+    rows = zip(SILVER_TABLES, (block_ratings, catalog, amazon), strict=True)
+    return _switched(spark, root, {name: states.write_part(df, root, name) for name, df in rows})
 
 
 def publish_silver(
@@ -52,14 +58,15 @@ def publish_silver(
 
 
 def publish_gold_tables(ratings: DataFrame, root: str) -> DataFrame:
-    """Write gold ratings, then the dimensions from the ratings read back."""
+    """Write gold ratings and the dimensions of the ratings read back."""
     spark = ratings.sparkSession
-    loads.forget_loads(spark, root)
-    zones.save_table(ratings, root, GOLD, "ratings")
-    written = zones.load_table(spark, root, GOLD, "ratings")
-    zones.save_table(gold.customer_dimension(written), root, GOLD, "customer")
-    zones.save_table(gold.movie_dimension(written), root, GOLD, "movies")
-    return _row_counts(spark, root, GOLD, GOLD_TABLES)
+    states.clear_foreign(spark, root, states.current(spark, root))
+    (ratings,) = states.without_erased(spark, root, ratings)
+    parts = {"ratings": states.write_part(gold.laid_out_by_date(ratings), root, "ratings")}
+    written = states.read_parts(spark, root, "ratings", [parts["ratings"]])
+    parts["customer"] = states.write_part(gold.customer_dimension(written), root, "customer")
+    parts["movies"] = states.write_part(gold.movie_dimension(written), root, "movies")
+    return _switched(spark, root, parts)
 
 
 def write_partitioned_ratings(ratings: DataFrame, root: str) -> DataFrame:
@@ -67,40 +74,32 @@ def write_partitioned_ratings(ratings: DataFrame, root: str) -> DataFrame:
 
     Returns the table read back; ``source`` comes back as the last column.
     """
-    loads.forget_loads(ratings.sparkSession, root)
-    zones.save_table(ratings, root, GOLD, "ratings", partition_by=["source"])
-    return zones.load_table(ratings.sparkSession, root, GOLD, "ratings").select(*ratings.columns)
+    spark = ratings.sparkSession
+    states.clear_foreign(spark, root, states.current(spark, root))
+    (kept,) = states.without_erased(spark, root, ratings)
+    part = states.write_part(kept, root, "ratings", partition_by=["source"])
+    _switched(spark, root, {"ratings": part})
+    return states.read_parts(spark, root, "ratings", [part]).select(*ratings.columns)
 
 
 def stored_ratings(spark: SparkSession, root: str) -> DataFrame | None:
-    """Gold ratings of the lake at ``root``, complete loads only; None if it holds none."""
-    try:
-        ratings = zones.load_table(spark, root, GOLD, "ratings")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    if "load_id" in ratings.columns:
-        complete = loads.loaded_files(spark, root).select("load_id").distinct()
-        ratings = ratings.join(complete, "load_id", "left_semi")
-    return ratings.select(*RATINGS_COLUMNS)
+    """Gold ratings of the newest state of the lake at ``root``; None if it has none."""
+    parts = states.current(spark, root).get("ratings")
+    return parts and states.read_parts(spark, root, "ratings", parts).select(*RATINGS_COLUMNS)
 
 
 def register_gold_tables(spark: SparkSession, database: str, root: str,
                          database_location: str | None = None) -> DataFrame:
     """Make gold ratings, customer and movies queryable by name; returns the ratings.
 
-    Ratings show the same columns however they are partitioned, and of tables that hold
-    separate loads only the complete ones.
+    The names always show the lake's newest state, with the columns of each table.
     """
-    files = {name: catalog_source.parquet_at(zones.table_path(root, GOLD, name)) for name in GOLD_TABLES}
-    queries = {name: f"SELECT * FROM {relation}" for name, relation in files.items()}
-    queries["ratings"] = f"SELECT {', '.join(RATINGS_COLUMNS)} FROM {files['ratings']}"
-    if "load_id" in zones.load_table(spark, root, GOLD, "ratings").columns:
-        complete = catalog_source.parquet_at(zones.table_path(root, loads.META, loads.LOADED_FILES))
-        queries["ratings"] += (
-            f" WHERE load_id IN (SELECT load_id FROM {complete})"
-            f" AND load_id NOT IN (SELECT path FROM {complete} WHERE kind = '{loads.REPLACES}')"
+    queries = {}
+    for name in GOLD_TABLES:
+        columns = RATINGS_COLUMNS if name == "ratings" else STORED_TABLES[name][1].names
+        files = catalog_source.parquet_at(zones.table_path(root, GOLD, name))
+        queries[name] = (
+            f"SELECT {', '.join(columns)} FROM {files} WHERE {states.PART} IN ({states.newest_parts_sql(root, name)})"
         )
     catalog_source.register_views(spark, database, queries, database_location)
     return spark.table(f"{catalog_source.quoted(database)}.ratings")

@@ -6,6 +6,8 @@ rules for dirty values, so that every raw line or row is either used or reported
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def fill_block_headers(lines: DataFrame, chunk: str | None = None,
 
 def classify_block_lines(lines: DataFrame, chunk: str | None = None,
                          chunk_rows: int = DEFAULT_CHUNK_ROWS, by: str = "file",
-                         order: str = "line_no") -> DataFrame:
-    """Every rating line with its parsed fields and its fate.
+                         order: str = "line_no", keep: Sequence[str] = ()) -> DataFrame:
+    """Every rating line with its parsed fields, its fate and the columns ``keep``.
 
     ``kind`` is 'header', 'rating' (all four rating fields parse) or 'rejected';
     rejected lines carry the first ``reason`` that applies: 'no_header', 'blank',
@@ -60,6 +62,7 @@ def classify_block_lines(lines: DataFrame, chunk: str | None = None,
         rating_value(F.get(fields, 1)).alias("ranking"),
         strict_date(F.get(fields, 2)).alias("date"),
         F.size(fields).alias("field_count"),
+        *keep,
     )
     complete = (
         F.col("movie_id").isNotNull() & F.col("customer_id").isNotNull()
@@ -81,16 +84,17 @@ def classify_block_lines(lines: DataFrame, chunk: str | None = None,
 
 
 def parse_block_ratings(lines: DataFrame, chunk: str | None = None, by: str = "file",
-                        order: str = "line_no") -> DataFrame:
+                        order: str = "line_no", keep: Sequence[str] = ()) -> DataFrame:
     """Typed ratings, one per valid rating line, with the movie id of its block.
 
     Output (silver ``processed_netflix``): movie_id string, customer_id string,
-    ranking int, date date. Repeated lines stay; ratings are not range-checked.
+    ranking int, date date. Repeated lines stay; ratings are not range-checked. The
+    columns ``keep`` of ``lines`` come last.
     """
     return (
-        classify_block_lines(lines, chunk=chunk, by=by, order=order)
+        classify_block_lines(lines, chunk=chunk, by=by, order=order, keep=keep)
         .where(F.col("kind") == "rating")
-        .select("movie_id", "customer_id", "ranking", "date")
+        .select("movie_id", "customer_id", "ranking", "date", *keep)
     )
 
 
@@ -219,12 +223,12 @@ def unmatched_ratings(block_ratings: DataFrame, catalog: DataFrame) -> DataFrame
 # -- reviews -----------------------------------------------------------------------------
 
 
-def normalize_reviews(reviews: DataFrame, marketplace: str = "US") -> DataFrame:
+def normalize_reviews(reviews: DataFrame, marketplace: str = "US", keep: Sequence[str] = ()) -> DataFrame:
     """Silver ``amazon_final``: reviews of one marketplace in the common rating shape.
 
     customer_id is read as a 32-bit integer and written back as text, ranking and
     date follow the lenient rules, year is the review year and source 'amazon'.
-    Nulls and repeated rows stay.
+    Nulls and repeated rows stay. The columns ``keep`` of ``reviews`` come last.
     """
     date = strict_date("review_date")
     return reviews.where(F.col("marketplace") == marketplace).select(
@@ -235,6 +239,7 @@ def normalize_reviews(reviews: DataFrame, marketplace: str = "US") -> DataFrame:
         F.col("product_title").alias("title"),
         F.year(date).alias("year"),
         F.lit("amazon").alias("source"),
+        *keep,
     )
 
 

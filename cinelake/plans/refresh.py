@@ -1,96 +1,150 @@
-"""Refresh jobs: raw landing folders to silver and gold tables, whole or file by file.
-
-Each run lists the raw rating files and review exports, loads the ones not yet recorded
-as one *load*, and stores that load's rows as the partition ``load_id=<id>`` of
-``processed_netflix``, ``amazon_final`` and ``ratings``. The id is a digest of the load's
-file paths, so a run restarted after a stop overwrites the same partition. The record of
-a load is written after all tables, which makes it the commit: readers take complete
-loads only.
-
-The catalogue is reread whole on every run; when it has changed, the gold partitions are
-rebuilt from their silver rows. A full refresh forgets all loads first, so that its run
-replaces the tables and takes every file.
+"""Refresh jobs: raw landing folders to silver and gold tables, and what keeps them right.
+
+Each job writes its rows as new parts of the tables and then switches the lake to a state
+that lists them (see :mod:`cinelake.sources.states`). Readers find all tables of one state at
+every moment, and a job that is run again after a stop starts from the last complete one.
+
+Stored ratings know the raw file that they come from, by a key. Jobs that correct, erase or
+retitle some ratings copy only the parts that hold such rows.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.parsing import whole_number
+from cinelake.operators.bags import bag_changes
+from cinelake.operators.materialize import checkpointed
 from cinelake.plans import gold, refine
-from cinelake.plans.publish import GOLD, SILVER, register_gold_tables
-from cinelake.schemas import BLOCK_RATING_SCHEMA, RATINGS_COLUMNS, RATINGS_SCHEMA
-from cinelake.sources import landing, loads, zones
+from cinelake.plans.publish import register_gold_tables
+from cinelake.schemas import FILE_KEY, LOADED_FILE_SCHEMA, RATINGS_COLUMNS, STORED_TABLES
+from cinelake.sources import landing, states
 
 RATING_FILES = "netflix/combined_data_*.txt"
 TITLE_FILES = "netflix/movie_titles*.csv"
 REVIEW_FOLDER = "amazon"
 
+#: Load checks of :func:`checked_refresh` and the limits that a delivery must keep.
+MOST_BAD_LINES = 0.05
+LEAST_ROWS = 0.5
 
-def _list_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
-    try:
-        files = spark.read.format("binaryFile").load(pattern).select("path")
-    except AnalysisException:
-        files = spark.createDataFrame([], "path string")
-    return files.withColumn("kind", F.lit(kind))
-
-
-def _fingerprint(catalog: DataFrame) -> str:
-    digest = catalog.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("movie_id", "year", "title").cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{digest['n']}:{digest['h']}"
-
-
-def _start_tables(spark: SparkSession, lake: str) -> None:
-    """Replace the tables by empty ones that are partitioned by load."""
-    for zone, name, schema in (
-        (SILVER, "processed_netflix", BLOCK_RATING_SCHEMA),
-        (SILVER, "amazon_final", RATINGS_SCHEMA),
-        (GOLD, "ratings", RATINGS_SCHEMA),
-    ):
-        empty = spark.createDataFrame([], schema).withColumn("load_id", F.lit(""))
-        zones.save_table(empty, lake, zone, name, partition_by=["load_id"])
-
-
-def _load_silver(spark: SparkSession, lake: str, load_id: str, files: list[tuple[str, str]]) -> None:
-    rating_paths = [path for path, kind in files if kind == "rating"]
-    review_paths = [path for path, kind in files if kind == "review"]
-    block = spark.createDataFrame([], BLOCK_RATING_SCHEMA)
-    amazon = spark.createDataFrame([], RATINGS_SCHEMA)
-    if rating_paths:
-        block = landing.parse_raw_block_lines(landing.read_block_lines(spark, rating_paths))
-    if review_paths:
-        amazon = refine.normalize_reviews(landing.read_review_tsv(spark, review_paths))
-    erased = loads.erased_customers(spark, lake)
-    if not erased.isEmpty():
-        block, amazon = (df.join(erased, "customer_id", "left_anti").select(df.columns) for df in (block, amazon))
-    zones.save_table(block, lake, SILVER, f"processed_netflix/load_id={load_id}")
-    zones.save_table(amazon, lake, SILVER, f"amazon_final/load_id={load_id}")
-
-
-def _load_gold(spark: SparkSession, lake: str, load_id: str) -> None:
-    block = zones.load_table(spark, lake, SILVER, f"processed_netflix/load_id={load_id}")
-    amazon = zones.load_table(spark, lake, SILVER, f"amazon_final/load_id={load_id}")
-    catalog = zones.load_table(spark, lake, SILVER, "netflix_movie_title")
-    ratings = gold.unify_ratings(gold.enrich_ratings(block, catalog), amazon)
-    zones.save_table(ratings, lake, GOLD, f"ratings/load_id={load_id}")
-
-
-def ratings_of_loads(spark: SparkSession, lake_root: str, load_ids: list[str]) -> DataFrame:
-    """Gold ratings of these loads; only their partitions are read."""
-    ratings = zones.load_table(spark, lake_root, GOLD, "ratings")
-    return ratings.where(F.col("load_id").isin(load_ids)).select(*RATINGS_COLUMNS)
-
-
-def _save_dimensions(ratings: DataFrame, lake: str) -> None:
-    zones.save_table(gold.customer_dimension(ratings), lake, GOLD, "customer")
-    zones.save_table(gold.movie_dimension(ratings), lake, GOLD, "movies")
+TYPE_OF_FILE_LIST = "path string, length bigint, modified timestamp, kind string"
+
+
+def _raw_files(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The rating files and review exports that are there, with their kind."""
+    raw = raw_root.rstrip("/")
+    listed = spark.createDataFrame([], TYPE_OF_FILE_LIST)
+    for pattern, kind in ((f"{raw}/{RATING_FILES}", "rating"), (f"{raw}/{REVIEW_FOLDER}/*", "review")):
+        try:
+            listed = listed.unionByName(landing.list_files(spark, pattern).withColumn("kind", F.lit(kind)))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return listed
+
+
+def _raw_catalog(spark: SparkSession, raw_root: str) -> DataFrame:
+    titles = landing.read_title_csv(spark, f"{raw_root.rstrip('/')}/{TITLE_FILES}")
+    return refine.type_title_columns(titles, "c0", "c1", "c2")
+
+
+def _parsed(spark: SparkSession, lake: str, files: list) -> tuple[DataFrame, DataFrame]:
+    """Silver rows of raw files, without those of erased customers."""
+    paths = {kind: [landing.exactly(f["path"]) for f in files if f["kind"] == kind] for kind in ("rating", "review")}
+    block, amazon = (spark.createDataFrame([], STORED_TABLES[t][1]) for t in ("processed_netflix", "amazon_final"))
+    if paths["rating"]:
+        block = landing.parse_raw_block_lines(landing.read_block_lines(spark, paths["rating"]))
+    if paths["review"]:
+        reviews = landing.read_review_tsv(spark, paths["review"], with_file=True)
+        amazon = refine.normalize_reviews(reviews, keep=[FILE_KEY])
+    block, amazon = states.without_erased(spark, lake, block, amazon)
+    return block, amazon
+
+
+def _file_records(spark: SparkSession, files: list) -> DataFrame:
+    """The files as they will be remembered, with the digests of their lines."""
+    if not files:
+        return spark.createDataFrame([], LOADED_FILE_SCHEMA)
+    return spark.createDataFrame(files, TYPE_OF_FILE_LIST).join(landing.content_digests(spark, [landing.exactly(f["path"]) for f in files]), "path", "left")
+
+
+class _Change:
+    """A lake's next state in the making: reads the present one and collects new parts."""
+
+    def __init__(self, spark: SparkSession, lake: str, afresh: bool = False):
+        self.spark, self.lake = spark, lake
+        state = states.current(spark, lake)
+        states.clear_foreign(spark, lake, state)
+        # Tables that another job published don't know their files.
+        self.present = {} if afresh or "loaded_files" not in state else state
+        self.tables = {name: list(parts) for name, parts in self.present.items()}
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The table, or some parts of it, with this change so far as it is written."""
+        return states.read_parts(self.spark, self.lake, name, self.tables.get(name, []) if parts is None else parts)
+
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stores rows that come to a table and returns them as stored."""
+        rows = gold.laid_out_by_date(rows) if name == "ratings" else rows
+        part = states.write_part(rows, self.lake, name)
+        self.tables.setdefault(name, []).append(part)
+        return self.read(name, [part])
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """All rows of a table anew."""
+        self.tables[name] = []
+        self.add(name, rows)
+
+    def exchange(self, name: str, key: Column, gone: DataFrame, rows: DataFrame | None = None) -> None:
+        """Takes out the rows whose ``key`` is in ``gone`` (one column) and adds ``rows``.
+
+        Only parts that hold such rows are written again.
+        """
+        gone = gone.toDF("_key")
+        # Names of parts only.
+        found = self.read(name).withColumn("_key", key).join(gone, "_key", "left_semi").select(states.PART).distinct()
+        touched = [row[states.PART] for row in found.collect()]
+        columns = STORED_TABLES[name][1].names
+        kept = self.read(name, touched).withColumn("_key", key).join(gone, "_key", "left_anti").select(*columns)
+        self.tables[name] = [part for part in self.tables[name] if part not in touched]
+        if touched or rows is not None:
+            self.add(name, kept if rows is None else kept.unionByName(rows.select(*columns)))
+
+    def derive_dimensions(self, added: DataFrame | None = None) -> None:
+        """Customers and movies of all ratings, or what ``added`` ratings bring if none went."""
+        for name, derive in (("customer", gold.customer_dimension), ("movies", gold.movie_dimension)):
+            if added is None:
+                self.replace(name, derive(self.read("ratings")))
+            else:
+                self.add(name, derive(added).subtract(self.read(name).drop(states.PART)))
+
+    def finish(self, database: str | None = None) -> DataFrame:
+        """Switches the lake over, if anything has changed, and returns gold ratings."""
+        if self.tables != self.present:
+            states.switch(self.spark, self.lake, self.tables)
+        if database:
+            register_gold_tables(self.spark, database, self.lake)
+        return self.read("ratings").select(*RATINGS_COLUMNS)
+
+
+def _load(change: _Change, files: list) -> DataFrame:
+    """Adds the files' rows to silver and gold; returns their ratings as stored."""
+    block, amazon = _parsed(change.spark, change.lake, files)
+    block, amazon = change.add("processed_netflix", block), change.add("amazon_final", amazon)
+    enriched = gold.enrich_ratings(block, change.read("netflix_movie_title"), keep=[FILE_KEY])
+    change.add("loaded_files", _file_records(change.spark, files))
+    return change.add("ratings", gold.unify_ratings(enriched, amazon, keep=[FILE_KEY]))
+
+
+def _load_all(spark: SparkSession, raw_root: str, lake_root: str) -> _Change:
+    change = _Change(spark, lake_root, afresh=True)
+    change.replace("netflix_movie_title", _raw_catalog(spark, raw_root))
+    _load(change, _raw_files(spark, raw_root).collect())  # file names, never rows
+    change.derive_dimensions()
+    return change
 
 
 def full_refresh(spark: SparkSession, raw_root: str, lake_root: str, database: str | None = None) -> DataFrame:
@@ -98,91 +152,147 @@ def full_refresh(spark: SparkSession, raw_root: str, lake_root: str, database: s
 
     ``raw_root`` holds ``netflix/combined_data_*.txt``, ``netflix/movie_titles*.csv``
     and the ``amazon/`` review exports; tables go to ``<lake_root>/<zone>/tables/<name>``
-    and replace earlier ones. With ``database`` the gold tables are registered by name.
+    and replace earlier ones at once. With ``database`` the gold tables are registered by name.
     """
-    loads.forget_loads(spark, lake_root)
-    return incremental_refresh(spark, raw_root, lake_root, database)
+    return _load_all(spark, raw_root, lake_root).finish(database)
+
+
+def checked_refresh(spark: SparkSession, raw_root: str, lake_root: str, most_bad_lines: float = MOST_BAD_LINES,
+                    least_rows: float = LEAST_ROWS, database: str | None = None) -> DataFrame:
+    """A full refresh that is published only if the delivery passes its checks.
+
+    ``bad_lines`` is the share of rating lines that are rejected though a block is open;
+    ``amazon_rows`` and ``netflix_rows`` compare each source's rows with the present ones. A
+    share of nothing is null and passes. Returns ``check_name``, ``value``, ``passed``,
+    ``published`` and ``gold_rows``, the gold ratings afterwards.
+    """
+    present = states.current(spark, lake_root)
+    change = _load_all(spark, raw_root, lake_root)
+    try:
+        lines = landing.read_block_text(spark, f"{raw_root.rstrip('/')}/{RATING_FILES}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = spark.createDataFrame([], "file string, line_no bigint, value string")
+    bad = F.count_if((F.col("kind") == "rejected") & (F.col("reason") != "no_header"))
+    rejected, read = refine.classify_block_lines(lines).agg(bad, F.count(F.lit(1))).first()
+    before = states.read_parts(spark, lake_root, "ratings", present.get("ratings", []))
+    rows = [dict(df.groupBy("source").count().collect()) for df in (before, change.read("ratings"))]
+    checks = [("bad_lines", rejected / read if read else None)]
+    for source in ("amazon", "netflix"):
+        held = rows[0].get(source, 0)
+        checks.append((f"{source}_rows", rows[1].get(source, 0) / held if held else None))
+    limits = {"bad_lines": lambda value: value <= most_bad_lines}
+    passed = [value is None or limits.get(name, lambda v: v >= least_rows)(value) for name, value in checks]
+    if all(passed):
+        change.finish(database)
+    else:
+        states.clean(spark, lake_root, present)
+    total = sum((rows[1] if all(passed) else rows[0]).values())
+    return spark.createDataFrame(
+        [(name, value, ok, all(passed), total) for (name, value), ok in zip(checks, passed, strict=True)],
+        "check_name string, value double, passed boolean, published boolean, gold_rows bigint",
+    )
 
 
 def incremental_refresh(spark: SparkSession, raw_root: str, lake_root: str,
                         database: str | None = None) -> DataFrame:
     """Load new raw files into silver and gold and return all gold ratings.
 
-    Folders are those of :func:`full_refresh`. The gold dimensions are rebuilt over all
-    loads. A run with neither new files nor a changed catalogue writes nothing. Tables
-    that hold no complete load, such as those another job wrote, are replaced.
+    Folders are those of :func:`full_refresh`. The catalogue is reread whole; where it has
+    changed, stored ratings get its titles and years. The dimensions gain what is new. A run
+    with neither new files nor a changed catalogue writes nothing. Tables that another job
+    wrote are replaced.
     """
-    raw = raw_root.rstrip("/")
-    loaded = loads.loaded_files(spark, lake_root)
-    # File names only, never rows.
-    known: dict[str, list[tuple[str, str]]] = {}
-    stale = set()
-    titles = landing.read_title_csv(spark, f"{raw}/{TITLE_FILES}")
-    catalog = refine.type_title_columns(titles, "c0", "c1", "c2")
-    fingerprint = _fingerprint(catalog)
-    for row in loaded.collect():
-        known.setdefault(row["load_id"], []).append((row["path"], row["kind"]))
-        if row["catalog_fp"] != fingerprint:
-            stale.add(row["load_id"])
-    listed = _list_files(spark, f"{raw}/{RATING_FILES}", "rating").unionByName(
-        _list_files(spark, f"{raw}/{REVIEW_FOLDER}/*", "review")
-    )
-    new_files = sorted(tuple(r) for r in listed.join(loaded.select("path"), "path", "left_anti").collect())
-
-    changed = sorted(stale)
-    if not known:
-        _start_tables(spark, lake_root)
-    if not known or stale:
-        zones.save_table(catalog, lake_root, SILVER, "netflix_movie_title")
-    if not known or new_files:
-        load_id = "L" + hashlib.sha1("\n".join(path for path, _ in new_files).encode()).hexdigest()[:16]
-        _load_silver(spark, lake_root, load_id, new_files)
-        known[load_id] = new_files
-        changed.append(load_id)
-    for load_id in changed:
-        _load_gold(spark, lake_root, load_id)
-
-    ratings = ratings_of_loads(spark, lake_root, list(known))
-    if changed:
-        _save_dimensions(ratings, lake_root)
-    for load_id in changed:
-        loads.record_load(spark, lake_root, load_id, known[load_id], fingerprint)
-    if database:
-        register_gold_tables(spark, database, lake_root)
-    return ratings
+    change = _Change(spark, lake_root)
+    if not change.present:
+        return full_refresh(spark, raw_root, lake_root, database)
+    loaded = change.read("loaded_files").select("path")
+    files = _raw_files(spark, raw_root).join(loaded, "path", "left_anti").collect()  # file names, never rows
+    retitled = _retitle(change, _raw_catalog(spark, raw_root))
+    added = _load(change, files) if files else None
+    if retitled or files:
+        change.derive_dimensions(None if retitled else added)
+    return change.finish(database)
+
+
+def _retitle(change: _Change, catalog: DataFrame) -> bool:
+    """Replaces the catalogue and the ratings of movies whose entries differ in it.
+
+    These are built from silver. Tells whether there were any differences.
+    """
+    stored = change.read("netflix_movie_title").drop(states.PART)
+    differing = checkpointed(bag_changes(stored, catalog).select("movie_id").distinct())
+    if differing.isEmpty():
+        return False
+    change.replace("netflix_movie_title", catalog)
+    movies = differing.where(F.col("movie_id").isNotNull())
+    of_movie = F.when(F.col("source") == "netflix", whole_number("movie_id"))
+    block = change.read("processed_netflix").withColumn("_movie", whole_number("movie_id"))
+    block = block.join(movies.toDF("_movie"), "_movie", "left_semi")
+    rows = gold.enrich_ratings(block, change.read("netflix_movie_title"), keep=[FILE_KEY])
+    change.exchange("ratings", of_movie, movies, rows)
+    return True
+
+
+def apply_catalog_changes(spark: SparkSession, lake_root: str, catalog: DataFrame,
+                          database: str | None = None) -> DataFrame:
+    """Bring a refreshed lake's titles and years up to date with a new ``catalog``.
+
+    ``catalog`` is typed like silver ``netflix_movie_title`` and replaces it. Only stored
+    tables are read. A movie that it lists twice doubles the movie's ratings; one that it
+    lacks leaves them without title and year. Returns gold ratings.
+    """
+    change = _refreshed(spark, lake_root)
+    if _retitle(change, catalog):
+        change.derive_dimensions()
+    return change.finish(database)
+
+
+def _refreshed(spark: SparkSession, lake_root: str) -> _Change:
+    change = _Change(spark, lake_root)
+    if not change.present:
+        raise ValueError(f"no refresh has loaded files into {lake_root}")
+    return change
+
+
+def reload_corrected_files(spark: SparkSession, raw_root: str, lake_root: str,
+                           database: str | None = None) -> DataFrame:
+    """Replace the rows of raw files that were delivered again with other content.
+
+    A file that is as long and as old as when it was loaded is taken as unchanged; of others
+    the lines are compared by digest. Files not loaded so far are left to the next
+    refresh, and rows of files that are gone stay. Returns gold ratings.
+    """
+    change = _refreshed(spark, lake_root)
+    loaded = change.read("loaded_files").select("path", *(F.col(c).alias(f"_{c}") for c in ("length", "modified", "digest")))
+    present = _raw_files(spark, raw_root)
+    newer = (F.col("length") != F.col("_length")) | (F.col("modified") != F.col("_modified"))
+    # File names here and below, never rows.
+    candidates = present.join(loaded, "path").where(newer).select(present.columns).collect()
+    digests = _file_records(spark, candidates).join(loaded, "path")
+    changed = {row["path"] for row in digests.where(~F.col("digest").eqNullSafe(F.col("_digest"))).collect()}
+    files = [file for file in candidates if file["path"] in changed]
+    if files:
+        paths = spark.createDataFrame([(path,) for path in sorted(changed)], "path string")
+        for name in ("processed_netflix", "amazon_final", "ratings"):
+            change.exchange(name, F.col(FILE_KEY), paths.select(F.xxhash64("path")))
+        change.exchange("loaded_files", F.col("path"), paths)
+        _load(change, files)
+        change.derive_dimensions()
+    return change.finish(database)
 
 
 def erase_customers(spark: SparkSession, lake_root: str, customers: DataFrame) -> DataFrame:
     """Delete ``customers`` (their ``customer_id``) from a refreshed lake; returns gold ratings.
 
-    The ids are recorded first, so that no later refresh brings them back. Then the other
-    customers' rows are written as one new load, which replaces all earlier ones when it is
-    recorded; the earlier ones' files are emptied last. A run repeated after a stop goes
-    through the same steps and ends in the same state. Rows without a customer id stay.
+    The ids are recorded first, so that no later job brings them back. A run repeated after a
+    stop ends in the same state. Rows without a customer id stay.
     """
-    loads.record_erased(spark, lake_root, customers)
-    erased = loads.erased_customers(spark, lake_root)
-    # File names only, never rows.
-    held = loads.loaded_files(spark, lake_root).collect()
-    if not held:
-        raise ValueError(f"no refresh has loaded files into {lake_root}")
-    current = sorted({row["load_id"] for row in held})
-    prints = {row["catalog_fp"] for row in held}
-    load_id = "E" + uuid.uuid4().hex[:16]
-    tables = [(SILVER, "processed_netflix"), (SILVER, "amazon_final"), (GOLD, "ratings")]
-    for zone, name in tables:
-        rows = zones.load_table(spark, lake_root, zone, name).where(F.col("load_id").isin(current)).drop("load_id")
-        kept = rows.join(erased, "customer_id", "left_anti").select(rows.columns)
-        zones.save_table(kept, lake_root, zone, f"{name}/load_id={load_id}")
-    # Without one catalogue for all, the next refresh looks the titles up again.
-    files = [(row["path"], row["kind"]) for row in held] + [(old, loads.REPLACES) for old in current]
-    loads.record_load(spark, lake_root, load_id, files, prints.pop() if len(prints) == 1 else "")
-
-    ratings = ratings_of_loads(spark, lake_root, [load_id])
-    _save_dimensions(ratings, lake_root)
-    for zone, name in tables:
-        stored = zones.load_table(spark, lake_root, zone, name)
-        empty = spark.createDataFrame([], stored.drop("load_id").schema)
-        for row in stored.where(F.col("load_id") != load_id).select("load_id").distinct().collect():
-            zones.save_table(empty, lake_root, zone, f"{name}/load_id={row['load_id']}")
-    return ratings
+    change = _refreshed(spark, lake_root)
+    states.record_erased(spark, lake_root, customers)
+    erased = states.erased_customers(spark, lake_root)
+    for name in ("processed_netflix", "amazon_final", "ratings"):
+        change.exchange(name, F.col("customer_id"), erased)
+    change.derive_dimensions()
+    return change.finish()

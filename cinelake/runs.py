@@ -31,8 +31,10 @@ from cinelake.sources import tables, zones
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold ratings: the published ones if ``data_dir`` is a lake, else built from its raw tables."""
     stored = publish.stored_ratings(spark, data_dir)
-    if stored is not None:
-        return stored
+    return _built_ratings(spark, data_dir) if stored is None else stored
+
+
+def _built_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_ratings(
         tables.rating_lines(spark, data_dir),
         tables.title_lines(spark, data_dir),
@@ -48,7 +50,7 @@ def _latest_ratings(spark: SparkSession, data_dir: str, source: str) -> DataFram
     """
     stored = publish.stored_ratings(spark, data_dir)
     if stored is None:
-        return ratings(spark, data_dir)
+        return _built_ratings(spark, data_dir)
     of_source = stored.where(F.col("source") == source)
     latest = of_source.agg(F.max("date")).first()[0]
     return of_source.where(F.col("date") == F.lit(latest).cast("date"))
@@ -57,7 +59,7 @@ def _latest_ratings(spark: SparkSession, data_dir: str, source: str) -> DataFram
 def _missing_from(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     stored = publish.stored_ratings(spark, data_dir)
     if stored is None:
-        return reports.missing_from(ratings(spark, data_dir), source)
+        return reports.missing_from(_built_ratings(spark, data_dir), source)
     return reports.missing_from_stored(stored, source)
 
 

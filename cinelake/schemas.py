@@ -1,6 +1,14 @@
 """Schemas of the raw, silver and gold tables."""
 
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 LINE_SCHEMA = StructType([
     StructField("file", StringType()),
@@ -42,3 +50,31 @@ RATINGS_SCHEMA = StructType([
     StructField("year", IntegerType()),
     StructField("source", StringType()),
 ])
+
+#: A number for the raw file that a stored row comes from.
+FILE_KEY = "file_key"
+
+#: The files that a lake has taken in, with what tells whether their content has changed.
+LOADED_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("kind", StringType()),
+    StructField("length", LongType()),
+    StructField("modified", TimestampType()),
+    StructField("digest", StringType()),
+])
+
+
+def _with_file(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(FILE_KEY, LongType())])
+
+
+#: Zone and columns of every table that refresh jobs keep.
+STORED_TABLES = {
+    "processed_netflix": ("silver", _with_file(BLOCK_RATING_SCHEMA)),
+    "amazon_final": ("silver", _with_file(RATINGS_SCHEMA)),
+    "netflix_movie_title": ("silver", CATALOG_SCHEMA),
+    "ratings": ("gold", _with_file(RATINGS_SCHEMA)),
+    "customer": ("gold", StructType([StructField("id", StringType())])),
+    "movies": ("gold", StructType([StructField("id", StringType()), StructField("title", StringType())])),
+    "loaded_files": ("_meta", LOADED_FILE_SCHEMA),
+}

@@ -46,8 +46,8 @@ def stream_block_ratings(
         .options(**_file_limit(files_per_batch))
         .text(source_dir)
         .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file"),
+            landing.file_path().alias("_path"),
+            landing.file_name().alias("file"),
             F.col("_metadata.file_block_start").alias(landing.SPLIT_COLUMN),
             "value",
         )

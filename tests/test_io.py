@@ -145,7 +145,7 @@ def test_stopped_load_followed_by_a_new_file(spark, monkeypatch):
     refresh.incremental_refresh(spark, staged, lake)
     _write_lines(f"{staged}/netflix/combined_data_1.txt", ["1:", "11,5,2005-12-31"])
     with monkeypatch.context() as patch:
-        patch.setattr(refresh.loads, "record_load", lambda *args: 1 / 0)
+        patch.setattr(refresh.states, "switch", lambda *args: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             refresh.incremental_refresh(spark, staged, lake)
     _write_lines(f"{staged}/netflix/combined_data_2.txt", ["1:", "12,5,2005-12-31"])
@@ -160,7 +160,7 @@ def test_erased_customers_stay_out(spark, raw_root, monkeypatch):
     asked = spark.createDataFrame([("10",), ("21",), (None,)], "customer_id string")
     expected = Counter(row for row in EXPECTED_RATINGS if row[0] not in ("10", "21"))
     with monkeypatch.context() as patch:
-        patch.setattr(refresh.loads, "record_load", lambda *args: 1 / 0)
+        patch.setattr(refresh.states, "switch", lambda *args: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             refresh.erase_customers(spark, lake, asked)
     assert bag(spark.table("erased_reg.ratings")) == Counter(EXPECTED_RATINGS)
