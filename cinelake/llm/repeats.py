@@ -11,8 +11,8 @@ strings mostly share theirs, so there is one anchor for about 35 bytes. Only suf
 anchors that occur more than once are sorted. Anchors, not texts, are shuffled to find them.
 
 An anchor that very many strings share, as in a common passage or a run of one character,
-would bring all of them to one task. Its strings are found by 128 bits of hashes instead:
-the earliest of each is a minimum that combines before the shuffle.
+would bring all of them to one task. Its strings are first compared among the texts that lie
+together, which settles nearly all of them, and the rest one by one instead of by anchor.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.rows import bounded_batches, stored
@@ -37,7 +37,6 @@ CROWDED = 2000
 BLOCK = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_OTHER_BASE = 0xD1342543DE82EF97
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _PLACE = np.uint64((1 << 32) - 1)
 
@@ -48,13 +47,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def stretch_hashes(data: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
+def stretch_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from each position on."""
     if len(data) < length:
         return np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _powers(base, len(data)), out=sums[1:])
-    return mixed((sums[length:] - sums[:-length]) * _powers(pow(base, -1, 1 << 64), len(data) - length + 1))
+    np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * _powers(pow(_BASE, -1, 1 << 64), len(data) - length + 1))
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -155,55 +154,83 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of each string around crowded anchors."""
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings around crowded anchors of some texts, without those the texts repeat.
+
+    Each string comes with its hash, but only where these texts have it first. The others
+    are known to be repeats already, and come as stretches without a hash.
+    """
     for batch in _blocks(batches, "text"):
         data, offsets = _bytes_of(batch.column("text"))
         hashes, _, text, first, last = anchors(data, offsets)
         kept = np.isin(hashes.view(np.int64), np.asarray(batch.column("crowded").flatten()))
         count = (last - first + 1)[kept]
         starts, text = _gathered(first[kept], count), np.repeat(text[kept], count)
-        one, other = (stretch_hashes(data, LENGTH, base).view(np.int64) for base in (_BASE, _OTHER_BASE))
-        for low in range(0, len(starts), 100_000):
-            at, of = starts[low : low + 100_000], text[low : low + 100_000]
-            rows = pa.array(of)
+        order = np.lexsort((starts, np.asarray(batch.column("place"))[text]))
+        starts, text = starts[order], text[order]
+        repeated = seen_before(data, starts)
+        at, of = starts[repeated], text[repeated]
+        new = np.append(True, (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1))[: len(at)]
+        last_ones = np.append(new[1:], True)[: len(at)]
+        begin = np.concatenate([starts[~repeated], at[new]])
+        end = np.concatenate([starts[~repeated], at[last_ones]]) + LENGTH
+        row = np.concatenate([text[~repeated], of[new]])
+        known = np.arange(len(row)) >= np.count_nonzero(~repeated)
+        own = np.append(stretch_hashes(data, LENGTH)[starts[~repeated]].view(np.int64), np.zeros(known.sum(), np.int64))
+        for low in range(0, len(row), 100_000):
+            part = slice(low, low + 100_000)
+            rows, before = pa.array(row[part]), offsets[row[part]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one[at]), pa.array(other[at]), *(batch.column(c).take(rows) for c in ("place", "body", "size")),
-                 pa.array((at - offsets[of]).astype(np.int32))],
-                ["one", "other", "place", "body", "size", "start"],
+                [pa.array(own[part], mask=known[part]), *(batch.column(c).take(rows) for c in ("body", "size")),
+                 pa.array((begin[part] - before).astype(np.int32)), pa.array((end[part] - before).astype(np.int32))],
+                ["hash", "body", "size", "start", "end"],
             )
 
 
-def _join_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of strings that start one byte after another; rows are sorted by text and start."""
-    for batch in batches:
-        body, size, start = (np.asarray(batch.column(c)) for c in ("body", "size", "start"))
-        new = np.ones(len(batch), dtype=bool)
-        new[1:] = (body[1:] != body[:-1]) | (size[1:] != size[:-1]) | (start[1:] != start[:-1] + 1)
-        last = np.append(new[1:], True)[: len(new)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(body[new]), pa.array(size[new]), pa.array(start[new]), pa.array(start[last] + np.int32(LENGTH))],
-            ["body", "size", "start", "end"],
-        )
+def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each text at the positions asked for."""
+    for batch in _blocks(batches, "text"):
+        data, offsets = _bytes_of(batch.column("text"))
+        asked = batch.column("asked")
+        text = np.repeat(np.arange(len(batch)), np.diff(np.asarray(asked.offsets)))
+        start = np.asarray(asked.flatten())
+        for low in range(0, len(start), 20_000):
+            at, of = start[low : low + 20_000], text[low : low + 20_000]
+            rows = pa.array(of)
+            cut = data[(offsets[of] + at)[:, None] + np.arange(LENGTH)].tobytes()
+            strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(at), [None, pa.py_buffer(cut)])
+            yield pa.RecordBatch.from_arrays(
+                [strings.cast(pa.binary()), *(batch.column(c).take(rows) for c in ("place", "body", "size")), pa.array(at)],
+                ["string", "place", "body", "size", "start"],
+            )
 
 
 def _crowded_repeats(marked: DataFrame) -> DataFrame:
     """Stretches of repeated strings around crowded anchors.
 
-    The strings are hashed twice rather than stored, as they take more room than their texts.
+    Most copies of a common passage are found among the texts that a task reads together.
+    Of the rest, which are at most one for each of these groups of texts, those that share a
+    hash are compared by their bytes.
     """
-    strings = marked.where(F.size("crowded") > 0).select("place", "body", "size", "text", "crowded").mapInArrow(
-        _hash_strings, "one bigint, other bigint, place bigint, body bigint, size int, start int"
+    crowded = marked.where(F.size("crowded") > 0)
+    strings = stored(
+        crowded.select("place", "body", "size", "text", "crowded").mapInArrow(
+            _string_rows, "hash bigint, body bigint, size int, start int, end int"
+        ), "strings",
+    )
+    shared = F.count(F.lit(1)).over(Window.partitionBy("hash"))
+    asked = (
+        strings.where(F.col("hash").isNotNull()).withColumn("copies", shared).where(F.col("copies") > 1)
+        .groupBy("body", "size").agg(F.collect_list("start").alias("asked"))
     )
-    where = F.struct("place", "start", "body", "size")
-    firsts = (
-        strings.groupBy("one", "other").agg(F.min(where).alias("first"), F.max(where).alias("last"))
-        .where(F.col("first") != F.col("last")).select("one", "other", "first")
+    cut = crowded.select("place", "body", "size", "text").join(asked, ["body", "size"]).mapInArrow(
+        _cut_strings, "string binary, place bigint, body bigint, size int, start int"
     )
+    copy = F.row_number().over(Window.partitionBy("string").orderBy("place", "start", "body"))
+    later = cut.withColumn("copy", copy).where(F.col("copy") > 1)
     return (
-        strings.join(stored(firsts, "firsts"), ["one", "other"]).where(where != F.col("first"))
-        .select("body", "size", "start").repartition("body", "size").sortWithinPartitions("body", "size", "start")
-        .mapInArrow(_join_strings, "body bigint, size int, start int, end int")
+        strings.where(F.col("hash").isNull()).select("body", "size", "start", "end")
+        .unionByName(later.select("body", "size", "start", (F.col("start") + LENGTH).alias("end")))
     )
 
 

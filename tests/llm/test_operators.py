@@ -117,6 +117,15 @@ def test_repeats_match_all_strings(docs, monkeypatch):
     check_repeats(docs.where("doc_id is not null"))
 
 
+def test_strings_of_one_hash_are_told_apart_by_their_bytes(monkeypatch):
+    hashes = repeats.stretch_hashes
+    monkeypatch.setattr(repeats, "stretch_hashes", lambda data, length: hashes(data, length) % np.uint64(5))
+    data = np.frombuffer((prose(1, 60) + prose(2, 40) + prose(1, 60)[50:] + prose(3, 9) + prose(2, 40)).encode(), np.uint8)
+    strings = [data[i : i + 100].tobytes() for i in range(len(data) - 99)]
+    expected = [string in strings[:i] for i, string in enumerate(strings)]
+    assert repeats.seen_before(data, np.arange(len(strings))).tolist() == expected and 300 < sum(expected) < len(strings) - 300
+
+
 def test_runs_of_one_character_do_not_gather(spark, monkeypatch):
     find, most = repeats._find_repeats, repeats.CROWDED * 2 * repeats.LENGTH
 
