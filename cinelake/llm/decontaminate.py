@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cinelake.llm.rows import bounded_batches
+from cinelake.llm.rows import bounded_batches, bounded_parts, stored
 from cinelake.llm.words import bits_of, from_bits, shingle_hashes, word_hashes
+from cinelake.session import scratch_path
 
 #: Words of a shingle, and the weighted overlap from which a window counts as the item.
 SHINGLE = 5
@@ -147,7 +149,7 @@ def prepared(items: pa.Table, similarity: float) -> list[Items]:
     words, offsets = word_hashes(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
     sizes: dict[int, list] = {}
     for item, a, b in zip(items.column("item_id").to_pylist(), offsets, offsets[1:], strict=False):
-        if b > a and item is not None:
+        if b > a:
             sizes.setdefault(min(SHINGLE, int(b - a)), []).append((item, words[a:b]))
     return [Items(group, size, similarity) for size, group in sizes.items()]
 
@@ -162,35 +164,59 @@ def _matches(groups: list[Items], text: Column) -> Column:
             found: list[dict] = [{} for _ in range(len(texts))]
             for group in groups:
                 group.find(words, offsets, found)
-            rows = [[{"item_id": i, "word": w, "similarity": s} for i, (s, w) in sorted(f.items())] for f in found]
+            rows = [[{"item_id": i, "word": w, "similarity": s} for i, (s, w) in sorted(f.items(), key=_by_id)] for f in found]
             yield pa.array(rows, kind)
 
-    return search(text)
+    # Spark would copy a deterministic function into a filter of its own and run it twice.
+    return search.asNondeterministic()(text)
 
 
-def benchmark_matches(benchmark: DataFrame, text: Column, similarity: float = SIMILARITY) -> Column:
-    """The items found in a text, as :data:`FOUND`: best window of each, by its first word.
+def _by_id(found: tuple) -> tuple:
+    """Orders (item, window) by item, those without an id last."""
+    return found[0] is None, found[0] or 0
 
-    ``benchmark`` has ``item_id`` and ``text``. It is sent to the tasks in parts of bounded
-    size; a large benchmark makes for more passes over the texts, not for larger tasks.
+
+def _parts(benchmark: DataFrame, similarity: float) -> Iterator[list[Items]]:
+    """The benchmark in parts of bounded size, each ready to be looked for."""
+    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    schema = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
+    for part in bounded_parts(rows, "text", REFERENCE_BYTES):
+        items = pa.Table.from_pylist([row.asDict() for row in part], schema)
+        if groups := prepared(items, similarity):
+            yield groups
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item (see :func:`contaminated`), unchanged.
+
+    A large benchmark makes for more passes over the texts that are left, not for larger tasks.
     """
-    bounded_batches(benchmark.sparkSession)
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // REFERENCE_BYTES) or 1
-    found = F.array().cast(FOUND)
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        groups = prepared(rows.select(F.col("item_id").cast("long"), "text").toArrow(), similarity)
-        if groups:
-            found = _matches(groups, text) if parts == 1 else F.concat(found, _matches(groups, text))
-    return found
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    bounded_batches(docs.sparkSession)
+    kept = None
+    for groups in _parts(benchmark, similarity):
+        rows = docs if kept is None else stored(kept, "clean")
+        kept = rows.where(F.size(_matches(groups, F.col(text))) == 0)
+    return docs if kept is None else kept
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                 similarity: float = SIMILARITY) -> DataFrame:
     """``(key, item_id, word, similarity)`` for every benchmark item found in a row of ``docs``.
 
     ``word`` is the number of words before the best window. Null and empty texts hold no
     item, items without words are found nowhere; repeated rows are reported each. Items of
-    fewer than five words must match as a whole. Other columns are left out.
+    fewer than five words must match as a whole. Items without an id are found as one item
+    with a null id. Other columns are left out.
+
+    Each part of the benchmark is searched for by a job of its own, whose matches are stored.
     """
-    return docs.select(key, benchmark_matches(benchmark, F.col(text)).alias("found")).select(key, F.inline("found"))
+    spark = docs.sparkSession
+    bounded_batches(spark)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    path = scratch_path(spark, "contaminated")
+    schema = StructType([texts.schema["key"], *StructType.fromDDL("item_id bigint, word bigint, similarity double")])
+    spark.createDataFrame([], schema).write.parquet(path)
+    for groups in _parts(benchmark, similarity):
+        found = texts.select("key", _matches(groups, F.col("text")).alias("found")).select("key", F.inline("found"))
+        found.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path).withColumnRenamed("key", key)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -40,6 +41,8 @@ GROUPS = 640
 
 #: How the vocabulary splits text before merging byte pairs.
 _SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: A run of white space, as the pattern above understands it, of some length.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _END_OF_TEXT = "<|endoftext|>"
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:array<int>>>"
@@ -61,6 +64,25 @@ def encoder(vocabulary: str):
     )
 
 
+def token_ids(encoding, text: str):
+    """The ids of a text. The encoder gives up on very long white space, which is then
+    encoded by itself: all of a run but its last character, which may belong to a word."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        import numpy as np
+
+        parts, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            parts += [text[start : run.start()], text[run.start() : end]]
+            start = end
+        if not parts:
+            raise
+        parts.append(text[start:])
+        return np.concatenate([encoding.encode_to_numpy(part, allowed_special="all") for part in parts])
+
+
 def cut(ids, length: int) -> list[tuple[int, int]]:
     """(start, end) of the pieces: all of full length but the first."""
     ends = range(len(ids) % length or length, len(ids) + 1, length)
@@ -84,7 +106,7 @@ def piece_column(vocabulary: str, length: int, keep_ids: bool):
         for texts in batches:
             rows = []
             for text in texts:
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(encoding, text.as_py() or ""), 0).astype("<u4")
                 rows.append(
                     [
                         {
@@ -97,7 +119,8 @@ def piece_column(vocabulary: str, length: int, keep_ids: bool):
                 )
             yield pa.array(rows, kind)
 
-    return pieces
+    # Spark would copy a deterministic function into a filter of its own and run it twice.
+    return pieces.asNondeterministic()
 
 
 @dataclass

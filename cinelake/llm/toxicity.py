@@ -173,7 +173,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     )
     half = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64(key), key).limit(most // 2) for kind in (0, 1)]
     shares = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    rows = docs.join(F.broadcast(half[0].unionByName(half[1])), key).select(F.col(text).alias("text"), "toxic")
+    texts = docs.select(key, F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(half[0].unionByName(half[1])), key).select("text", "toxic")
     rows = rows.limit(most).toArrow()
     texts, toxic = pa.array(rows["text"].to_pylist(), pa.string()), rows["toxic"].to_numpy()
     taken = np.bincount(toxic, minlength=2)

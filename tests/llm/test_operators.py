@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cinelake.llm import (
     decontaminate,
@@ -24,6 +26,7 @@ from cinelake.llm import (
     warc,
 )
 from cinelake.llm.labelled_pages import PAGES
+from tests.conftest import explain_text
 
 WORDS = [f"w{i}{'abcdefg'[i % 7] * (i % 5)}" for i in range(400)]
 
@@ -82,6 +85,21 @@ def test_packing_is_gapless_and_tight(docs):
     assert packing.encoder(vocabulary).decode(ids[:-1]) == prose(99, 9000) and ids[-1] == 0
 
 
+def test_ids_equal_those_of_the_whole_tokenizer(docs):
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    space = " \t" * 300_000
+    texts = [space + "x", "a" + space, f"é{space}\n b{space[:5000]}\xa0c", "\x1c\x1f  \u3000 ok's 12!?\r\n ", "", " ", "日本 😀<s>", "\0"]
+    for text in texts:
+        assert packing.token_ids(encoding, text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    assert rows.count() >= docs.count()
+    pieces = packing.piece_column(os.path.join(folder, "byte_bpe_50k.tiktoken"), 2048, False)
+    cut = docs.select("doc_id", pieces(F.col("text")).alias("pieces")).select("doc_id", F.inline("pieces"))
+    assert explain_text(cut).count("- ArrowEvalPython") == 1
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = simhash.near_duplicates(docs).collect()
     prints = [int(row["fingerprint"], 16) for row in rows]
@@ -152,6 +170,34 @@ def test_benchmark_items_are_found_when_edited(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, "")], "item_id long, text string")
     assert [(r["doc_id"], r["item_id"], r["word"]) for r in decontaminate.contaminated(table, items).collect()] == [(1, 5, 50)]
+    assert sorted(r["doc_id"] for r in decontaminate.without_benchmark(table, items).collect()) == [2, 3, 4]
+    assert decontaminate.without_benchmark(table, items.limit(0)).count() == 4
+
+
+def test_contamination_equals_a_comparison_of_all_windows(spark, monkeypatch):
+    """Each part of the benchmark holds one item here; items without an id count too."""
+    monkeypatch.setattr(decontaminate, "REFERENCE_BYTES", 1)
+    items = [(i, prose(i, 9 + i)) for i in range(5)] + [(None, prose(70, 12)), (8, "two words"), (9, None)]
+    texts = [prose(20, 30) + " " + prose(1, 10), prose(2, 11)[:-9] + " end " + prose(3, 12), prose(70, 12), "no two words here", None]
+
+    def shingles(words):
+        size = min(5, len(words))
+        return Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+
+    expected = set()
+    for doc, text in enumerate(texts):
+        for item, wanted in items:
+            words, of = (text or "").split(), (wanted or "").split()
+            for i in range(len(words) - len(of) + 1 if of else 0):
+                a, b = shingles(words[i : i + len(of)]), shingles(of)
+                if (a & b).total() >= 0.8 * (a | b).total():
+                    expected.add((doc, item))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(table, benchmark).collect()} == expected
+    assert {doc for doc, _ in expected} == {0, 1, 2, 3}
+    left = decontaminate.without_benchmark(table, benchmark)
+    assert [r["doc_id"] for r in left.collect()] == [4]
 
 
 def test_toxic_sentences_are_located():
