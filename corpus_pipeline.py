@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return docs.where(F.size(decontaminate.benchmark_matches(table(spark, data_dir, "benchmark"), F.col("text"))) == 0)
+    return decontaminate.without_benchmark(docs, table(spark, data_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
