@@ -12,9 +12,14 @@ from cinelake.operators.materialize import checkpointed
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
 from cinelake.plans.reports import NETFLIX, WELL_RATED
+from cinelake.session import scratch_path
 
 LOG = logging.getLogger(__name__)
 
+#: Leading titles that the choice of a catalogue keeps at hand at first, and how many of them
+#: are counted again at a time.
+CANDIDATES = 1000
+RECOUNTED = 50
 #: Much-rated titles that customers are grouped by when titles are recommended.
 SEED_TITLES = 64
 #: Average customers that each such group is mixed with, so that small groups follow the
@@ -50,33 +55,53 @@ def customer_retention(ratings: DataFrame) -> DataFrame:
 def launch_catalog(ratings: DataFrame, picks: int = 20) -> DataFrame:
     """Titles that together please the most customers, each chosen for those it adds.
 
-    A title pleases a customer who rated it 4 or 5. Each pick needs the counts of the
-    customers not yet pleased; their rows are stored anew after every pick and become fewer.
+    A title pleases a customer who rated it 4 or 5. What a title adds only falls with every
+    pick, so its last count is an upper bound. Only titles at the head of the list are counted
+    again, until the first one's count is up to date; their rows lie together in the table.
     """
-    pleased = checkpointed(
-        ratings.where(
-            F.col("ranking").isin(*WELL_RATED) & F.col("title").isNotNull() & F.col("customer_id").isNotNull()
-        ).select("customer_id", "title").distinct()
-    )
+    spark, path = ratings.sparkSession, scratch_path(ratings.sparkSession, "pleased")
+    ratings.where(
+        F.col("ranking").isin(*WELL_RATED) & F.col("title").isNotNull() & F.col("customer_id").isNotNull()
+    ).select("customer_id", "title").distinct().hint("rebalance", "title").sortWithinPartitions("title").write.parquet(path)
+    pleased = spark.read.schema("customer_id string, title string").parquet(path)
     everyone = pleased.select(F.count_distinct("customer_id")).first()[0]
-    chosen, reached = [], 0
-    for rank in range(1, picks + 1):
-        best = (
-            pleased.groupBy("title").agg(F.count(F.lit(1)).alias("added"))
-            .orderBy(F.desc("added"), "title").first()
-        )
-        if best is None:
+    counts = checkpointed(pleased.groupBy("title").agg(F.count(F.lit(1)).alias("most")))
+    chosen: list[tuple] = []
+    most: dict[str, int] = {}  # what each of the leading titles can add at most
+    others, reached = everyone, 0  # the same for all titles not in `most`
+    while len(chosen) < picks:
+        fresh: set[str] = set()
+        while True:
+            order = sorted(most, key=lambda title: (-most[title], title))
+            if others and (not order or most[order[0]] <= others):
+                size = max(CANDIDATES, 2 * len(most))
+                left = counts.where(~F.col("title").isin([row[1] for row in chosen])).orderBy(F.desc("most"), "title")
+                rows = left.limit(size + 1).collect()
+                others = rows[size]["most"] if len(rows) > size else 0
+                most = {row["title"]: row["most"] for row in rows[:size]} | most
+            elif not order or order[0] in fresh or not most[order[0]]:
+                break
+            else:
+                stale = [title for title in order if title not in fresh][:RECOUNTED]
+                most |= dict.fromkeys(stale, 0) | _added(pleased, stale, [row[1] for row in chosen])
+                fresh.update(stale)
+        if not order or not most[order[0]]:
             break
-        reached += best["added"]
-        chosen.append((rank, best["title"], best["added"], reached, reached / everyone))
-        if rank < picks:
-            served = pleased.where(F.col("title") == best["title"]).select("customer_id")
-            pleased = checkpointed(pleased.join(served, "customer_id", "left_anti"))
-    return ratings.sparkSession.createDataFrame(
+        added = most.pop(order[0])
+        reached += added
+        chosen.append((len(chosen) + 1, order[0], added, reached, reached / everyone))
+    return spark.createDataFrame(
         chosen, "rank int, title string, new_customers long, reached_customers long, reached_share double"
     )
 
 
+def _added(pleased: DataFrame, titles: list[str], chosen: list[str]) -> dict[str, int]:
+    """How many customers each of ``titles`` pleases whom none of ``chosen`` does."""
+    served = pleased.where(F.col("title").isin(chosen)).select("customer_id").distinct()
+    new = pleased.where(F.col("title").isin(titles)).join(served, "customer_id", "left_anti")
+    return dict(new.groupBy("title").count().collect())
+
+
 def before_latest_day(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Subscription ratings before each customer's latest day, and those of that day."""
     rows = ratings.where(

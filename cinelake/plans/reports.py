@@ -81,11 +81,14 @@ def rating_gap(ratings: DataFrame) -> DataFrame:
     partitioned (a plain average of doubles can differ in the last bits between
     runs).
     """
-    per_title = (
-        ratings.groupBy("source", "title")
-        .agg(F.sum("ranking").alias("s"), F.count("ranking").alias("n"))
-        .where(F.col("n") > 0)
+    return gap_of_title_sums(
+        ratings.groupBy("source", "title").agg(F.sum("ranking").alias("s"), F.count("ranking").alias("n"))
     )
+
+
+def gap_of_title_sums(per_title: DataFrame) -> DataFrame:
+    """:func:`rating_gap` from the sum ``s`` and number ``n`` of each source's and title's rankings."""
+    per_title = per_title.where(F.col("n") > 0)
     scaled = (
         F.lit(2 * MEAN_UNITS).cast("decimal(38,0)") * F.col("s").cast("decimal(38,0)")
         + F.col("n").cast("decimal(38,0)")

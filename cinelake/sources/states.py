@@ -85,9 +85,10 @@ def read_parts(spark: SparkSession, lake: str, name: str, parts: list[str]) -> D
     return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{PART}={part}" for part in parts))
 
 
-def data_files(spark: SparkSession, lake: str, names: list[str]) -> DataFrame:
+def data_files(spark: SparkSession, lake: str, names: list[str]) -> DataFrame | None:
     """``name`` of the table, ``load_id``, ``path`` and ``length`` of all data files, whichever
-    state has them; ``load_id`` is empty where another program has written the table."""
+    state has them; ``load_id`` is empty where another program has written the table. None if
+    no such table is there."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     paths = []
     for name in names:
@@ -99,7 +100,7 @@ def data_files(spark: SparkSession, lake: str, names: list[str]) -> DataFrame:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
     if not paths:
-        return spark.createDataFrame([], f"name string, {PART} string, path string, length bigint")
+        return None
     return reader.load(paths).select(
         F.regexp_extract("path", "/tables/([^/]*)/[^/=]*(=|[^/]*$)", 1).alias("name"),
         F.regexp_extract("path", f"/{PART}=([^/]*)/", 1).alias(PART), "path", "length",
@@ -122,7 +123,8 @@ def clean(spark: SparkSession, lake: str, state: State) -> None:
     """Empties the parts that ``state`` doesn't list, such as those of stopped jobs."""
     listed = {(name, part) for name, parts in state.items() for part in parts}
     # Names of tables and parts only.
-    held = data_files(spark, lake, list(STORED_TABLES)).select("name", PART).distinct().collect()
+    files = data_files(spark, lake, list(STORED_TABLES))
+    held = files.select("name", PART).distinct().collect() if files is not None else []
     for name, part in sorted({tuple(row) for row in held} - listed):
         # A partitioned write of no rows leaves no data file.
         nothing = spark.createDataFrame([], "a int, b int")
@@ -132,6 +134,8 @@ def clean(spark: SparkSession, lake: str, state: State) -> None:
 def clear_foreign(spark: SparkSession, lake: str, state: State) -> None:
     """Empties tables that another program has written without parts, to make room for them."""
     others = data_files(spark, lake, [name for name in STORED_TABLES if name not in state])
+    if others is None:
+        return
     for (name,) in others.where(F.col(PART) == "").select("name").distinct().collect():
         nothing = spark.createDataFrame([], "a int, b int")
         zones.save_table(nothing, lake, STORED_TABLES[name][0], name, partition_by=["b"])

@@ -49,11 +49,18 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int | None, DataFr
     return upto, spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={upto}").withColumn("batch", F.lit(upto))
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Per key, the values written by the latest batch (or the newest snapshot)."""
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+                before: int | None = None) -> DataFrame:
+    """Per key, the values written by the latest batch (or the newest snapshot).
+
+    Batches from number ``before`` on don't count, if given; snapshots never hold a batch that
+    may still be repeated.
+    """
     log = _read(spark, path)
     if log is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        log = log.where(F.col("batch") < before)
     upto, snapshot = _latest_snapshot(spark, path)
     if upto is not None:
         log = log.where(F.col("batch") > upto).unionByName(snapshot.select(*log.columns))

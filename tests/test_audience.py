@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from cinelake import runs
 from cinelake.plans import audience
 from cinelake.schemas import RATINGS_SCHEMA
@@ -20,7 +22,10 @@ def _ratings(spark, rows):
     )
 
 
-def test_launch_catalog_against_brute_force(spark, data_root):
+@pytest.mark.parametrize("candidates, recounted", [(1000, 50), (2, 1)])
+def test_launch_catalog_against_brute_force(spark, data_root, monkeypatch, candidates, recounted):
+    monkeypatch.setattr(audience, "CANDIDATES", candidates)
+    monkeypatch.setattr(audience, "RECOUNTED", recounted)
     data = f"{data_root}/sf0.001"
     fans = defaultdict(set)
     for row in runs.ratings(spark, data).where("ranking in (4, 5)").collect():
