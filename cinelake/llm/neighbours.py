@@ -57,8 +57,13 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=float).reshape(-1, width)
 
 
-def _hashed(tables: int, probes: int):
-    """Adds ``buckets``, table and axis in one number, to rows of (id, width, vector)."""
+def _hashed(tables: int, probes: int, typical: dict[int, float] | None = None):
+    """Adds ``buckets``, table and axis in one number, to rows of (id, width, vector).
+
+    Queries go to ``probes`` axes of each table. With the ``typical`` length of each width,
+    candidates go to one, and those of several times that length to as many: they have large
+    inner products also with queries that point elsewhere.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,11 +71,14 @@ def _hashed(tables: int, probes: int):
             for n in np.unique(width).tolist():
                 part = batch.filter(pa.array(width == n))
                 vectors = _matrix(part.column("vector"), n)
-                found = [axes(vectors, t, probes) + (t << 32) for t in range(tables)]
-                flat = np.concatenate(found, axis=1)
-                buckets = pa.ListArray.from_arrays(
-                    np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], pa.array(flat.ravel())
-                )
+                count = np.full(len(vectors), probes)
+                if typical is not None:
+                    lengths = np.sqrt((vectors**2).sum(axis=1))
+                    count = np.clip(np.rint(lengths / typical[n]), 1, probes).astype(int)
+                found = np.stack([axes(vectors, t, count.max()) + (t << 32) for t in range(tables)], axis=1)
+                wanted = np.broadcast_to(np.arange(found.shape[2]) < np.minimum(count, found.shape[2])[:, None, None], found.shape)
+                ends = np.append(0, np.cumsum(wanted.sum(axis=(1, 2)))).astype(np.int32)
+                buckets = pa.ListArray.from_arrays(ends, pa.array(found[wanted]))
                 yield pa.RecordBatch.from_arrays([*part.columns, buckets], [*part.schema.names, "buckets"])
 
     return add
@@ -116,10 +124,10 @@ def nearest_neighbours(
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision; ties go to the smaller id. Vectors that are null,
     zero, empty or hold null or non-finite values take no part, nor do null keys, and
-    vectors are only compared with others of their width. Repeated rows count once. Meant
-    for vectors of about equal length. Other columns are left out.
+    vectors are only compared with others of their width. Repeated rows count once. Other
+    columns are left out. Where there are no more than ``count`` other vectors, all are found.
     """
-    held = F.col(vector).cast("array<double>")
+    spark, held = vectors.sparkSession, F.col(vector).cast("array<double>")
     sound = F.forall(held, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = stored(
         vectors.where(F.col(key).isNotNull() & sound & F.exists(held, lambda x: x != 0))
@@ -128,15 +136,37 @@ def nearest_neighbours(
         .dropDuplicates(["id", "vector"]),
         "vectors",
     )
+    # One row for each width.
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    widths = rows.groupBy("width").agg(F.count_distinct("id").alias("n"), F.avg(length).alias("typical")).collect()
+    typical = {row["width"]: row["typical"] for row in widths}
     # Of equal vectors, only the smallest ids can be among the nearest; one more for the query itself.
     same = Window.partitionBy("vector").orderBy("id")
     others = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1)
     kept = ["id", "width", "vector"]
     schema = "id bigint, width int, vector array<double>, buckets array<bigint>"
-    bucketed = lambda df, n: df.select(kept).mapInArrow(_hashed(tables, n), schema).select(
+    bucketed = lambda df, lengths: df.select(kept).mapInArrow(_hashed(tables, probes, lengths), schema).select(
         *kept, F.explode("buckets").alias("bucket")
     )
-    asked, offered = bucketed(rows.where("asks"), probes), bucketed(others, 1)
+    asked = rows.where("asks")
+    best = _best(_compared(bucketed(asked, None), bucketed(others, typical), count), count)
+    # A query that shared buckets with too few vectors is compared with all of its width.
+    owed = spark.createDataFrame([(row["width"], min(count, row["n"] - 1)) for row in widths], "width int, owed int")
+    found = best.groupBy("query_id").agg(F.count(F.lit(1)).alias("found")).withColumnRenamed("query_id", "id")
+    short = stored(
+        asked.join(F.broadcast(owed), "width").join(found, "id", "left")
+        .where(F.coalesce("found", F.lit(0)) < F.col("owed")).select(kept), "short",
+    )
+    if not short.isEmpty():
+        whole = [df.select(*kept, F.lit(-1).cast("long").alias("bucket")) for df in (short, others)]
+        answered = short.select(F.col("id").alias("query_id"))
+        best = best.join(answered, "query_id", "left_anti").unionByName(_best(_compared(*whole, count), count))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(asked: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """The best candidates of every query in each bucket, taken in blocks of bounded size."""
+    kept = ["id", "width", "vector"]
     # One row for each table and axis.
     blocks = lambda df, name: df.groupBy("width", "bucket").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name)
@@ -150,14 +180,14 @@ def nearest_neighbours(
         return df.join(sizes, ["width", "bucket"]).select(*kept, "bucket", mine.alias(own), every.alias(facing))
 
     cell = ["width", "bucket", "ask_blocks", "offer_blocks"]
-    found = (
+    return (
         dealt(asked, "ask_blocks", "offer_blocks")
         .groupBy(cell)
         .cogroup(dealt(offered, "offer_blocks", "ask_blocks").groupBy(cell))
         .applyInArrow(_ranked(count), "query_id bigint, vec_id bigint, score double")
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return stored(found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count), "nearest")
