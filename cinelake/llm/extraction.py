@@ -15,7 +15,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,7 +36,10 @@ RAW = frozenset("script style title textarea noscript template iframe svg select
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>?""", re.S)
+#: A quote opens a value after an equals sign only, so that a stray one swallows no text.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+)>?""", re.S
+)
 #: A slash that ends an attribute without quotes, and so does not close its tag.
 _VALUE_SLASH = re.compile(r"""=\s*[^\s"'>]*/$""")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -114,7 +117,7 @@ def parse(source: str) -> Page:
     return page
 
 
-@cache
+@lru_cache(maxsize=1 << 14)
 def _looks(tag: str, attributes: str) -> tuple[str, ...]:
     names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
     return "bias", f"<{tag}>", *sorted(set(re.findall(r"[a-z]+", names)))

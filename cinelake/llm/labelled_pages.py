@@ -36,4 +36,14 @@ PAGES = [
     old town</h1><p>We started at the gate and walked along the wall to the river.</p><p>Lovely.</p><p>At the end there was
     coffee.</p></article><aside><p>The author lives here and writes about walks, food and people.</p></aside><footer>Made
     in 2020 by the city blog. Some words about the site that are rather long.</footer></body>""",
+    """<body class="home blog"><div id="page" class="site"><header class="site-header"><p class="site-title"><a>Green
+    thumbs</a></p><p class="site-description">Notes from a small garden, every week.</p></header><div class="site-content">
+    <div class="entry-content" data-keep><p>The first roses are out.</p><p>More rain is due.</p></div><div class="widget-area">
+    <div class="widget"><h2>Recent posts</h2><ul><li><a>Sowing beans</a></li><li><a>Compost</a></li></ul></div><div
+    class="widget"><p>Sign up to hear of new posts by email, once a week.</p></div></div></div><footer class="site-footer"><p>
+    Proudly built with free software.</p></footer></div></body>""",
+    """<body><div class="wrap"><div class="top"><a>Sign in</a></div><div class="post" data-keep><h2 class="entry-title">Late
+    trains</h2><div class="entry-content"><p>Two trains were late today.</p></div></div><div class="widget-area"><h3>Archive
+    </h3><ul><li><a>March</a></li><li><a>April</a></li></ul><p>This site is run by people who like trains a lot.</p></div><div
+    class="footer"><p>Write to us with any question about this site.</p></div></div></body>""",
 ]

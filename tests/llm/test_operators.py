@@ -4,7 +4,11 @@ and pages are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
+import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -72,6 +76,40 @@ def test_secrets_tell_live_from_copied(spark):
     assert texts[9]["text"] == "😀 token = '<secret>' <secret>" and texts[0]["text"] == f"é {copied}"
 
 
+def test_secret_spans_equal_a_plain_search(spark):
+    """Candidates that touch, overlap or are too short, beside signs of several bytes."""
+    chance = random.Random(6)
+    bits = ["token", "PassWord", "api_key", "apikey", '"', "'", " ", ":", "=", "é", "😀", "AKIA" + "Z9" * 7, "AKIAB", "0af3" * 8, "c0ffee", "x"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 60))) for _ in range(300)]
+    table = spark.createDataFrame([(i, t, str(i % 50)) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = by_id(secrets.scan_secrets(table, F.col("source"), F.col("source")))
+    redacted = by_id(secrets.redact_live(table, F.col("source"), F.col("source")))
+    for i, text in enumerate(texts):
+        spans, live = [], set(found[i]["live_spans"].split(","))
+        gone = []
+        for rank, (kind, (pattern, group, least)) in enumerate(secrets.KINDS.items()):
+            for m in re.finditer(pattern, text):
+                if len(m[group]) >= least:
+                    spans.append((m.start(), rank, f"{kind}:{m.start()}:{m.end()}"))
+                    if spans[-1][2] in live:
+                        gone.append((m.end() - len(m[group]), m.end()))
+        assert found[i]["spans"] == ",".join(s[2] for s in sorted(spans))
+        left, at = "", 0
+        for start, end in sorted(gone):
+            left, at = (left + text[at:start] + "<secret>" if start >= at else left), max(at, end)
+        assert redacted[i]["text"] == left + text[at:]
+    assert sum(r["n_live"] for r in found.values()) > 20
+
+
+def test_very_many_secrets_in_one_text(spark):
+    text = " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000))
+    table = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    started = time.monotonic()
+    assert secrets.scan_secrets(table, F.col("source"), F.col("source")).first()["n_live"] == 100_000
+    assert secrets.redact_live(table, F.col("source"), F.col("source")).first()["text"] == " ".join(["<secret>"] * 100_000)
+    assert time.monotonic() - started < 60
+
+
 def test_packing_is_gapless_and_tight(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = packing.pack_documents(docs, vocabulary, length=512, keep_ids=True).collect()
@@ -232,6 +270,52 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
 
 
+@pytest.mark.parametrize("total", [1, 2, 20, 21])
+def test_few_vectors_are_all_found(spark, total):
+    vectors = np.random.default_rng(total).normal(size=(total, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect()
+    scores = vectors @ vectors[0]
+    order = sorted(range(1, total), key=lambda i: -scores[i])[:20]
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == order
+
+
+def test_vectors_of_unequal_length(spark):
+    chance = np.random.default_rng(1)
+    vectors = chance.normal(size=(2000, 64)) * chance.lognormal(0, 1, size=(2000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(q, int(i)) for q in range(0, 2000, 20) for i in np.argsort(-scores[q])[:20]}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(true)
+
+
+def test_marginals_equal_those_of_all_labellings():
+    weights = {"agree": 0.7, "<p>": 0.4, "<div>": -0.9, "size short": 0.3, "text linked": -1.1}
+    page = extraction.parse("<div>a<p>b<div><p><a>c</a></div><div><p>d<p>e</div></div><p>f")
+    own = [sum(weights.get(name, 0.0) for name in extraction.features(e)) for e in page.elements]
+    chance, same, total = np.zeros(len(own)), np.zeros(len(own)), 0.0
+    for labels in itertools.product([0, 1], repeat=len(own)):
+        agrees = [labels[i] == labels[page.elements[i].parent] for i in range(1, len(own))]
+        weight = np.exp(np.dot(own, labels) + weights["agree"] * sum(agrees))
+        total += weight
+        chance += weight * np.array(labels)
+        same += weight * np.array([True, *agrees])
+    found = extraction.marginals(page, weights)
+    assert len(own) == 9 and np.allclose(found[0], chance / total) and np.allclose(found[1], same / total)
+
+
+def test_page_text_of_odd_layouts():
+    weights = extraction.train(PAGES)
+    stray = "<article><p class=x'>One.</p><p>Two.</p><p id='y'>Three.</p><p>Four.</p></article>"
+    assert extraction.main_text(stray, weights) == "One.\nTwo.\nThree.\nFour."
+    blog = """<div class="site-content"><div class="entry-content"><p>We repotted the tomatoes.</p><p>They look fine.</p></div>
+    <div class="widget-area"><h2>Recent</h2><ul><li><a>Beans</a></li></ul><p>Subscribe to our letter.</p></div></div>
+    <footer class="site-footer"><p>Copyright 2020.</p></footer>"""
+    assert extraction.main_text(blog, weights) == "We repotted the tomatoes.\nThey look fine."
+
+
 def test_page_text_and_exact_marginals():
     weights = extraction.train(PAGES)
     page = "<nav><a>Home</a></nav><article><h1>T</h1><p>A &amp; b<br>\n c<p>No.</article><div class=ad>Buy</div><script>1<2</script>"
