@@ -65,7 +65,7 @@ def sentences(texts: pa.Array) -> Sentences:
     begins = np.flatnonzero(first)
     return Sentences(
         pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\p{L}\p{N}]+", ""),
-        word, np.cumsum(first) - 1, np.searchsorted(offsets, begins, side="right") - 1, coded.dictionary, begins,
+        word, np.cumsum(first, dtype=np.int32) - 1, np.searchsorted(offsets, begins, side="right") - 1, coded.dictionary, begins,
     )
 
 
@@ -110,7 +110,8 @@ def _known_forms(cut: Sentences, toxic: np.ndarray, most: int) -> tuple[list[str
     n, document = len(toxic), cut.document[cut.sentence]
     every = pa.concat_arrays([form.cast(pa.large_string()) for form in forms(cut.words)]).dictionary_encode()
     same = np.asarray(every.indices).reshape(2, -1)
-    pairs = np.unique(np.concatenate([form[cut.word].astype(np.int64) * n + document for form in same]))
+    # One kind of form at a time, to keep the driver's memory low; no form is of both kinds.
+    pairs = np.concatenate([np.unique(form[cut.word].astype(np.int64) * n + document) for form in same])
     held = np.bincount(pairs // n, minlength=len(every.dictionary)).astype(float)
     toxic_held = np.bincount(pairs // n, toxic[pairs % n], minlength=len(every.dictionary))
     gain = (toxic_held - held * toxic.mean()) ** 2 / np.maximum(held * (1 - held / n), 1e-9)
@@ -144,16 +145,20 @@ def fit(
         return Model([], np.zeros(0), 40.0 if share else -40.0)
     cut = sentences(texts)
     known, number = _known_forms(cut, toxic, words)
-    of = number[:, cut.word].ravel()
-    word, sentence = of[of >= 0], np.tile(cut.sentence, 2)[of >= 0]
+    used = [number_of[cut.word] >= 0 for number_of in number]
+    word = np.concatenate([number_of[cut.word[held]] for number_of, held in zip(number, used, strict=True)])
+    sentence = np.concatenate([cut.sentence[held] for held in used])
+    starts, documents = cut.document, len(cut.document)
+    del cut, number, used
+    pa.default_memory_pool().release_unused()
     state = np.zeros(len(known) + 1)
-    state[-1] = np.log(share / (1 - share)) - np.log(len(cut.document) / len(toxic))
+    state[-1] = np.log(share / (1 - share)) - np.log(documents / len(toxic))
     speed, size = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, rounds + 1):
-        logits = state[-1] + np.bincount(sentence, state[word], minlength=len(cut.document))
-        doubt = np.maximum(np.bincount(cut.document, _doubt(logits), minlength=len(toxic)), 1e-9)
+        logits = state[-1] + np.bincount(sentence, state[word], minlength=documents)
+        doubt = np.maximum(np.bincount(starts, _doubt(logits), minlength=len(toxic)), 1e-9)
         pull = np.where(toxic > 0, -1 / np.expm1(np.minimum(doubt, 500)), 1.0)  # of the loss by the doubt
-        slope = (pull * weights)[cut.document] * _chance(logits)
+        slope = (pull * weights)[starts] * _chance(logits)
         down = np.append(np.bincount(word, slope[sentence], minlength=len(known)), slope.sum())
         down[:-1] += penalty * state[:-1]
         speed, size = 0.9 * speed + 0.1 * down, 0.99 * size + 0.01 * down**2
@@ -176,7 +181,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     texts = docs.select(key, F.col(text).alias("text"))
     rows = texts.join(F.broadcast(half[0].unionByName(half[1])), key).select("text", "toxic")
     rows = rows.limit(most).toArrow()
-    texts, toxic = pa.array(rows["text"].to_pylist(), pa.string()), rows["toxic"].to_numpy()
+    texts, toxic = pa.concat_arrays([pa.array([], rows["text"].type), *rows["text"].chunks]), rows["toxic"].to_numpy()
+    del rows
     taken = np.bincount(toxic, minlength=2)
     weight = np.array([shares.get(kind, 0) / max(1, taken[kind]) for kind in (0, 1)])
     return fit(texts, toxic, weight)
