@@ -56,7 +56,7 @@ def _parsed(spark: SparkSession, lake: str, files: list) -> tuple[DataFrame, Dat
     paths = {kind: [landing.exactly(f["path"]) for f in files if f["kind"] == kind] for kind in ("rating", "review")}
     block, amazon = (spark.createDataFrame([], STORED_TABLES[t][1]) for t in ("processed_netflix", "amazon_final"))
     if paths["rating"]:
-        block = landing.parse_raw_block_lines(landing.read_block_lines(spark, paths["rating"]))
+        block = landing.parse_raw_block_lines(landing.read_block_lines(spark, paths["rating"]), with_file=True)
     if paths["review"]:
         reviews = landing.read_review_tsv(spark, paths["review"], with_file=True)
         amazon = refine.normalize_reviews(reviews, keep=[FILE_KEY])
