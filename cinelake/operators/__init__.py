@@ -1,7 +1,7 @@
 """Reusable distributed operators that Spark does not offer as one call."""
 
 from cinelake.operators.components import connected_components
-from cinelake.operators.fill import fill_down
+from cinelake.operators.fill import fill_down, fill_sorted
 from cinelake.operators.materialize import checkpointed, persisted
 from cinelake.operators.topk import top_k_per_group
 
@@ -9,6 +9,7 @@ __all__ = [
     "checkpointed",
     "connected_components",
     "fill_down",
+    "fill_sorted",
     "persisted",
     "top_k_per_group",
 ]

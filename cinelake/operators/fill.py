@@ -21,14 +21,23 @@ carries across them. So even a file holding a large share of all rows never puts
 more than a bounded number of rows into one window task.
 
 The result is exact and does not depend on how rows are split across partitions.
+
+Chunks suit few long groups, such as files. Where many short groups share one order, as the
+customers of an event log do, nearly every row would be a chunk of its own;
+:func:`fill_sorted` scans the rows in order instead and carries one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from cinelake.session import scratch_path
 
 DEFAULT_CHUNK_ROWS = 1 << 16
 # For chunks named by byte offsets of input splits: 64 GiB of a file per carry group.
@@ -119,3 +128,66 @@ def _carry(tails: DataFrame, by: list[str], chunk_col: str, span: int) -> DataFr
     return inner.join(outer, inner_keys, "left").select(
         *by, chunk_col, F.coalesce(F.col("_fill_inner"), F.col("_fill_outer")).alias("_fill_carry")
     )
+
+
+def fill_sorted(df: DataFrame, value: str, by: Sequence[str], order: str, output: str) -> DataFrame:
+    """As :func:`fill_down`, for any number of groups of any length.
+
+    Rows are sorted by group and ``order`` over range partitions, so a long group covers many
+    tasks. Each task fills its own stretch in one scan, and a table of one row per task carries
+    the last value of a group that the next task goes on with. ``order`` may have any type that
+    sorts; the filled stretches are stored in the shared checkpoint folder.
+    """
+    by = list(by)
+    ranged = df.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+    schema = StructType([*ranged.schema.fields, StructField(output, ranged.schema[value].dataType)])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                filled = _fill_batch(batch, last, value, by, output)
+                last = filled.slice(filled.num_rows - 1)
+                yield filled
+
+    path = scratch_path(df.sparkSession, "filled")
+    ranged.mapInArrow(fill, schema).withColumn("_fill_place", F.monotonically_increasing_id()).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    task = F.shiftrightunsigned("_fill_place", 33)
+    carry = _task_carry(stored, by, output, task)
+    same = task == F.col("_fill_task")
+    for i, c in enumerate(by):
+        same &= F.col(c).eqNullSafe(F.col(f"_fill_group_{i}"))
+    return stored.join(F.broadcast(carry), same, "left").select(
+        *df.columns, F.coalesce(output, "_fill_carry").alias(output)
+    )
+
+
+def _fill_batch(batch: pa.RecordBatch, last: pa.RecordBatch | None, value: str, by: list[str], output: str) -> pa.RecordBatch:
+    """``batch``, sorted by group, with ``output``; ``last`` is the filled row before it."""
+    def column(name: str, before: str) -> pa.Array:
+        own = batch.column(name)
+        return own if last is None else pa.concat_arrays([last.column(before).cast(own.type), own])
+
+    values = column(value, output)
+    at = np.arange(len(values))
+    begins = at == 0
+    for name in by:
+        code = np.asarray(column(name, name).dictionary_encode("encode").indices)
+        begins[1:] |= code[1:] != code[:-1]
+    begin = np.maximum.accumulate(np.where(begins, at, 0))
+    known = np.maximum.accumulate(np.where(np.asarray(values.is_valid()), at, -1))
+    filled = values.take(pa.array(known, mask=known < begin)).slice(len(values) - batch.num_rows)
+    return pa.RecordBatch.from_arrays([*batch.columns, filled], [*batch.schema.names, output])
+
+
+def _task_carry(stored: DataFrame, by: list[str], output: str, task: Column) -> DataFrame:
+    """For each task, the group that the task before it ended with and the value to go on with."""
+    groups = [f"_fill_group_{i}" for i in range(len(by))]
+    end = F.max_by(F.struct(*(F.col(c).alias(g) for c, g in zip(by, groups, strict=True)), F.col(output).alias("tail")), "_fill_place")
+    ends = stored.groupBy(task.alias("_fill_task")).agg(end.alias("end")).select("_fill_task", "end.*")
+    so_far = Window.partitionBy(*groups).orderBy("_fill_task").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = Window.orderBy("_fill_task")  # one row per task in all
+    return ends.select(*groups, "_fill_task", F.last("tail", ignorenulls=True).over(so_far).alias("_fill_carry")).select(
+        *groups, "_fill_carry", F.lead("_fill_task").over(following).alias("_fill_task")
+    )

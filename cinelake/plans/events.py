@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.fill import fill_down
+from cinelake.operators.fill import fill_down, fill_sorted
 
 
 def last_purchases(event_log: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def last_purchases(event_log: DataFrame) -> DataFrame:
     events = event_log.select(
         "entry_id", "customer_id", F.when(F.col("event_type") == "purchase", F.col("amount")).alias("purchase")
     )
-    own = fill_down(events, "purchase", ["customer_id"], "entry_id", "last_purchase")
+    own = fill_sorted(events, "purchase", ["customer_id"], "entry_id", "last_purchase")
     return fill_down(own, "purchase", [], "entry_id", "last_purchase_any").select(
         "entry_id", "customer_id", "last_purchase", "last_purchase_any"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cinelake.operators.fill import fill_down
+from cinelake.operators.fill import fill_sorted
 from cinelake.streaming import changelog
 
 EVENTS = "entry_id bigint, customer_id bigint, event_time timestamp, event_type string, amount double"
@@ -34,7 +34,7 @@ def stream_last_purchases(
         events = batch.select("entry_id", "customer_id", purchase.alias("purchase"))
         last = changelog.latest_rows(spark, state_dir, ["customer_id"], LAST_PURCHASE, before=batch_id)
         last = last.withColumnRenamed("customer_id", "_customer")
-        filled = fill_down(events, "purchase", ["customer_id"], "entry_id", "own")
+        filled = fill_sorted(events, "purchase", ["customer_id"], "entry_id", "own")
         filled.join(last, F.col("customer_id").eqNullSafe(F.col("_customer")), "left").select(
             "entry_id", "customer_id", F.coalesce("own", "carried").alias("last_purchase")
         ).write.mode("overwrite").parquet(f"{events_dir}/batch={batch_id}")

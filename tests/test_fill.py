@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cinelake.operators.fill import fill_down
+from cinelake.operators import fill
+from cinelake.operators.fill import fill_down, fill_sorted
 from cinelake.plans import refine
 from cinelake.sources import landing
 from tests.conftest import explain_text, line_table
@@ -42,6 +44,37 @@ def test_fill_matches_sequential(spark, groups, chunk_rows):
     assert got == sequential_fill(groups)
 
 
+def test_sorted_fill_carries_one_row_per_task(spark, monkeypatch):
+    # A third of all rows belong to one group; the others are many short groups, null among them.
+    random.seed(5)
+    rows = [
+        (random.choice([7, 7, *range(20), None]), i, random.choice([None, None, None, float(i)])) for i in range(3000)
+    ]
+    groups = {}
+    for g, i, v in rows:
+        groups.setdefault(g, []).append((i, v))
+    expected = {}
+    for held in groups.values():
+        filled = sequential_fill({0: [v for _, v in held]})
+        expected |= {i: filled[0, n] for n, (i, _) in enumerate(held)}
+    carried = []
+    task_carry = fill._task_carry
+    monkeypatch.setattr(fill, "_task_carry", lambda *args: carried.append(task_carry(*args)) or carried[-1])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "g long, i long, v double").repartition(5)
+        got = {r["i"]: r["f"] for r in fill_sorted(df, "v", ["g"], "i", "f").collect()}
+        assert got == expected
+        assert 4 < carried[0].count() <= 8
+        whole = {r["i"]: r["f"] for r in fill_sorted(df, "v", [], "i", "f").collect()}
+        assert whole == {i: v for (_, i), v in sequential_fill({0: [v for _, _, v in rows]}).items()}
+        assert fill_sorted(df.limit(0), "v", ["g"], "i", "f").collect() == []
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_header_never_crosses_files(spark):
     lines = line_table(spark, {"a.txt": ["1:", "5,3,2005-01-01"], "b.txt": ["6,4,2005-01-02", "2:"]})
     got = {(r["file"], r["line_no"]): r["header"] for r in refine.fill_block_headers(lines).collect()}
