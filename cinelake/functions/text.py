@@ -44,3 +44,9 @@ EDITION_SUFFIX_PATTERN = r" (\([^()]*\)|\[[^\[\]]*\])\z"
 def identity_name(c: Column | str) -> Column:
     """The folded title with one trailing edition suffix removed."""
     return F.regexp_replace(fold_title(c), EDITION_SUFFIX_PATTERN, "")
+
+
+def composed(c: Column | str) -> Column:
+    """As :func:`nfc`, for large columns: only texts with non-ASCII characters go to Python."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(_nfc(F.when(c.rlike(r"[^\x00-\x7F]"), c)), c)

@@ -86,15 +86,17 @@ def rating_gap(ratings: DataFrame) -> DataFrame:
     )
 
 
+def mean_units(total: Column, count: Column) -> Column:
+    """``total / count`` in whole units of 1e-12, rounded half up in exact decimal arithmetic."""
+    scaled = F.lit(2 * MEAN_UNITS).cast("decimal(38,0)") * total.cast("decimal(38,0)") + count.cast("decimal(38,0)")
+    divisor = (F.lit(2) * count).cast("decimal(38,0)")
+    return ((scaled - F.pmod(scaled, divisor)) / divisor).cast("decimal(38,0)")
+
+
 def gap_of_title_sums(per_title: DataFrame) -> DataFrame:
     """:func:`rating_gap` from the sum ``s`` and number ``n`` of each source's and title's rankings."""
     per_title = per_title.where(F.col("n") > 0)
-    scaled = (
-        F.lit(2 * MEAN_UNITS).cast("decimal(38,0)") * F.col("s").cast("decimal(38,0)")
-        + F.col("n").cast("decimal(38,0)")
-    )
-    divisor = (F.lit(2) * F.col("n")).cast("decimal(38,0)")
-    units = ((scaled - F.pmod(scaled, divisor)) / divisor).cast("decimal(38,0)")
+    units = mean_units(F.col("s"), F.col("n"))
     per_source = per_title.groupBy("source").agg(
         F.sum(units).alias("units"), F.count(F.lit(1)).alias("titles")
     )

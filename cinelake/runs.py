@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from cinelake.plans import (
     analysis,
     audience,
+    cleaning,
     estimates,
     events,
+    forecast,
     gold,
+    history,
     identity,
     market,
     model,
     publish,
     refine,
     reports,
+    scores,
 )
 from cinelake.session import scratch_path
 from cinelake.sources import tables, zones
@@ -261,6 +265,29 @@ def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.recommend_titles(ratings(spark, data_dir))
 
 
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue sizes, overlap and rating gap as they stood at the end of every month."""
+    return history.market_history(ratings(spark, data_dir))
+
+
+def fair_title_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title scores freed from how generous their raters and platforms are."""
+    return scores.fair_title_scores(ratings(spark, data_dir))
+
+
+def forecast_title_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each subscription title will be rated in the coming three months."""
+    return forecast.forecast_title_demand(ratings(spark, data_dir))
+
+
+def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected ratings; rows that can't be corrected are set aside in a fresh lake."""
+    return cleaning.clean_ratings(
+        tables.rating_lines(spark, data_dir), tables.title_lines(spark, data_dir), tables.reviews(spark, data_dir),
+        scratch_path(spark, "clean"),
+    )
+
+
 def ratings_outside_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings dated outside the span that their source is documented to cover."""
     return analysis.ratings_outside_span(ratings(spark, data_dir))
