@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ VOCABULARY = 4000
 STEM = 4
 #: Bytes of text that are scored at a time.
 SLICE_BYTES = 2 << 20
+#: The same while fitting, where the driver's memory counts.
+FIT_BYTES = 1 << 19
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
@@ -101,26 +104,59 @@ def _doubt(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, logits)
 
 
-def _known_forms(cut: Sentences, toxic: np.ndarray, most: int) -> tuple[list[str], np.ndarray]:
-    """The forms worth a weight, and for each form of each spelling its number or -1.
+def _known_forms(texts: pa.Array, toxic: np.ndarray, most: int) -> list[str]:
+    """The forms worth a weight.
 
     Forms whose presence says most about the label (by the chi-squared statistic) are
     known; they must occur in three documents.
     """
-    n, document = len(toxic), cut.document[cut.sentence]
-    every = pa.concat_arrays([form.cast(pa.large_string()) for form in forms(cut.words)]).dictionary_encode()
-    same = np.asarray(every.indices).reshape(2, -1)
-    # One kind of form at a time, to keep the driver's memory low; no form is of both kinds.
-    pairs = np.concatenate([np.unique(form[cut.word].astype(np.int64) * n + document) for form in same])
-    held = np.bincount(pairs // n, minlength=len(every.dictionary)).astype(float)
-    toxic_held = np.bincount(pairs // n, toxic[pairs % n], minlength=len(every.dictionary))
+    n, first = len(toxic), 0
+    counts: list[list[tuple]] = [[], []]
+    for part in _slices(texts, FIT_BYTES):
+        cut = sentences(part)
+        document = first + cut.document[cut.sentence]
+        first += len(part)
+        for form, counted in zip(forms(cut.words), counts, strict=True):
+            coded = form.dictionary_encode()
+            pairs = np.unique(np.asarray(coded.indices)[cut.word].astype(np.int64) * n + document)
+            held = np.bincount(pairs // n, minlength=len(coded.dictionary))
+            toxic_held = np.bincount(pairs // n, toxic[pairs % n], minlength=len(coded.dictionary))
+            counted.append((coded.dictionary, held, toxic_held))
+    found, *figures = zip(*counts[0], *counts[1], strict=True)  # no form is a word and a stem
+    every = pa.concat_arrays(found).dictionary_encode()
+    held, toxic_held = (np.bincount(np.asarray(every.indices), np.concatenate(figure)) for figure in figures)
     gain = (toxic_held - held * toxic.mean()) ** 2 / np.maximum(held * (1 - held / n), 1e-9)
     gain[(held < 3) | (held == n)] = 0
     best = np.argsort(-gain, kind="stable")[:most]
-    best = best[gain[best] > 0]
-    number = np.full(len(gain), -1)
-    number[best] = np.arange(len(best))
-    return every.dictionary.take(pa.array(best)).to_pylist(), number[same]
+    return every.dictionary.take(pa.array(best[gain[best] > 0])).to_pylist()
+
+
+@dataclass
+class Slice:
+    """The known words of some texts: ``pairs`` has the numbers of a word's two forms, ``word``
+    and ``sentence`` give each occurrence its pair and its sentence in the slice."""
+
+    pairs: np.ndarray
+    word: np.ndarray
+    sentence: np.ndarray
+    sentences: slice
+
+
+def _known_words(texts: pa.Array, known: list[str]) -> tuple[list[Slice], np.ndarray]:
+    """The known words of all texts, slice by slice, and each sentence's text."""
+    found, documents, first, sentence = [], [], 0, 0
+    for part in _slices(texts, FIT_BYTES):
+        cut = sentences(part)
+        values = pa.array(known, cut.words.type)
+        places = [np.asarray(pc.fill_null(pc.index_in(form, value_set=values), len(known))) for form in forms(cut.words)]
+        held = np.minimum(*places)[cut.word] < len(known)
+        kinds, word = np.unique(cut.word[held], return_inverse=True)
+        found.append(Slice(
+            np.stack(places)[:, kinds], word.astype(np.int32), cut.sentence[held], slice(sentence, sentence + len(cut.document))
+        ))
+        documents.append(first + cut.document)
+        first, sentence = first + len(part), sentence + len(cut.document)
+    return found, np.concatenate(documents)
 
 
 def fit(
@@ -135,31 +171,36 @@ def fit(
     With no labelled texts, or labels of one kind only, the model knows no words and gives
     every text the share of toxic labels (0 for none).
     """
-    same = np.asarray(pc.fill_null(texts, "").dictionary_encode().indices)
-    once = np.unique(same, return_index=True)[1]
+    once = np.sort(np.unique([sha256(text.as_buffer() or b"").hexdigest() for text in texts], return_index=True)[1])
     texts, toxic = texts.take(pa.array(once)), np.asarray(toxic, dtype=float)[once]
     weights = np.asarray(weight, dtype=float)[toxic.astype(int)]
     weights /= max(weights.sum(), 1e-9)
     share = float((weights * toxic).sum())
     if not 0 < share < 1:
         return Model([], np.zeros(0), 40.0 if share else -40.0)
-    cut = sentences(texts)
-    known, number = _known_forms(cut, toxic, words)
-    used = [number_of[cut.word] >= 0 for number_of in number]
-    word = np.concatenate([number_of[cut.word[held]] for number_of, held in zip(number, used, strict=True)])
-    sentence = np.concatenate([cut.sentence[held] for held in used])
-    starts, documents = cut.document, len(cut.document)
-    del cut, number, used
-    pa.default_memory_pool().release_unused()
+    known = _known_forms(texts, toxic, words)
+    slices, starts = _known_words(texts, known)
+    documents = len(starts)
     state = np.zeros(len(known) + 1)
     state[-1] = np.log(share / (1 - share)) - np.log(documents / len(toxic))
     speed, size = np.zeros_like(state), np.zeros_like(state)
+    logits = np.empty(documents)
     for step in range(1, rounds + 1):
-        logits = state[-1] + np.bincount(sentence, state[word], minlength=documents)
+        of_form = np.append(state[:-1], 0.0)
+        for part in slices:
+            of_word = of_form[part.pairs].sum(axis=0)
+            logits[part.sentences] = state[-1] + np.bincount(
+                part.sentence, of_word[part.word], minlength=part.sentences.stop - part.sentences.start
+            )
         doubt = np.maximum(np.bincount(starts, _doubt(logits), minlength=len(toxic)), 1e-9)
         pull = np.where(toxic > 0, -1 / np.expm1(np.minimum(doubt, 500)), 1.0)  # of the loss by the doubt
         slope = (pull * weights)[starts] * _chance(logits)
-        down = np.append(np.bincount(word, slope[sentence], minlength=len(known)), slope.sum())
+        down = np.zeros_like(state)
+        for part in slices:
+            of_word = np.bincount(part.word, slope[part.sentences][part.sentence], minlength=part.pairs.shape[1])
+            for form in part.pairs:
+                down += np.bincount(form, of_word, minlength=len(down))
+        down[-1] = slope.sum()  # its place held the unknown forms
         down[:-1] += penalty * state[:-1]
         speed, size = 0.9 * speed + 0.1 * down, 0.99 * size + 0.01 * down**2
         state -= 0.1 * speed / (1 - 0.9**step) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
