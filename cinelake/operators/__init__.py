@@ -3,6 +3,7 @@
 from cinelake.operators.components import connected_components
 from cinelake.operators.fill import fill_down, fill_sorted
 from cinelake.operators.materialize import checkpointed, persisted
+from cinelake.operators.ranges import numbered_in_order
 from cinelake.operators.topk import top_k_per_group
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "connected_components",
     "fill_down",
     "fill_sorted",
+    "numbered_in_order",
     "persisted",
     "top_k_per_group",
 ]

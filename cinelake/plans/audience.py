@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.materialize import checkpointed
+from cinelake.operators.ranges import numbered_in_order
 from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
 from cinelake.plans.reports import NETFLIX, WELL_RATED
@@ -130,8 +131,7 @@ def _first_unseen(customers: DataFrame, ranked: DataFrame, seen: DataFrame, coun
 
 def _in_order(scored: DataFrame) -> DataFrame:
     """``place`` of every title in the list of its ``seed``."""
-    order = Window.partitionBy("seed").orderBy(F.desc("score"), "title")
-    return scored.select("seed", "title", F.row_number().over(order).alias("place"))
+    return numbered_in_order(scored, ["seed"], [F.desc("score"), "title"], "place").select("seed", "title", "place")
 
 
 def recommend_from(training: DataFrame, count: int = 10, seeds: int = SEED_TITLES,
