@@ -10,6 +10,7 @@ Spark writes to: a record ends in two line breaks, which is the separator betwee
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -67,6 +68,13 @@ def records(stream: io.BufferedReader, wanted=lambda header: True, payloads: boo
             yield header, None
 
 
+def unpacked(stream: io.BufferedReader) -> io.BufferedReader:
+    """The stream itself, or what it holds if it is gzipped, as most archives are: each record
+    is a gzip member of its own, or all are one. Payloads that are skipped are unpacked but
+    never held."""
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+
+
 class ArchiveReader(DataSourceReader):
     """Reads the files of one folder; option ``payloads`` set to false leaves payloads out."""
 
@@ -102,7 +110,7 @@ class ArchiveReader(DataSourceReader):
         system, _ = fs.FileSystem.from_uri(self.path)
         with io.BufferedReader(system.open_input_file(partition.path), 1 << 20) as stream:
             rows, held = [], 0
-            for header, payload in records(stream, self._wants, self.payloads):
+            for header, payload in records(unpacked(stream), self._wants, self.payloads):
                 rows.append([*(header.get(field.lower()) for field in FIELDS.values()), payload])
                 held += len(payload or b"")
                 if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:

@@ -3,7 +3,9 @@ and pages are made up for the tests."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import itertools
 import os
 import random
@@ -30,7 +32,7 @@ from cinelake.llm import (
     warc,
 )
 from cinelake.llm.labelled_pages import PAGES
-from tests.conftest import explain_text
+from tests.conftest import explain_text, rows_of
 
 WORDS = [f"w{i}{'abcdefg'[i % 7] * (i % 5)}" for i in range(400)]
 
@@ -257,6 +259,38 @@ def test_archives_hold_equal_payloads_once(spark):
     ]
 
 
+def test_gzipped_archives_and_unread_payloads(spark, tmp_path):
+    pages = spark.createDataFrame(
+        [(i, f"http://{i}", f"<p>{i % 7}</p>" * 50) for i in range(40)], "page_id long, url string, html string"
+    )
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    warc.write_archives(pages, str(plain))
+    packed.mkdir()
+    for i, file in enumerate(sorted(plain.glob("part-*"))):
+        # Records begin where the last one's two line breaks end; one file is a single member.
+        members = re.split(rb"(?<=\r\n\r\n)(?=WARC/)", file.read_bytes()) if i else [file.read_bytes()]
+        (packed / f"{i}.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    warc.register(spark)
+    read = [spark.read.format("warc").load(str(folder)) for folder in (plain, packed)]
+    assert rows_of(read[1], "record_id") == rows_of(read[0], "record_id")
+    revisits = read[1].where("record_type = 'revisit'")
+    # The source applies the condition; Spark only keeps its own check for nulls.
+    assert not re.search(r"Condition : .*= revisit", explain_text(revisits))
+    assert revisits.count() == 33
+
+    payloads = []
+
+    class Watched(io.BufferedReader):
+        def read(self, size=-1):
+            payloads.append(size)
+            return super().read(size)
+
+    text = b"".join(file.read_bytes() for file in sorted(plain.glob("part-*")))
+    wanted = lambda header: header["warc-target-uri"] == "http://3"
+    assert [payload for _, payload in warc.records(Watched(io.BytesIO(text)), wanted)] == [b"<p>3</p>" * 50]
+    assert payloads == [400]
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
