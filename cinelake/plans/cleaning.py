@@ -7,7 +7,7 @@ be put right is set aside with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.parsing import is_header, movie_id_of_header, rating_value, strict_date, whole_number
@@ -134,7 +134,7 @@ def clean_ratings(rating_lines: DataFrame, title_lines: DataFrame, reviews: Data
     return netflix.select(*RATINGS_COLUMNS).unionByName(amazon.select(*RATINGS_COLUMNS))
 
 
-def quarantine(spark, root: str) -> DataFrame:
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The rows that :func:`clean_ratings` set aside in the lake at ``root``."""
     return zones.load_table(spark, root, "silver", QUARANTINE)
 
