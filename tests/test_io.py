@@ -279,3 +279,22 @@ def test_registration_follows_a_new_location(spark):
     assert spark.table("moving_test.ratings").count() == 12
     publish.register_gold_tables(spark, "moving_test", second, location)
     assert spark.table("moving_test.ratings").count() == 6
+
+
+def test_a_review_header_is_taken_from_the_beginning_of_a_long_file(spark):
+    folder = tempfile.mkdtemp(prefix="long-")
+    for name in ("a", "b"):
+        _write_reviews(f"{folder}/{name}.tsv", [{"review_id": f"{name}{i}", "review_body": "x" * 100} for i in range(2000)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    context = spark.sparkContext
+    context.setJobGroup("review-headers", "first lines of two files")
+    try:
+        headers = landing._review_headers(spark, f"{folder}/*", "UTF-8")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert set(headers.values()) == {"\t".join(REVIEW_COLUMNS)}
+    # One task lists the files and one reads each header; later splits are never asked.
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("review-headers") for stage in status.getJobInfo(job).stageIds}
+    assert sum(status.getStageInfo(stage).numTasks for stage in stages) <= 4
