@@ -298,3 +298,13 @@ def test_a_review_header_is_taken_from_the_beginning_of_a_long_file(spark):
     status = context.statusTracker()
     stages = {stage for job in status.getJobIdsForGroup("review-headers") for stage in status.getJobInfo(job).stageIds}
     assert sum(status.getStageInfo(stage).numTasks for stage in stages) <= 4
+
+
+def test_ratings_partitioned_by_source_come_together_before_they_are_written(spark):
+    rows = [(str(i), "1", 3, None, "t", 2000, ("amazon", "netflix")[i % 2]) for i in range(160)]
+    ratings = spark.createDataFrame(
+        rows, "customer_id string, movie_id string, ranking int, date date, title string, year int, source string"
+    ).repartition(8)
+    stored = publish.write_partitioned_ratings(ratings, tempfile.mkdtemp(prefix="lake-"))
+    assert stored.count() == 160
+    assert len(stored.inputFiles()) == 2
