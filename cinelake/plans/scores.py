@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.materialize import checkpointed
+from cinelake.operators.materialize import checkpointed, persisted
 
 #: How strongly effects are drawn to zero, in ratings.
 PENALTY = 5.0
 #: Largest error of a score.
 TOLERANCE = 1e-5
+#: Up to so many titles, every task gets the number of each (16 bytes).
+SENT_TITLES = 2_000_000
+#: Rating counts that a task holds, on average.
+TASK_CELLS = 1_000_000
 
 
 def fair_title_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
@@ -23,11 +27,13 @@ def fair_title_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: f
 
     Customers' effects follow from the titles', which leaves one equation per title. They are
     solved by conjugate gradients: each step joins the rating counts with one number per title
-    and sums twice. ``penalty`` bounds the equations from below, so what is left of them also
+    and sums twice. The counts lie together by customer all along, so that a step moves sums per
+    title, and the counts only if there are more than ``SENT_TITLES`` titles. ``penalty`` bounds the equations from below, so what is left of them also
     bounds the error, and steps end once no score can be off by more than ``tolerance``.
     """
     if penalty <= 0:
         raise ValueError("penalty must be above 0")
+    spark = ratings.sparkSession
     rows = ratings.where(
         F.col("title").isNotNull() & F.col("customer_id").isNotNull() & F.col("ranking").between(1, 5)
     )
@@ -46,10 +52,12 @@ def fair_title_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: f
     customers = checkpointed(above.groupBy("customer_id").agg(
         (F.sum("above") / (F.sum("n") + penalty)).alias("effect"), (F.sum("n") + penalty).alias("weight")
     ).withColumn("c", place))
-    cells = checkpointed(
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cells.count() // TASK_CELLS + 1)
+    cells = persisted(
         above.join(titles.select("title", "t"), "title").join(customers.select("customer_id", "c", "weight"), "customer_id")
-        .select("t", "c", "n", "weight")
+        .select("t", "c", "n", "weight").repartition(tasks, "c")
     )
+    sent = F.broadcast if titles.count() <= SENT_TITLES else lambda numbers: numbers
 
     def through_customers(effects: DataFrame) -> DataFrame:
         """Per title, the sum over its ratings of the customers' ``effect``."""
@@ -63,7 +71,7 @@ def fair_title_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: f
     error = (F.sqrt(F.sum(F.col("left") ** 2)) / penalty).alias("error")
     now = state.agg(size, error).first()
     while now["error"] is not None and now["error"] > tolerance:
-        effects = cells.join(state.select("t", "way"), "t").groupBy("c").agg(
+        effects = cells.join(sent(state.select("t", "way")), "t").groupBy("c").agg(
             (F.sum(F.col("n") * F.col("way")) / F.first("weight")).alias("effect")
         )
         pushed = checkpointed(state.join(through_customers(effects), "t").withColumn(
@@ -74,6 +82,7 @@ def fair_title_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: f
         before, now = now, moved.agg(size, error).first()
         turn = now["size"] / before["size"]
         state = moved.select("t", "weight", "x", "left", (F.col("left") / F.col("weight") + turn * F.col("way")).alias("way"))
+    cells.unpersist()
     overall = titles.agg(F.sum("total") / F.sum("n")).first()[0]
     return titles.join(state.select("t", "x"), "t").select(
         "title", F.col("n").alias("rating_count"), (F.col("total") / F.col("n")).alias("mean_ranking"),

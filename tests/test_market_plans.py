@@ -108,3 +108,14 @@ def test_forecast_learns_from_the_past_only(spark):
     assert ahead[0] == ahead[1]
     assert [row[:2] for row in ahead[0]] == [("A", dt.date(2005, m, 1)) for m in (10, 11, 12)]
     assert forecast.forecast_title_demand(spark.createDataFrame([], RATINGS_SCHEMA)).collect() == []
+
+
+def test_scores_are_the_same_when_titles_are_too_many_to_send(spark, monkeypatch):
+    ratings = spark.range(300).selectExpr(
+        "cast(id * 7 % 31 as string) customer_id", "cast(id * id % 5 as int) + 1 ranking", "cast(id % 11 as string) title",
+        "if(id % 11 < 5, 'amazon', 'netflix') source",
+    )
+    sent = {row["title"]: row["score"] for row in scores.fair_title_scores(ratings).collect()}
+    monkeypatch.setattr(scores, "SENT_TITLES", 0)
+    joined = {row["title"]: row["score"] for row in scores.fair_title_scores(ratings).collect()}
+    assert joined == pytest.approx(sent, abs=1e-9)
