@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.session import checkpoint_root
+from cinelake.session import scratch_path
 
 TITLE_SHRINKS = (0.0, 5.0, 25.0)
 CUSTOMER_SHRINKS = (None, 5.0, 25.0, 100.0)
@@ -106,10 +106,11 @@ def choose_shrinkage(train: DataFrame, holdout_days: int) -> dict[str, tuple[int
 
 def rating_model_rmse(ratings: DataFrame, holdout_days: int = 90) -> DataFrame:
     """Per source: test rows, baseline RMSE and bias-model RMSE on the later ratings."""
-    checkpoint_root(ratings.sparkSession)
-    # Materialised once in the shared checkpoint folder: the fits and scores below
-    # read these rows several times.
-    rows = split_by_recency(_eligible(ratings), holdout_days).checkpoint()
+    spark, path = ratings.sparkSession, scratch_path(ratings.sparkSession, "eligible")
+    # Stored once in the shared checkpoint folder, as the latest days, the fits and the scores
+    # below read these rows several times, and mostly some columns of them.
+    _eligible(ratings).write.parquet(path)
+    rows = split_by_recency(spark.read.parquet(path), holdout_days)
     train = rows.where(~F.col("is_test")).drop("is_test")
     test = rows.where(F.col("is_test")).drop("is_test")
     chosen = choose_shrinkage(train, holdout_days)

@@ -67,3 +67,20 @@ def test_model_not_worse_than_baseline(spark, data_root):
     for r in result:
         assert r["test_rows"] > 0
         assert r["model_rmse"] <= r["baseline_rmse"]
+
+
+def test_the_model_takes_its_ratings_only_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            taken.add(len(frame))
+            yield frame
+
+    ratings = spark.range(400).selectExpr(
+        "cast(id % 20 as string) customer_id", "cast(id % 5 as int) + 1 ranking", "date '2020-01-01' + cast(id as int) date",
+        "cast(id % 7 as string) title", "'netflix' source",
+    )
+    found = model.rating_model_rmse(ratings.mapInPandas(count, ratings.schema)).collect()
+    assert [row["test_rows"] for row in found] == [90]
+    assert taken.value == 400
