@@ -12,7 +12,7 @@ anchors that occur more than once are sorted. Anchors, not texts, are shuffled t
 
 An anchor that very many strings share, as in a common passage or a run of one character,
 would bring all of them to one task. Its strings are first compared among the texts that lie
-together, which settles nearly all of them, and the rest one by one instead of by anchor.
+together, which settles nearly all of them, and the rest by longer stretches than the anchor.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ LENGTH = 100
 ANCHOR = 32
 #: An anchor found more often is crowded.
 CROWDED = 2000
+#: Neighbouring strings around a crowded anchor that are compared by what they have in common.
+STEP = 10
 #: Bytes that are hashed at a time; a longer text is hashed alone. Positions take 32 bits.
 BLOCK = 4 << 20
 
@@ -154,54 +156,39 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings around crowded anchors of some texts, without those the texts repeat.
+def _crowded_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings around crowded anchors of some texts, in stretches.
 
-    Each string comes with its hash, but only where these texts have it first. The others
-    are known to be repeats already, and come as stretches without a hash.
+    Strings that these texts have first come with their bytes, as ``context``, and with the hash
+    of their ``core``: the bytes that all strings with the anchor at about the same place share.
+    Those that the texts repeat are known to be repeats already and come without either.
     """
     for batch in _blocks(batches, "text"):
         data, offsets = _bytes_of(batch.column("text"))
-        hashes, _, text, first, last = anchors(data, offsets)
+        hashes, at, text, first, last = anchors(data, offsets)
         kept = np.isin(hashes.view(np.int64), np.asarray(batch.column("crowded").flatten()))
         count = (last - first + 1)[kept]
-        starts, text = _gathered(first[kept], count), np.repeat(text[kept], count)
+        starts, at, text = _gathered(first[kept], count), np.repeat(at[kept], count), np.repeat(text[kept], count)
         order = np.lexsort((starts, np.asarray(batch.column("place"))[text]))
-        starts, text = starts[order], text[order]
-        repeated = seen_before(data, starts)
-        at, of = starts[repeated], text[repeated]
-        new = np.append(True, (of[1:] != of[:-1]) | (at[1:] != at[:-1] + 1))[: len(at)]
-        last_ones = np.append(new[1:], True)[: len(at)]
-        begin = np.concatenate([starts[~repeated], at[new]])
-        end = np.concatenate([starts[~repeated], at[last_ones]]) + LENGTH
-        row = np.concatenate([text[~repeated], of[new]])
-        known = np.arange(len(row)) >= np.count_nonzero(~repeated)
-        own = np.append(stretch_hashes(data, LENGTH)[starts[~repeated]].view(np.int64), np.zeros(known.sum(), np.int64))
-        for low in range(0, len(row), 100_000):
-            part = slice(low, low + 100_000)
-            rows, before = pa.array(row[part]), offsets[row[part]]
+        starts, at, text = starts[order], at[order], text[order]
+        core = np.where(seen_before(data, starts), -1, at - (at - starts) // STEP * STEP)
+        new = np.append(True, (text[1:] != text[:-1]) | (starts[1:] != starts[:-1] + 1) | (core[1:] != core[:-1]))
+        new = new[: len(starts)]
+        end = starts[np.append(new[1:], True)[: len(new)]] + LENGTH
+        begin, text, core = starts[new], text[new], core[new]
+        cores = stretch_hashes(data, LENGTH - STEP + 1).view(np.int64)
+        for low in range(0, len(begin), 20_000):
+            part = slice(low, low + 20_000)
+            known, rows, before = core[part] < 0, pa.array(text[part]), offsets[text[part]]
+            lengths = np.where(known, 0, end[part] - begin[part])
+            ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            cut = data[_gathered(begin[part], lengths)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own[part], mask=known[part]), *(batch.column(c).take(rows) for c in ("body", "size")),
-                 pa.array((begin[part] - before).astype(np.int32)), pa.array((end[part] - before).astype(np.int32))],
-                ["hash", "body", "size", "start", "end"],
-            )
-
-
-def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of each text at the positions asked for."""
-    for batch in _blocks(batches, "text"):
-        data, offsets = _bytes_of(batch.column("text"))
-        asked = batch.column("asked")
-        text = np.repeat(np.arange(len(batch)), np.diff(np.asarray(asked.offsets)))
-        start = np.asarray(asked.flatten())
-        for low in range(0, len(start), 20_000):
-            at, of = start[low : low + 20_000], text[low : low + 20_000]
-            rows = pa.array(of)
-            cut = data[(offsets[of] + at)[:, None] + np.arange(LENGTH)].tobytes()
-            strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(at), [None, pa.py_buffer(cut)])
-            yield pa.RecordBatch.from_arrays(
-                [strings.cast(pa.binary()), *(batch.column(c).take(rows) for c in ("place", "body", "size")), pa.array(at)],
-                ["string", "place", "body", "size", "start"],
+                [pa.array(cores[np.where(known, 0, core[part])], mask=known),
+                 *(batch.column(c).take(rows) for c in ("place", "body", "size")),
+                 pa.array((begin[part] - before).astype(np.int32)), pa.array((end[part] - before).astype(np.int32)),
+                 pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(cut)])],
+                ["core", "place", "body", "size", "start", "end", "context"],
             )
 
 
@@ -209,28 +196,31 @@ def _crowded_repeats(marked: DataFrame) -> DataFrame:
     """Stretches of repeated strings around crowded anchors.
 
     Most copies of a common passage are found among the texts that a task reads together.
-    Of the rest, which are at most one for each of these groups of texts, those that share a
-    hash are compared by their bytes.
+    What is left is at most one copy for each of these groups of texts. Equal stretches are
+    settled whole. Of the others, only those whose core lies in another one too can share a
+    string; these are compared string by string.
     """
-    crowded = marked.where(F.size("crowded") > 0)
-    strings = stored(
-        crowded.select("place", "body", "size", "text", "crowded").mapInArrow(
-            _string_rows, "hash bigint, body bigint, size int, start int, end int"
-        ), "strings",
-    )
-    shared = F.count(F.lit(1)).over(Window.partitionBy("hash"))
-    asked = (
-        strings.where(F.col("hash").isNotNull()).withColumn("copies", shared).where(F.col("copies") > 1)
-        .groupBy("body", "size").agg(F.collect_list("start").alias("asked"))
+    found = stored(
+        marked.where(F.size("crowded") > 0).select("place", "body", "size", "text", "crowded").mapInArrow(
+            _crowded_stretches,
+            "core bigint, place bigint, body bigint, size int, start int, end int, context binary",
+        ), "stretches",
     )
-    cut = crowded.select("place", "body", "size", "text").join(asked, ["body", "size"]).mapInArrow(
-        _cut_strings, "string binary, place bigint, body bigint, size int, start int"
+    copy = lambda of: F.row_number().over(Window.partitionBy(of).orderBy("place", "start", "body"))
+    stretches = found.where(F.col("core").isNotNull()).withColumn("copy", copy("context"))
+    different = stretches.where(F.col("copy") == 1)
+    shared = different.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("core")
+    shift = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - LENGTH))
+    strings = different.join(shared, "core").select("place", "body", "size", "start", "context", shift.alias("shift")).select(
+        "place", "body", "size", (F.col("start") + F.col("shift")).alias("start"),
+        F.substring("context", F.col("shift") + 1, F.lit(LENGTH)).alias("string"),
     )
-    copy = F.row_number().over(Window.partitionBy("string").orderBy("place", "start", "body"))
-    later = cut.withColumn("copy", copy).where(F.col("copy") > 1)
+    later = strings.withColumn("copy", copy("string")).where(F.col("copy") > 1)
+    span = ["body", "size", "start", "end"]
     return (
-        strings.where(F.col("hash").isNull()).select("body", "size", "start", "end")
-        .unionByName(later.select("body", "size", "start", (F.col("start") + LENGTH).alias("end")))
+        found.where(F.col("core").isNull()).select(span)
+        .unionByName(stretches.where(F.col("copy") > 1).select(span))
+        .unionByName(later.withColumn("end", F.col("start") + LENGTH).select(span))
     )
 
 

@@ -203,6 +203,24 @@ def test_runs_of_one_character_do_not_gather(spark, monkeypatch):
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_crowded_anchors_give_few_rows(spark, monkeypatch):
+    """A passage within many different texts gives some rows for each text, not one for each string."""
+    rng = np.random.default_rng(5)
+    passage, *around = ("".join(rng.choice(list("abcdefgh "), n)) for n in (150, *[120] * 400))
+    texts = [a + passage + b for a, b in zip(around[::2], around[1::2], strict=True)]
+    find, rows = repeats._crowded_stretches, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in find(batches):
+            rows.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    monkeypatch.setattr(repeats, "_crowded_stretches", counted)
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8))
+    assert len(texts) < rows.value < 20 * len(texts)
+
+
 def test_benchmark_items_are_found_when_edited(spark):
     item = prose(7, 30).split()
     edited = " ".join(["other", *item[1:]])
