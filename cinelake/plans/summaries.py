@@ -41,6 +41,16 @@ def complete_loads(spark: SparkSession, root: str) -> list[str]:
     return [row[LOAD] for row in _stored(spark, root, SUMS, SUMMARY).select(LOAD).distinct().collect()]
 
 
+def rater_bitmaps(raters: DataFrame) -> DataFrame:
+    """Bitmaps of the raters of each title, from their ``bucket`` and ``bit``.
+
+    Bitmaps are built from sorted rows. These are dealt out first, as a task would otherwise
+    sort all that it reads.
+    """
+    keys = [*TITLE, "first_load", "bucket"]
+    return raters.repartition(*keys).groupBy(*keys).agg(F.bitmap_construct_agg("bit").alias("raters"))
+
+
 def update_title_summaries(ratings: DataFrame, root: str, load: str) -> None:
     """Adds the ``ratings`` of one load to the summaries under ``root``.
 
@@ -60,11 +70,8 @@ def update_title_summaries(ratings: DataFrame, root: str, load: str) -> None:
     )
     zones.save_table(new, root, GOLD, f"{CUSTOMERS}/{LOAD}={load}")
     known = _stored(spark, root, CUSTOMERS, schema).where(F.col(LOAD).isin([*complete, load]))
-    bitmaps = (
-        raters.join(known.withColumnRenamed(LOAD, "first_load"), "customer_id")
-        .groupBy(*TITLE, "first_load", "bucket").agg(F.bitmap_construct_agg("bit").alias("raters"))
-    )
-    zones.save_table(bitmaps, root, GOLD, f"{RATERS}/{LOAD}={load}")
+    found = raters.join(known.withColumnRenamed(LOAD, "first_load"), "customer_id")
+    zones.save_table(rater_bitmaps(found), root, GOLD, f"{RATERS}/{LOAD}={load}")
     sums = ratings.groupBy(*TITLE).agg(
         F.count(F.lit(1)).alias("rating_count"), F.count("ranking").alias("rated_count"),
         F.coalesce(F.sum("ranking"), F.lit(0)).cast("long").alias("ranking_sum"),

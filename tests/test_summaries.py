@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.plans import publish, reports, summaries
 from cinelake.schemas import RATINGS_SCHEMA
@@ -85,3 +86,13 @@ def test_last_purchases_across_restarts(spark, monkeypatch):
                     stream_last_purchases(spark, source, out, checkpoint)
         found = stream_last_purchases(spark, source, out, checkpoint).collect()
         assert len(found) == end and {tuple(row) for row in found} == {row for row in whole if row[0] < 2 * end}
+
+
+def test_raters_are_dealt_out_before_they_are_sorted(spark):
+    rows = [("netflix", "A", "l0", 0, bit) for bit in (0, 3, 3)] + [("netflix", None, "l0", 1, 5)]
+    raters = spark.createDataFrame(rows, "source string, title string, first_load string, bucket long, bit long")
+    bitmaps = summaries.rater_bitmaps(raters)
+    counts = bitmaps.select("title", "bucket", F.bitmap_count("raters").alias("n")).collect()
+    assert {tuple(row) for row in counts} == {("A", 0, 2), (None, 1, 1)}
+    steps = bitmaps._jdf.queryExecution().executedPlan().toString()
+    assert steps.index("partial_bitmap_construct_agg") < steps.index("Exchange")
