@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.materialize import checkpointed
+from cinelake.operators.materialize import checkpointed, stored
 from cinelake.operators.ranges import numbered_in_order
-from cinelake.operators.topk import top_k_per_group
 from cinelake.plans.gold import RATINGS_CTE_SQL
 from cinelake.plans.reports import NETFLIX, WELL_RATED
 from cinelake.session import scratch_path
@@ -109,29 +108,19 @@ def before_latest_day(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("source") == NETFLIX)
         & F.col("customer_id").isNotNull() & F.col("title").isNotNull() & F.col("date").isNotNull()
     ).select("customer_id", "title", "date", "ranking")
-    rows = checkpointed(rows)
+    rows = stored(rows, "dated")
     latest = rows.groupBy("customer_id").agg(F.max("date").alias("latest"))
     dated = rows.join(latest, "customer_id")
     kept = ["customer_id", "title", "ranking"]
     return dated.where("date < latest").select(kept), dated.where("date = latest").select(kept)
 
 
-def _first_unseen(customers: DataFrame, ranked: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` titles of each customer's list that they haven't rated.
+def _first_unseen(places: Column, count: int) -> Column:
+    """The first ``count`` places of a list that aren't among the ``places`` of seen titles.
 
-    ``customers`` has ``seed`` and ``n_seen``. A customer who has seen n titles finds enough
-    new ones among the first n + ``count``, so the rows looked at grow with the ratings.
+    A customer who has seen n titles finds them among the first n + ``count``.
     """
-    offered = customers.select(
-        "customer_id", "seed", F.explode(F.sequence(F.lit(1), F.col("n_seen").cast("int") + count)).alias("place")
-    )
-    unseen = offered.join(ranked, ["seed", "place"]).join(seen, ["customer_id", "title"], "left_anti")
-    return top_k_per_group(unseen, ["customer_id"], [F.col("place")], count).select("customer_id", "rank", "title")
-
-
-def _in_order(scored: DataFrame) -> DataFrame:
-    """``place`` of every title in the list of its ``seed``."""
-    return numbered_in_order(scored, ["seed"], [F.desc("score"), "title"], "place").select("seed", "title", "place")
+    return F.slice(F.array_except(F.sequence(F.lit(1), F.size(places) + count), places), 1, count)
 
 
 def recommend_from(training: DataFrame, count: int = 10, seeds: int = SEED_TITLES,
@@ -142,34 +131,51 @@ def recommend_from(training: DataFrame, count: int = 10, seeds: int = SEED_TITLE
     titles by how many of its customers rated them, mixed with the share among ``prior``
     average customers.
     """
-    seen = checkpointed(
-        training.groupBy("customer_id", "title").agg(F.max("ranking").alias("liking"), F.count(F.lit(1)).alias("n"))
+    seen = stored(
+        training.groupBy("customer_id", "title").agg(F.max("ranking").alias("liking"), F.count(F.lit(1)).alias("n")), "seen"
     )
     titles = checkpointed(seen.groupBy("title").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("raters")))
     # At most ``seeds`` rows.
-    top = titles.orderBy(F.desc("n"), "title").limit(seeds).select(F.col("title"), F.col("n").alias("fame"))
-    # Of equally liked titles the most rated one has the largest group to learn from.
-    own = F.when(F.col("fame").isNotNull(), F.struct(-F.coalesce("liking", F.lit(0)), -F.col("fame"), "title"))
+    top = [row["title"] for row in titles.orderBy(F.desc("n"), "title").limit(seeds).collect()]
+    # Groups go by the place of their title in ``top``. Then come the group of customers who
+    # rated none of these and the list of all titles by popularity.
+    no_seed, popular = len(top), len(top) + 1
+    numbers = seen.sparkSession.createDataFrame(list(enumerate(top)), "seed int, title string")
+    # Of equally liked titles the most rated one has the largest group to learn from. One number
+    # stands for both, as pairs would have to be sorted.
+    own = F.col("seed") - F.coalesce("liking", F.lit(0)).cast("long") * popular
     customers = checkpointed(
-        seen.join(F.broadcast(top), "title", "left").groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n_seen"), F.coalesce(F.min(own)["title"], F.lit("")).alias("seed"))
+        seen.join(F.broadcast(numbers), "title", "left").groupBy("customer_id")
+        .agg(F.coalesce(F.pmod(F.min(own), F.lit(popular)), F.lit(no_seed)).cast("int").alias("seed"))
     )
     everyone = max(customers.count(), 1)
-    held = (
-        seen.select("customer_id", "title").join(customers.select("customer_id", "seed"), "customer_id")
-        .groupBy("seed", "title").agg(F.count(F.lit(1)).alias("held"))
-    )
-    # At most one seed more than ``seeds``, so this has a bounded number of rows for a title.
-    used = [row["seed"] for row in customers.select("seed").distinct().collect()]
-    every = titles.withColumn("seed", F.explode(F.array(*map(F.lit, used)) if used else F.array().cast("array<string>")))
+    grouped = seen.select("customer_id", "title").join(customers, "customer_id")
+    held = grouped.groupBy("seed", "title").agg(F.count(F.lit(1)).alias("held"))
+    # A bounded number of rows for a title.
+    every = titles.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(popular))))
     score = F.coalesce("held", F.lit(0)) + F.lit(prior / everyone) * F.col("raters")
-    ranked = _in_order(every.join(held, ["seed", "title"], "left").withColumn("score", score))
-    popular = _in_order(titles.select(F.lit("").alias("seed"), "title", F.col("n").alias("score")))
-    seen = seen.select("customer_id", "title")
-    return (
-        _first_unseen(customers, ranked, seen, count),
-        _first_unseen(customers.withColumn("seed", F.lit("")), popular, seen, count),
+    scored = every.join(held, ["seed", "title"], "left").withColumn(
+        "score", F.when(F.col("seed") == popular, F.col("n").cast("double")).otherwise(score)
     )
+    ranked = checkpointed(
+        numbered_in_order(scored, ["seed"], [F.desc("score"), "title"], "place")
+        .select("seed", "title", F.col("place").cast("int").alias("place"))
+    )
+    # A title's places in all lists, in the order of the lists' numbers.
+    places = ranked.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("seed", "place")))["place"].alias("places"))
+    # A customer's row holds a number for each title seen, so it is bounded by the catalogue.
+    offers = checkpointed(
+        grouped.join(places, "title").groupBy("customer_id", "seed").agg(
+            _first_unseen(F.collect_list(F.get("places", F.col("seed"))), count).alias("own"),
+            _first_unseen(F.collect_list(F.get("places", F.lit(popular))), count).alias("popular"),
+        )
+    )
+
+    def titles_at(seed: Column, chosen: str) -> DataFrame:
+        offered = offers.select("customer_id", seed.alias("seed"), F.posexplode(chosen).alias("rank", "place"))
+        return offered.join(ranked, ["seed", "place"]).select("customer_id", (F.col("rank") + 1).alias("rank"), "title")
+
+    return titles_at(F.col("seed"), "own"), titles_at(F.lit(popular), "popular")
 
 
 def hits(recommended: DataFrame, held_out: DataFrame) -> int:
