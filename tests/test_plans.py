@@ -52,3 +52,15 @@ def test_raw_text_parse_shuffles_lines_once(spark):
     # pruned because parsing does not need line numbers, so lines shuffle once.
     assert "last(_own_header" in plan
     assert "row_number" not in plan
+
+
+def test_raw_text_parse_does_not_count_lines(spark):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    with open(f"{folder}/combined_data_1.txt", "w", encoding="utf-8") as out:
+        out.write("1:\n5,3,2005-01-01\n")
+    lines = landing.read_block_lines(spark, f"{folder}/*")
+    scans = explain_text(landing.parse_raw_block_lines(lines)).count(") Scan text")
+    # What a fill reads anyway: the lines, the list of chunks and their last headers, these
+    # two once more to carry headers over.
+    assert scans == 5
+    assert explain_text(lines.select("value")).count(") Scan text") == 1
