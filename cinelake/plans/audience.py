@@ -103,7 +103,10 @@ def _added(pleased: DataFrame, titles: list[str], chosen: list[str]) -> dict[str
 
 
 def before_latest_day(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Subscription ratings before each customer's latest day, and those of that day."""
+    """Subscription ratings before each customer's latest day, and those of that day.
+
+    The latter are stored, as they are few and several lists are compared with them.
+    """
     rows = ratings.where(
         (F.col("source") == NETFLIX)
         & F.col("customer_id").isNotNull() & F.col("title").isNotNull() & F.col("date").isNotNull()
@@ -112,7 +115,7 @@ def before_latest_day(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = rows.groupBy("customer_id").agg(F.max("date").alias("latest"))
     dated = rows.join(latest, "customer_id")
     kept = ["customer_id", "title", "ranking"]
-    return dated.where("date < latest").select(kept), dated.where("date = latest").select(kept)
+    return dated.where("date < latest").select(kept), stored(dated.where("date = latest").select(kept), "latest-day")
 
 
 def _first_unseen(places: Column, count: int) -> Column:
@@ -129,7 +132,8 @@ def recommend_from(training: DataFrame, count: int = 10, seeds: int = SEED_TITLE
 
     Customers are grouped by the much-rated title that they liked best. Each group ranks all
     titles by how many of its customers rated them, mixed with the share among ``prior``
-    average customers.
+    average customers. Customers who rated none of the much-rated titles get the popular ones:
+    ranked among themselves, these very titles would come last.
     """
     seen = stored(
         training.groupBy("customer_id", "title").agg(F.max("ranking").alias("liking"), F.count(F.lit(1)).alias("n")), "seen"
@@ -137,20 +141,20 @@ def recommend_from(training: DataFrame, count: int = 10, seeds: int = SEED_TITLE
     titles = checkpointed(seen.groupBy("title").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("raters")))
     # At most ``seeds`` rows.
     top = [row["title"] for row in titles.orderBy(F.desc("n"), "title").limit(seeds).collect()]
-    # Groups go by the place of their title in ``top``. Then come the group of customers who
-    # rated none of these and the list of all titles by popularity.
-    no_seed, popular = len(top), len(top) + 1
+    # Groups go by the place of their title in ``top``. Then comes the list of all titles by
+    # popularity.
+    popular = len(top)
     numbers = seen.sparkSession.createDataFrame(list(enumerate(top)), "seed int, title string")
     # Of equally liked titles the most rated one has the largest group to learn from. One number
     # stands for both, as pairs would have to be sorted.
-    own = F.col("seed") - F.coalesce("liking", F.lit(0)).cast("long") * popular
+    own = F.col("seed") - F.coalesce("liking", F.lit(0)).cast("long") * (popular + 1)
     customers = checkpointed(
         seen.join(F.broadcast(numbers), "title", "left").groupBy("customer_id")
-        .agg(F.coalesce(F.pmod(F.min(own), F.lit(popular)), F.lit(no_seed)).cast("int").alias("seed"))
+        .agg(F.coalesce(F.pmod(F.min(own), F.lit(popular + 1)), F.lit(popular)).cast("int").alias("seed"))
     )
     everyone = max(customers.count(), 1)
     grouped = seen.select("customer_id", "title").join(customers, "customer_id")
-    held = grouped.groupBy("seed", "title").agg(F.count(F.lit(1)).alias("held"))
+    held = grouped.where(F.col("seed") < popular).groupBy("seed", "title").agg(F.count(F.lit(1)).alias("held"))
     # A bounded number of rows for a title.
     every = titles.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(popular))))
     score = F.coalesce("held", F.lit(0)) + F.lit(prior / everyone) * F.col("raters")

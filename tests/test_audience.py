@@ -11,7 +11,7 @@ import pytest
 from cinelake import runs
 from cinelake.plans import audience
 from cinelake.schemas import RATINGS_SCHEMA
-from tests.conftest import rows_of
+from tests.conftest import explain_text, rows_of
 
 
 def _ratings(spark, rows):
@@ -65,6 +65,22 @@ def test_recommendations_follow_taste(spark):
     assert audience.hits(ours, held_out) > audience.hits(popular, held_out)
 
 
+def test_customers_without_much_rated_titles_get_popular_ones(spark):
+    rows = [(f"a{i}", "A", 5, 1, "netflix") for i in range(9)] + [(f"b{i}", "B", 5, 1, "netflix") for i in range(6)]
+    training = _ratings(spark, [*rows, ("c", "C", 5, 1, "netflix")]).select("customer_id", "title", "ranking")
+    ours, popular = audience.recommend_from(training, seeds=1, prior=1)
+    for found in (ours, popular):
+        assert rows_of(found.where("customer_id = 'c'").orderBy("rank").select("rank", "title")) == [(1, "A"), (2, "B")]
+
+
+def test_latest_day_is_found_once_for_all_comparisons(spark):
+    rows = [("a", "A", 5, 1, "netflix"), ("a", "B", 4, 2, "netflix"), ("a", "C", 3, 2, "netflix"), ("b", "A", 2, 3, "netflix")]
+    held_out = audience.before_latest_day(_ratings(spark, rows))[1]
+    assert sorted(rows_of(held_out)) == [("a", "B", 4), ("a", "C", 3), ("b", "A", 2)]
+    plan = explain_text(held_out)
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_recommendations_keep_up_with_popularity(spark, data_root):
     training, held_out = audience.before_latest_day(runs.ratings(spark, f"{data_root}/sf0.01"))
     ours, popular = audience.recommend_from(training)
