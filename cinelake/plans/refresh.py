reload_corrected_files: find the rows of corrected files without sorting the tables

Symptom: Reloading a few corrected files held all stored ratings of a raw file in one task, which spills once the file is large.
Evidence: Spark has no size for a list made on the driver, so it shuffled and sorted each table by file to match it with a handful of keys. Event log for 6.25 million ratings, one of seven files changed: largest task 596 MB of execution memory, 506 MB shuffled.
Fix: Broadcast the keys of the changed files; the tables are then filtered where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2542 -> 2584 s, shuffle 11.86 -> 8.83 GB, spill 0.29 -> 0.00 GB, read 24.12 -> 24.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 872 -> 570 MB; at 6 GB of input CPU 12707 -> 12580 s, shuffle 73.46 -> 55.64 GB, spill 5.78 -> 0.00 GB, read 148.52 -> 152.23 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 1980 -> 671 MB; with hot keys, at 1 GB of input CPU 2708 -> 2708 s, shuffle 11.86 -> 8.83 GB, spill 0.29 -> 0.00 GB, read 24.10 -> 24.33 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 906 -> 570 MB.

@@ -274,7 +274,8 @@ def reload_corrected_files(spark: SparkSession, raw_root: str, lake_root: str,
     changed = {row["path"] for row in digests.where(~F.col("digest").eqNullSafe(F.col("_digest"))).collect()}
     files = [file for file in candidates if file["path"] in changed]
     if files:
-        paths = spark.createDataFrame([(path,) for path in sorted(changed)], "path string")
+        # Spark doesn't know how few they are and would sort all stored rows by file to find theirs.
+        paths = F.broadcast(spark.createDataFrame([(path,) for path in sorted(changed)], "path string"))
         for name in ("processed_netflix", "amazon_final", "ratings"):
             change.exchange(name, F.col(FILE_KEY), paths.select(F.xxhash64("path")))
         change.exchange("loaded_files", F.col("path"), paths)

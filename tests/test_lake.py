@@ -15,7 +15,7 @@ from cinelake.operators.bags import bag_changes, with_changes
 from cinelake.plans import compact, publish, refine, refresh
 from cinelake.schemas import CATALOG_SCHEMA, RATINGS_SCHEMA
 from cinelake.sources import landing, states
-from tests.conftest import line_table
+from tests.conftest import explain_text, line_table
 from tests.golden import EXPECTED_RATINGS, RATING_FILES, REVIEWS, TITLE_FILES
 from tests.test_io import _write_lines, _write_reviews, bag
 
@@ -105,6 +105,22 @@ def test_corrected_files_replace_their_rows_only(spark, raw_root, lake, monkeypa
     assert states.current(spark, lake) == state
 
 
+def test_stored_rows_are_not_sorted_to_find_those_of_corrected_files(spark, raw_root, lake, monkeypatch):
+    refresh.full_refresh(spark, raw_root, lake)
+    with open(glob.glob(f"{raw_root}/netflix/combined_data_1*")[0], "a", encoding="utf-8") as file:
+        file.write("5,5,2005-01-01\n")
+    write, plans = states.write_part, {}
+
+    def watched(rows, root, name):
+        plans.setdefault(name, explain_text(rows))  # the first part of a table has the rows that stay
+        return write(rows, root, name)
+
+    monkeypatch.setattr(states, "write_part", watched)
+    refresh.reload_corrected_files(spark, raw_root, lake)
+    for name in ("processed_netflix", "ratings"):
+        assert "BroadcastHashJoin LeftAnti" in plans[name] and "SortMergeJoin" not in plans[name]
+
+
 def test_digests_follow_lines_and_their_order_not_splits(spark):
     folder = tempfile.mkdtemp(prefix="digests-")
     lines = [f"{i},{i * 7 % 5}" for i in range(3000)]
