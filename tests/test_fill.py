@@ -8,6 +8,7 @@ import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cinelake.operators import fill
 from cinelake.operators.fill import fill_down, fill_sorted
@@ -144,3 +145,32 @@ def test_fill_matches_single_window_on_many_chunks(spark):
     diff = filled.select("g", "i", "f").exceptAll(whole.select("g", "i", "f"))
     assert diff.count() == 0
     assert filled.count() == whole.count()
+
+
+def test_long_splits_are_filled_in_stretches(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    files = {
+        "combined_data_1.txt": ["8,1,2005-01-01", "1:", *(f"{i % 40},{i % 5 + 1},2005-01-01" for i in range(900)), "", "2:", "2:"]
+        + ["7,3,2005-02-01"] * 250 + ["7,3", "a,b,c"],
+        "combined_data_2.txt": ["9,9,2005-01-01", "1:", *(f"{i},4,2004-06-01" for i in range(130))],
+        "combined_data_3.txt": [],
+    }
+    for name, lines in files.items():
+        _write(folder, name, lines)
+    want = sorted(tuple(r) for r in refine.parse_block_ratings(line_table(spark, files)).collect())
+    monkeypatch.setattr(landing, "STRETCH_ROWS", 20)
+    changed = {"spark.sql.files.maxPartitionBytes": "", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {key: spark.conf.get(key) for key in changed}
+    try:
+        for split_bytes in ("2k", "128m"):
+            for key, value in changed.items():
+                spark.conf.set(key, value or split_bytes)
+            parsed = landing.parse_raw_block_lines(landing.read_block_lines(spark, f"{folder}/*"), with_file=True)
+            rows = parsed.withColumn("task", F.spark_partition_id()).collect()
+            assert sorted(tuple(r)[:4] for r in rows) == want
+            # Lines of one file, and of one split if that is large, lie in several tasks.
+            assert len({r["task"] for r in rows if r["customer_id"] == "7" and r["movie_id"] == "2"}) > 1
+            assert len({r["file_key"] for r in rows}) == 2
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
