@@ -48,8 +48,8 @@ def test_raw_text_parse_shuffles_lines_once(spark):
         out.write("1:\n5,3,2005-01-01\n")
     parsed = landing.parse_raw_block_lines(landing.read_block_lines(spark, f"{folder}/*"))
     plan = explain_text(parsed)
-    # The fill's window runs on the split partitioning; the line-numbering window is
-    # pruned because parsing does not need line numbers, so lines shuffle once.
+    # The line-numbering window is pruned because parsing does not need line numbers, so
+    # lines shuffle once, for the fill's window.
     assert "last(_own_header" in plan
     assert "row_number" not in plan
 
